@@ -60,9 +60,12 @@ def unresolved_failures(
         horizon = calls.agg(F.max(time)).first()[0]
         if horizon is None:
             horizon = 0
+    # Copies of a row tie on (time, order); a row id breaks the tie so the
+    # neighbour scan and the burst scan below see the copies in one order.
     rows = calls.where(F.col(key).isNotNull()).select(
-        key, time, *orders, F.col(outcome).eqNullSafe(fail).alias("_fail"))
-    rank = [time, *orders]
+        key, time, *orders, F.col(outcome).eqNullSafe(fail).alias("_fail"),
+        F.monotonically_increasing_id().alias("_rid"))
+    rank = [time, *orders, "_rid"]
     _, span = block_span(rows, time, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     near = with_neighbours(rows, key, rank, [time, "_fail"], prev_prefix="prev_",
                            next_prefix="next_", span=span)

@@ -88,3 +88,19 @@ def running_word_count_batch(spark: SparkSession, data_dir: str,
     """Running count per word in (line_id, pos) order, computed in batch."""
     toks = tokenize(_lines(spark, data_dir), drop_empty=drop_empty)
     return running_word_count(toks).select("line_id", "pos", "word", "cnt")
+
+TOKEN_PUBLISH_SQL = f"""
+SELECT line_id, pos, 'topic_tst' AS topic, NULL::BLOB AS key, encode(word) AS value
+FROM ({TOKENS_SQL})
+"""
+
+RUNNING_COUNT_PUBLISH_SQL = f"""
+SELECT line_id, pos, 'topic_tst' AS topic, encode(word) AS key, encode(CAST(cnt AS VARCHAR)) AS value
+FROM ({RUNNING_WORD_COUNT_WITH_EMPTY_SQL})
+"""
+
+HASH_AFTER_UPSERT_SQL = f"""
+SELECT coalesce(c.word, h.field) AS field,
+       CASE WHEN c.word IS NOT NULL THEN CAST(c.cnt AS VARCHAR) ELSE h.value END AS value
+FROM wc_hash h FULL OUTER JOIN ({WORD_COUNT_SQL}) c ON h.field = c.word
+"""

@@ -1,0 +1,115 @@
+"""Keyed ordered scans on streams: running totals and caller intervals.
+
+Each stream job keeps one small state row per key in the state store (a
+running total, an anchor time or the last time) and is handed each key's
+new rows per micro-batch as Arrow batches.  Rows are put in order within the
+micro-batch; micro-batches arrive in order, so the result equals the batch
+operators of :mod:`callstream.operators.ordered` on the same rows.  The rows a
+key receives in one micro-batch are bounded by the source's per-trigger limit
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), not by the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(frames)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _field(df: DataFrame, name: str) -> StructField:
+    return next(f for f in df.schema.fields if f.name == name)
+
+
+def running_total_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str | None = None,
+    out: str = "total",
+    emit: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per key, the running sum of ``value`` (or count) emitted for every row.
+
+    Output columns: ``emit`` (default: ``order`` then ``key``) and ``out``.
+    """
+    order = list(order)
+    emit = list(emit) if emit is not None else [*order, key]
+    schema = StructType([_field(df, c) for c in emit] + [StructField(out, LongType())])
+    state_schema = StructType([StructField("total", LongType())])
+    cols = list(dict.fromkeys([*emit, *order] + ([value] if value else [])))
+
+    def scan(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        pdf = _concat(frames).sort_values(order, kind="stable")
+        base = state.get[0] if state.exists else 0
+        weights = (np.ones(len(pdf), dtype=np.int64) if value is None
+                   else pdf[value].fillna(0).to_numpy(dtype=np.int64))
+        totals = base + np.cumsum(weights)
+        state.update((int(totals[-1]),))
+        res = pdf[emit].copy()
+        res[out] = totals
+        yield res
+
+    return (df.select(*cols).groupBy(key)
+            .applyInPandasWithState(scan, schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def interval_stream(
+    df: DataFrame,
+    key: str = "call_out",
+    order: str = "seq",
+    time: str = "call_time",
+    out: str = "interval_ms",
+    anchor: str = "previous",
+) -> DataFrame:
+    """Per key, the time since the previous row (``anchor="previous"``, zero
+    gaps dropped) or since the first row with a non-zero time
+    (``anchor="first"``), in arrival order.  Output: ``order, key, out``.
+    """
+    if anchor not in ("previous", "first"):
+        raise ValueError("anchor must be 'previous' or 'first'")
+    schema = StructType([_field(df, order), _field(df, key), StructField(out, LongType())])
+    state_schema = StructType([StructField("t", LongType())])
+
+    def since_previous(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        pdf = _concat(frames).sort_values(order, kind="stable")
+        times = pdf[time].to_numpy(dtype=np.int64)
+        prev = np.empty(len(times), dtype=np.float64)
+        prev[1:] = times[:-1]
+        prev[0] = state.get[0] if state.exists else np.nan
+        state.update((int(times[-1]),))
+        keep = ~np.isnan(prev)
+        gaps = times[keep] - prev[keep].astype(np.int64)
+        res = pd.DataFrame({order: pdf[order].to_numpy()[keep], key: k[0], out: gaps})
+        yield res[res[out] != 0]
+
+    def since_first(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        pdf = _concat(frames).sort_values(order, kind="stable")
+        times = pdf[time].to_numpy(dtype=np.int64)
+        if state.exists:
+            first_after = 0
+            base = state.get[0]
+        else:
+            nz = np.flatnonzero(times != 0)
+            if len(nz) == 0:
+                return
+            first_after = int(nz[0]) + 1
+            base = int(times[nz[0]])
+            state.update((base,))
+        rest = pdf.iloc[first_after:]
+        yield pd.DataFrame({order: rest[order].to_numpy(), key: k[0],
+                            out: rest[time].to_numpy(dtype=np.int64) - base})
+
+    fn = since_previous if anchor == "previous" else since_first
+    return (df.where(df[key].isNotNull()).select(order, key, time).groupBy(key)
+            .applyInPandasWithState(fn, schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
