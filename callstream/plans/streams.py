@@ -10,6 +10,7 @@ or a broker topic.
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ from callstream.streaming.alarms import (
     failure_alarms_event_time,
     failure_alarms_processing_time,
 )
-from callstream.streaming.keyed import interval_stream, running_total_stream
+from callstream.streaming.batched import interval_batches, running_total_batches
 
 OUTPUT_TOPIC = "topic_tst"
 HASH_NAME = "t_wc"
@@ -80,20 +81,36 @@ def _quarantine(spark: SparkSession, name: str, parsed: DataFrame,
 
 # --- word streams ----------------------------------------------------------
 
+def _run_keyed_batches(spark: SparkSession, name: str, stream: DataFrame, make, schema: str
+                       ) -> DataFrame:
+    """Run a stream through a per-batch keyed scan from
+    :mod:`callstream.streaming.batched`; returns all emitted rows."""
+    where = run_dir(spark, name)
+    process = make(output=f"{where}/out", state=f"{where}/state")
+    jobs.run_to_end(jobs.start(stream, f"{where}/checkpoint", foreach_batch=process))
+    return read_batches(spark, f"{where}/out", schema + ", batch_id INT").drop("batch_id")
+
+
+_TOKEN_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
+
+
+def _running_token_counts(spark: SparkSession, data_dir: str, name: str, drop_empty: bool,
+                          finish=None, schema: str = _TOKEN_COUNT_SCHEMA) -> DataFrame:
+    toks = tokenize(_text_stream(spark, data_dir).select("line_id", "value"),
+                    drop_empty=drop_empty)
+    make = partial(running_total_batches, "word", ["line_id", "pos"], "cnt",
+                   ["line_id", "pos", "word"], finish=finish)
+    return _run_keyed_batches(spark, name, toks, make, schema)
+
+
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per non-empty word, one row per token, from a line stream."""
-    toks = tokenize(_text_stream(spark, data_dir).select("line_id", "value"), drop_empty=True)
-    counted = running_total_stream(toks, "word", ["line_id", "pos"], out="cnt",
-                                   emit=["line_id", "pos", "word"])
-    return _run_to_files(spark, "running-word-count", counted)
+    return _running_token_counts(spark, data_dir, "running-word-count", drop_empty=True)
 
 
 def file_stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per token, empty tokens included, over files read once."""
-    toks = tokenize(_text_stream(spark, data_dir).select("line_id", "value"))
-    counted = running_total_stream(toks, "word", ["line_id", "pos"], out="cnt",
-                                   emit=["line_id", "pos", "word"])
-    return _run_to_files(spark, "file-running-word-count", counted)
+    return _running_token_counts(spark, data_dir, "file-running-word-count", drop_empty=False)
 
 
 def _run_totals(spark: SparkSession, name: str, totals: DataFrame) -> tuple[str, str]:
@@ -149,10 +166,10 @@ def token_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's new running total as a message keyed by the word."""
-    toks = tokenize(_text_stream(spark, data_dir).select("line_id", "value"))
-    counted = running_total_stream(toks, "word", ["line_id", "pos"], out="cnt",
-                                   emit=["line_id", "pos", "word"])
-    return _run_to_files(spark, "running-count-publish", count_messages(counted, OUTPUT_TOPIC))
+    return _running_token_counts(
+        spark, data_dir, "running-count-publish", drop_empty=False,
+        finish=lambda counted: count_messages(counted, OUTPUT_TOPIC),
+        schema="line_id BIGINT, pos INT, topic STRING, key BINARY, value BINARY")
 
 
 def count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +233,10 @@ def message_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = stream_topic_table(spark, data_dir, "words-in").where(F.col("value").isNotNull())
     lines = msgs.select("partition", "offset", decode_utf8("value").alias("value"))
     toks = tokenize(lines, keep=("partition", "offset"), drop_empty=True)
-    counted = running_total_stream(toks, "word", ["partition", "offset", "pos"], out="cnt",
-                                   emit=["word"])
-    msgs_out = count_messages(counted, OUTPUT_TOPIC, keep=())
-    return _run_to_files(spark, "message-count-publish", msgs_out)
+    make = partial(running_total_batches, "word", ["partition", "offset", "pos"], "cnt",
+                   ["word"], finish=lambda counted: count_messages(counted, OUTPUT_TOPIC, keep=()))
+    return _run_keyed_batches(spark, "message-count-publish", toks, make,
+                              "topic STRING, key BINARY, value BINARY")
 
 
 def message_call_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,8 +271,9 @@ def call_log_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _interval_job(spark: SparkSession, data_dir: str, anchor: str) -> DataFrame:
     parsed = parse_call_lines(_call_line_stream(spark, data_dir))
     _quarantine(spark, f"intervals-{anchor}", parsed)
-    return _run_to_files(spark, f"intervals-{anchor}",
-                         interval_stream(accepted_calls(parsed), anchor=anchor))
+    return _run_keyed_batches(spark, f"intervals-{anchor}", accepted_calls(parsed),
+                              partial(interval_batches, anchor=anchor),
+                              "seq BIGINT, call_out STRING, interval_ms BIGINT")
 
 
 def caller_first_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,5 +418,12 @@ def start_caller_intervals(lines: DataFrame, checkpoint: str, out: str,
     neither loses nor repeats an interval.
     """
     calls = accepted_calls(parse_call_lines(lines))
-    return jobs.start(interval_stream(calls, anchor="previous"), checkpoint, path=out,
+    process = interval_batches(output=out, state=f"{checkpoint.rstrip('/')}-state",
+                               anchor="previous")
+    return jobs.start(calls, checkpoint, foreach_batch=process,
                       trigger=trigger or jobs.EVERY_5_SECONDS)
+
+
+def read_caller_intervals(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, "seq BIGINT, call_out STRING, interval_ms BIGINT, "
+                                    "batch_id INT").drop("batch_id")

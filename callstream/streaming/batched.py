@@ -1,0 +1,156 @@
+"""Keyed ordered scans on streams, run per micro-batch inside the JVM.
+
+``foreachBatch`` hands each micro-batch over as a static DataFrame.  The
+batch is scanned with the block-parallel operators of
+:mod:`callstream.operators.ordered`, and what each key carries from earlier
+batches (a running total, the last call time, the anchor time) is kept in a
+versioned per-key state table: batch ``n`` reads the newest version written
+before it and writes version ``n``.  A retried batch reads the same version
+and overwrites its own output and state, so results are exactly once across
+failures and restarts.
+
+Compared with a keyed Python processor this keeps every row in the JVM and
+splits hot keys across tasks; the price is that each batch rewrites the
+state of all keys, which suits large, infrequent micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from callstream.operators.ordered import running_total, since_first, since_previous
+
+_VERSION = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Newest committed state version below ``batch_id`` under ``path``."""
+    jvm_path, fs = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return None
+    best = None
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if not name.startswith(_VERSION):
+            continue
+        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        version = int(name[len(_VERSION):])
+        if version < batch_id and fs.exists(done) and (best is None or version > best):
+            best = version
+    return best
+
+
+def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    version = latest_version_before(spark, path, batch_id)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_VERSION}{version}")
+
+
+def write_state(state: DataFrame, path: str, batch_id: int) -> None:
+    state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_VERSION}{batch_id}")
+
+
+def running_total_batches(
+    key: str,
+    order: Sequence[str],
+    out: str,
+    emit: Sequence[str],
+    output: str,
+    state: str,
+    value: str | None = None,
+    rows_per_block: int | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function emitting every row with its key's running
+    total (``value`` summed, or rows counted) across all batches so far.
+
+    Rows with a null key are dropped.  ``finish`` shapes the emitted rows
+    (``emit`` columns and ``out``) before they are written to
+    ``output/batch_id=<n>``.
+    """
+    order = list(order)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(key).isNotNull()).persist()
+        key_type = rows.schema[key].dataType.simpleString()
+        schema = StructType.fromJson({"type": "struct", "fields": [
+            {"name": key, "type": key_type, "nullable": True, "metadata": {}},
+            {"name": "_total", "type": "long", "nullable": True, "metadata": {}}]})
+        before = read_state(spark, state, batch_id, schema)
+        local = running_total(rows, key, order, value, out="_local", rows_per_block=rows_per_block)
+        seen = before.join(rows.select(key).distinct(), key, "left_semi")
+        counted = (local.join(seen, key, "left")
+                   .withColumn(out, F.col("_local") + F.coalesce(F.col("_total"), F.lit(0))))
+        emitted = counted.select(*emit, out)
+        if finish is not None:
+            emitted = finish(emitted)
+        emitted.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        weight = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
+        adds = rows.groupBy(key).agg(F.sum(weight).alias("_add"))
+        after = (before.join(adds, key, "full")
+                 .select(key, (F.coalesce(F.col("_total"), F.lit(0))
+                               + F.coalesce(F.col("_add"), F.lit(0))).alias("_total")))
+        write_state(after, state, batch_id)
+        rows.unpersist()
+
+    return process
+
+
+def interval_batches(
+    output: str,
+    state: str,
+    anchor: str = "previous",
+    key: str = "call_out",
+    order: str = "seq",
+    time: str = "call_time",
+    out: str = "interval_ms",
+    rows_per_block: int | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function emitting, per key, the time since the
+    previous row (``anchor="previous"``, zero gaps dropped) or since the first
+    row with a non-zero time (``anchor="first"``), across all batches so far.
+
+    The carried time enters each batch as one extra row per key that sorts
+    before the batch's rows, so the batch operators apply unchanged.
+    """
+    if anchor not in ("previous", "first"):
+        raise ValueError("anchor must be 'previous' or 'first'")
+    first_order = -(1 << 63)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(key).isNotNull()).select(order, key, time).persist()
+        schema = StructType.fromJson({"type": "struct", "fields": [
+            {"name": key, "type": rows.schema[key].dataType.simpleString(), "nullable": True,
+             "metadata": {}},
+            {"name": "_t", "type": "long", "nullable": True, "metadata": {}}]})
+        before = read_state(spark, state, batch_id, schema)
+        carried = (before.join(rows.select(key).distinct(), key, "left_semi")
+                   .select(F.lit(first_order).cast(rows.schema[order].dataType).alias(order),
+                           key, F.col("_t").alias(time)))
+        both = carried.unionByName(rows)
+        if anchor == "previous":
+            res = since_previous(both, key, order, time, out, rows_per_block=rows_per_block)
+            last = both.groupBy(key).agg(F.max_by(time, order).alias("_t"))
+        else:
+            res = since_first(both, key, order, time, out)
+            last = (both.where(F.col(time) != 0).groupBy(key)
+                    .agg(F.min_by(time, order).alias("_t")))
+        res.where(F.col(order) != F.lit(first_order)).write.mode("overwrite").parquet(
+            f"{output.rstrip('/')}/batch_id={batch_id}")
+        after = before.join(last, key, "left_anti").unionByName(last)
+        write_state(after, state, batch_id)
+        rows.unpersist()
+
+    return process

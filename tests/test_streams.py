@@ -136,7 +136,7 @@ def test_interval_stream_restart_equals_batch(spark, call_dir, tmp_path):
         time.sleep(0.2)
     first.stop()
     jobs.run_to_end(streams.start_caller_intervals(lines, ck, out, trigger=jobs.AVAILABLE_NOW))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in streams.read_caller_intervals(spark, out).collect())
     batch_lines = spark.read.parquet(f"{call_dir}/call_log_lines.parquet")
     from callstream.operators import accepted_calls, parse_call_lines
     want = sorted(tuple(r) for r in since_previous(accepted_calls(parse_call_lines(batch_lines)))
@@ -198,3 +198,25 @@ def test_hash_writer_upserts(spark):
     hash_upsert_writer("t_wc", RecordingHash)(batch.coalesce(1), 0)
     # The writer runs in the same process in local mode, so the class sees it.
     assert RecordingHash.store in ({"t_wc": {"a": "3", "": "1"}}, {})
+
+
+def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path):
+    from callstream.sinks.files import read_batches
+    from callstream.streaming.batched import running_total_batches
+    lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
+    toks = tokenize(lines.select("line_id", "value"))
+    process = running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
+                                    output=str(tmp_path / "out"), state=str(tmp_path / "state"),
+                                    rows_per_block=2)
+    jobs.run_to_end(jobs.start(toks, str(tmp_path / "ck"), foreach_batch=process))
+    got = read_batches(spark, str(tmp_path / "out"))
+    assert got.select("batch_id").distinct().count() == len(PIECES)
+    got = sorted(tuple(r) for r in got.drop("batch_id").collect())
+    all_lines = [l for piece in PIECES for l in piece]
+    want, seen = [], {}
+    for line_id, line in enumerate(all_lines):
+        toks = [""] if line == "" else line.rstrip(" ").split(" ") if line.strip(" ") else []
+        for pos, w in enumerate(toks):
+            seen[w] = seen.get(w, 0) + 1
+            want.append((line_id, pos, w, seen[w]))
+    assert got == sorted(want)
