@@ -17,6 +17,8 @@ failure times.  Neighbours and burst starts come from the block scans of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +41,19 @@ def alarm_message(fired_at: str = "fired_at", callee: str = "call_in") -> F.Colu
                     F.lit(ALARM_PHONE_LABEL), F.col(callee))
 
 
-def unresolved_failures(
+def alarm_folds(
     calls: DataFrame,
     key: str = "call_in",
     time: str = "call_time",
-    order: str | tuple[str, ...] = "seq",
+    order: str | Sequence[str] = "seq",
     outcome: str = "call_type",
     fail: str = "fail",
     timeout_ms: int = 5000,
     horizon: int | None = None,
     rows_per_block: int | None = None,
 ) -> DataFrame:
-    """Alarms ``call_in, fired_at, message`` for failures left unresolved.
+    """One row per burst: ``key``, ``fired`` (the deadlines that fired, in
+    order) and ``pending`` (the deadline still armed at the horizon, if any).
 
     ``horizon`` defaults to the largest ``time`` in ``calls``.  Rows with a
     null key are ignored.
@@ -76,25 +79,52 @@ def unresolved_failures(
                            "_burst", span=span)
     close = F.coalesce(F.col("next_" + time), F.lit(horizon))
     bursts = fails.groupBy(key, "_burst").agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in rank], close.alias("close"))))
+        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in rank], close.alias("close"),
+                                             (~F.col("has_next")).alias("open"))))
         .alias("_rows"))
-    fold = F.aggregate(
+    folded = F.aggregate(
         "_rows",
         F.struct(F.array().cast("array<bigint>").alias("fired"),
                  F.lit(None).cast("bigint").alias("cur"),
-                 F.lit(None).cast("bigint").alias("close")),
+                 F.lit(None).cast("bigint").alias("close"),
+                 F.lit(None).cast("boolean").alias("open")),
         lambda acc, r: F.when(
             acc["cur"].isNull() | (r[time] >= acc["cur"]),
             F.struct(
                 F.when(acc["cur"].isNull(), acc["fired"])
                 .otherwise(F.concat(acc["fired"], F.array(acc["cur"]))).alias("fired"),
                 (r[time] + F.lit(timeout_ms)).alias("cur"),
-                r["close"].alias("close")),
+                r["close"].alias("close"), r["open"].alias("open")),
         ).otherwise(F.struct(acc["fired"].alias("fired"), acc["cur"].alias("cur"),
-                             r["close"].alias("close"))),
-        lambda acc: F.when(acc["cur"] <= acc["close"],
-                           F.concat(acc["fired"], F.array(acc["cur"])))
-        .otherwise(acc["fired"]),
+                             r["close"].alias("close"), r["open"].alias("open"))),
     )
-    fired = bursts.select(key, F.explode(fold).alias("fired_at"))
+    last = bursts.select(key, folded.alias("_f"))
+    fires_last = F.col("_f.cur") <= F.col("_f.close")
+    return last.select(
+        key,
+        F.when(fires_last, F.concat(F.col("_f.fired"), F.array(F.col("_f.cur"))))
+        .otherwise(F.col("_f.fired")).alias("fired"),
+        F.when(~fires_last & F.col("_f.open"), F.col("_f.cur")).alias("pending"),
+    )
+
+
+def unresolved_failures(
+    calls: DataFrame,
+    key: str = "call_in",
+    time: str = "call_time",
+    order: str | Sequence[str] = "seq",
+    outcome: str = "call_type",
+    fail: str = "fail",
+    timeout_ms: int = 5000,
+    horizon: int | None = None,
+    rows_per_block: int | None = None,
+) -> DataFrame:
+    """Alarms ``call_in, fired_at, message`` for failures left unresolved.
+
+    ``horizon`` defaults to the largest ``time`` in ``calls``.  Rows with a
+    null key are ignored.
+    """
+    bursts = alarm_folds(calls, key, time, order, outcome, fail, timeout_ms, horizon,
+                         rows_per_block)
+    fired = bursts.select(key, F.explode("fired").alias("fired_at"))
     return fired.select(key, "fired_at", alarm_message("fired_at", key).alias("message"))

@@ -42,11 +42,12 @@ from callstream.sources.tables import (
     stream_table,
 )
 from callstream.streaming import jobs
-from callstream.streaming.alarms import (
-    failure_alarms_event_time,
-    failure_alarms_processing_time,
+from callstream.streaming.alarms import failure_alarms_processing_time
+from callstream.streaming.batched import (
+    alarm_batches,
+    interval_batches,
+    running_total_batches,
 )
-from callstream.streaming.batched import interval_batches, running_total_batches
 
 OUTPUT_TOPIC = "topic_tst"
 HASH_NAME = "t_wc"
@@ -91,6 +92,7 @@ def _run_keyed_batches(spark: SparkSession, name: str, stream: DataFrame, make,
     return read_batches(spark, f"{where}/out", schema + ", batch_id INT").drop("batch_id")
 
 
+_ALARM_SCHEMA = "call_in STRING, fired_at BIGINT, message STRING"
 _TOKEN_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
 
 
@@ -243,8 +245,9 @@ def message_call_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved-failure alarms over the calls on topic ``station-calls``."""
     parsed = _parsed_messages(spark, data_dir, "station-calls")
     calls = accepted_calls(parsed, keep=("partition", "offset"))
-    alarms = failure_alarms_event_time(calls, order=("partition", "offset"))
-    return _run_to_files(spark, "message-call-alarm", alarms)
+    return _run_keyed_batches(spark, "message-call-alarm", calls,
+                              partial(alarm_batches, order=("partition", "offset")),
+                              _ALARM_SCHEMA)
 
 
 # --- call-log streams ------------------------------------------------------------
@@ -294,8 +297,8 @@ def failure_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = parse_call_lines(_call_line_stream(spark, data_dir))
     _quarantine(spark, "alarm-job", parsed)
-    alarms = failure_alarms_event_time(accepted_calls(parsed), order=("seq",))
-    return _run_to_files(spark, "alarm-job", alarms)
+    return _run_keyed_batches(spark, "alarm-job", accepted_calls(parsed),
+                              partial(alarm_batches, order=("seq",)), _ALARM_SCHEMA)
 
 
 def failure_alarm_processing_time(spark: SparkSession, data_dir: str,

@@ -27,6 +27,12 @@ from callstream.operators.ordered import running_total, since_first, since_previ
 _VERSION = "version="
 
 
+def _lowest(data_type) -> F.Column:
+    """The smallest value of an integral type, to sort carried rows first."""
+    bits = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}[data_type.simpleString()]
+    return F.lit(-(1 << bits)).cast(data_type)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -154,3 +160,62 @@ def interval_batches(
         rows.unpersist()
 
     return process
+
+
+def alarm_batches(
+    output: str,
+    state: str,
+    order: Sequence[str] = ("seq",),
+    timeout_ms: int = 5000,
+    lateness_ms: int = 0,
+    rows_per_block: int | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function raising the unresolved-failure alarm on
+    event time over a stream of typed calls.
+
+    The event clock is the largest call time seen so far; a deadline fires
+    when a later row of its callee arrives or when the clock reaches it.
+    Rows more than ``lateness_ms`` behind the previous batch's clock are
+    dropped as late.  Pending deadlines and the clock are carried in
+    versioned state tables.  Each pending deadline re-enters the next batch as
+    the failure that armed it, ordered before the batch's rows.
+    """
+    from callstream.operators.alarms import alarm_folds, alarm_message
+
+    order = list(order)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock_path, pending_path = f"{state.rstrip('/')}/clock", f"{state.rstrip('/')}/pending"
+        clock_schema = StructType.fromJson({"type": "struct", "fields": [
+            {"name": "clock", "type": "long", "nullable": True, "metadata": {}}]})
+        before = read_state(spark, clock_path, batch_id, clock_schema).first()
+        clock = before["clock"] if before else None
+        rows = batch.where(F.col("call_in").isNotNull()).select(
+            "call_in", "call_time", *order, "call_type")
+        if clock is not None:
+            rows = rows.where(F.col("call_time") >= F.lit(clock - lateness_ms))
+        rows = rows.persist()
+        newest = rows.agg(F.max("call_time")).first()[0]
+        horizon = max(v for v in (clock, newest) if v is not None) if (
+            clock is not None or newest is not None) else None
+        pending_schema = StructType.fromJson({"type": "struct", "fields": [
+            {"name": "call_in", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "deadline", "type": "long", "nullable": True, "metadata": {}}]})
+        pending = read_state(spark, pending_path, batch_id, pending_schema)
+        first = {c: _lowest(rows.schema[c].dataType).alias(c) for c in order}
+        armed = pending.select("call_in", (F.col("deadline") - F.lit(timeout_ms)).alias("call_time"),
+                               *[first[c] for c in order], F.lit("fail").alias("call_type"))
+        folds = alarm_folds(armed.unionByName(rows), order=order, timeout_ms=timeout_ms,
+                            horizon=horizon if horizon is not None else 0,
+                            rows_per_block=rows_per_block).persist()
+        fired = folds.select("call_in", F.explode("fired").alias("fired_at"))
+        fired.select("call_in", "fired_at", alarm_message().alias("message")).write.mode(
+            "overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        write_state(folds.where(F.col("pending").isNotNull())
+                    .select("call_in", F.col("pending").alias("deadline")), pending_path, batch_id)
+        write_state(spark.createDataFrame([(horizon,)], clock_schema), clock_path, batch_id)
+        folds.unpersist()
+        rows.unpersist()
+
+    return process

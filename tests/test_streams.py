@@ -220,3 +220,23 @@ def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path):
             seen[w] = seen.get(w, 0) + 1
             want.append((line_id, pos, w, seen[w]))
     assert got == sorted(want)
+
+
+def test_batched_alarm_over_several_batches(spark, call_dir, tmp_path):
+    from callstream.operators import accepted_calls, parse_call_lines
+    from callstream.sinks.files import read_batches
+    from callstream.streaming.batched import alarm_batches
+    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
+                         max_files_per_trigger=1)
+    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
+                            lateness_ms=10**9, rows_per_block=2)
+    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
+                               foreach_batch=process))
+    # One clock version per micro-batch: the input really came in two batches.
+    assert sorted(os.listdir(tmp_path / "state" / "clock")) == ["version=0", "version=1"]
+    got = read_batches(spark, str(tmp_path / "out"))
+    got = sorted(tuple(r) for r in got.drop("batch_id").collect())
+    batch = accepted_calls(parse_call_lines(
+        spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
+    assert got == sorted(tuple(r) for r in unresolved_failures(batch).collect())
+    assert [(r[0], r[1]) for r in got] == [("k1", 8000), ("k1", 14000)]
