@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from callstream.operators.ordered import (
     DEFAULT_ROWS_PER_BLOCK,
-    block_span,
     running_latest,
+    span_from_stats,
+    span_stats,
     with_neighbours,
 )
 
@@ -59,17 +60,17 @@ def alarm_folds(
     null key are ignored.
     """
     orders = [order] if isinstance(order, str) else list(order)
+    # One pass gives the horizon and the block size of the time scans.
+    stats = calls.agg(F.max(time).alias("_max"), *span_stats(time)).first()
     if horizon is None:
-        horizon = calls.agg(F.max(time)).first()[0]
-        if horizon is None:
-            horizon = 0
+        horizon = stats["_max"] if stats["_max"] is not None else 0
+    _, span = span_from_stats(stats, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     # Copies of a row tie on (time, order); a row id breaks the tie so the
     # neighbour scan and the burst scan below see the copies in one order.
     rows = calls.where(F.col(key).isNotNull()).select(
         key, time, *orders, F.col(outcome).eqNullSafe(fail).alias("_fail"),
         F.monotonically_increasing_id().alias("_rid"))
     rank = [time, *orders, "_rid"]
-    _, span = block_span(rows, time, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     near = with_neighbours(rows, key, rank, [time, "_fail"], prev_prefix="prev_",
                            next_prefix="next_", span=span)
     fails = near.where(F.col("_fail"))

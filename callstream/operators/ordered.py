@@ -39,14 +39,22 @@ def block_span(df: DataFrame, order: str, rows_per_block: int) -> tuple[float, f
     a few outliers (a clock reset to 0, a very late row) do not stretch the
     blocks; the outliers just fall into blocks of their own.
     """
-    stats = df.agg(
-        F.percentile_approx(F.col(order), [0.01, 0.99], 10000).alias("q"),
-        F.count(F.col(order)).alias("n"),
-    ).first()
-    n = stats["n"] or 0
-    if n == 0 or stats["q"] is None:
+    stats = df.agg(*span_stats(order)).first()
+    return span_from_stats(stats, rows_per_block)
+
+
+def span_stats(order: str) -> list[Column]:
+    """Aggregates :func:`span_from_stats` needs; combine them with others to
+    size blocks in the same pass."""
+    return [F.percentile_approx(F.col(order), [0.01, 0.99], 10000).alias("_q"),
+            F.count(F.col(order)).alias("_n")]
+
+
+def span_from_stats(stats, rows_per_block: int) -> tuple[float, float]:
+    n = stats["_n"] or 0
+    if n == 0 or stats["_q"] is None:
         return 0.0, 1.0
-    lo, hi = float(stats["q"][0]), float(stats["q"][1])
+    lo, hi = float(stats["_q"][0]), float(stats["_q"][1])
     width = max(hi - lo, 1.0)
     span = max(1.0, math.ceil(width * rows_per_block / max(n * 0.98, 1.0)))
     return lo, span
