@@ -22,9 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callstream.session import checkpoint_root
+
 from callstream.operators.ordered import (
     DEFAULT_ROWS_PER_BLOCK,
     running_latest,
+    running_next,
     span_from_stats,
     span_stats,
     with_neighbours,
@@ -42,7 +45,12 @@ def alarm_message(fired_at: str = "fired_at", callee: str = "call_in") -> F.Colu
                     F.lit(ALARM_PHONE_LABEL), F.col(callee))
 
 
-def alarm_folds(
+# Bursts with at most this many failures are folded in one task; longer ones
+# are resolved by pointer doubling across tasks.
+DEFAULT_MAX_FOLD = 100_000
+
+
+def alarm_events(
     calls: DataFrame,
     key: str = "call_in",
     time: str = "call_time",
@@ -52,9 +60,11 @@ def alarm_folds(
     timeout_ms: int = 5000,
     horizon: int | None = None,
     rows_per_block: int | None = None,
+    max_fold: int = DEFAULT_MAX_FOLD,
 ) -> DataFrame:
-    """One row per burst: ``key``, ``fired`` (the deadlines that fired, in
-    order) and ``pending`` (the deadline still armed at the horizon, if any).
+    """Rows ``key, fired_at, pending``: one per deadline that fired
+    (``fired_at``) and one per deadline still armed at the horizon
+    (``pending``).
 
     ``horizon`` defaults to the largest ``time`` in ``calls``.  Rows with a
     null key are ignored.
@@ -78,11 +88,23 @@ def alarm_folds(
               | (F.col(time) - F.col("prev_" + time) >= F.lit(timeout_ms)))
     fails = running_latest(fails, key, rank, starts, F.struct(*[F.col(c) for c in rank]),
                            "_burst", span=span)
-    close = F.coalesce(F.col("next_" + time), F.lit(horizon))
+    fails = fails.select(key, "_burst", F.struct(*[F.col(c) for c in rank]).alias("_node"),
+                         F.coalesce(F.col("next_" + time), F.lit(horizon)).alias("_close"),
+                         (~F.col("has_next")).alias("_open"))
+    sizes = fails.groupBy(key, "_burst").agg(F.count(F.lit(1)).alias("_size"))
+    long_ids = sizes.where(F.col("_size") > max_fold).select(key, "_burst")
+    if long_ids.isEmpty():
+        return _fold_bursts(fails, key, time, timeout_ms)
+    short = fails.join(long_ids, [key, "_burst"], "left_anti")
+    long = fails.join(long_ids, [key, "_burst"], "left_semi")
+    return (_fold_bursts(short, key, time, timeout_ms)
+            .unionByName(_jump_bursts(long, key, time, timeout_ms, span)))
+
+
+def _fold_bursts(fails: DataFrame, key: str, time: str, timeout_ms: int) -> DataFrame:
+    """Fold each burst's sorted failures in one task (bounded bursts)."""
     bursts = fails.groupBy(key, "_burst").agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in rank], close.alias("close"),
-                                             (~F.col("has_next")).alias("open"))))
-        .alias("_rows"))
+        F.array_sort(F.collect_list(F.struct("_node", "_close", "_open"))).alias("_rows"))
     folded = F.aggregate(
         "_rows",
         F.struct(F.array().cast("array<bigint>").alias("fired"),
@@ -90,23 +112,77 @@ def alarm_folds(
                  F.lit(None).cast("bigint").alias("close"),
                  F.lit(None).cast("boolean").alias("open")),
         lambda acc, r: F.when(
-            acc["cur"].isNull() | (r[time] >= acc["cur"]),
+            acc["cur"].isNull() | (r["_node"][time] >= acc["cur"]),
             F.struct(
                 F.when(acc["cur"].isNull(), acc["fired"])
                 .otherwise(F.concat(acc["fired"], F.array(acc["cur"]))).alias("fired"),
-                (r[time] + F.lit(timeout_ms)).alias("cur"),
-                r["close"].alias("close"), r["open"].alias("open")),
+                (r["_node"][time] + F.lit(timeout_ms)).alias("cur"),
+                r["_close"].alias("close"), r["_open"].alias("open")),
         ).otherwise(F.struct(acc["fired"].alias("fired"), acc["cur"].alias("cur"),
-                             r["close"].alias("close"), r["open"].alias("open"))),
+                             r["_close"].alias("close"), r["_open"].alias("open"))),
     )
     last = bursts.select(key, folded.alias("_f"))
     fires_last = F.col("_f.cur") <= F.col("_f.close")
-    return last.select(
+    events = last.select(
         key,
         F.when(fires_last, F.concat(F.col("_f.fired"), F.array(F.col("_f.cur"))))
-        .otherwise(F.col("_f.fired")).alias("fired"),
-        F.when(~fires_last & F.col("_f.open"), F.col("_f.cur")).alias("pending"),
-    )
+        .otherwise(F.col("_f.fired")).alias("_fired"),
+        F.when(~fires_last & F.col("_f.open"), F.col("_f.cur")).alias("pending"))
+    fired = events.select(key, F.explode("_fired").alias("fired_at"),
+                          F.lit(None).cast("bigint").alias("pending"))
+    pending = events.where(F.col("pending").isNotNull()).select(
+        key, F.lit(None).cast("bigint").alias("fired_at"), "pending")
+    return fired.unionByName(pending)
+
+
+def _jump_bursts(fails: DataFrame, key: str, time: str, timeout_ms: int, span: float
+                 ) -> DataFrame:
+    """Resolve long bursts exactly without gathering them.
+
+    Each failure links to the next failure that re-arms after it: the first
+    one at or after its own time plus the timeout.  The armed failures of a
+    burst are the chain of links from its first failure.  Pointer doubling
+    finds the chain in a logarithmic number of distributed joins: round ``i``
+    extends the known prefix (links ``0 .. 2^i - 1`` from the start) by the
+    ``2^i``-step jumps of its nodes, and squares the jump table.  Every round
+    is checkpointed to the session's checkpoint folder to cut the lineage.
+    """
+    checkpoint_root(fails.sparkSession)
+    f = fails.withColumn("_bk", F.struct(key, "_burst"))
+    at = F.col("_node")[time]
+    targets = f.select("_bk", at.alias("_at"), F.lit(1).alias("_kind"), "_node",
+                       F.lit(True).alias("_target"))
+    queries = f.select("_bk", (at + F.lit(timeout_ms)).alias("_at"), F.lit(0).alias("_kind"),
+                       "_node", F.lit(False).alias("_target"))
+    links = (running_next(targets.unionByName(queries), "_bk", ["_at", "_kind", "_node"],
+                          F.col("_target"), F.col("_node"), "_to", span=span)
+             .where(~F.col("_target") & F.col("_to").isNotNull())
+             .select(F.col("_node").alias("_from"), "_to")).checkpoint()
+    chain = f.groupBy("_bk").agg(F.min("_node").alias("_node")).checkpoint()
+    grown = chain
+    while True:
+        grown = (grown.join(links, grown["_node"] == links["_from"])
+                 .select("_bk", F.col("_to").alias("_node"))).checkpoint()
+        if grown.isEmpty():
+            break
+        chain = chain.unionByName(grown).checkpoint()
+        grown = chain
+        a, b = links.alias("a"), links.alias("b")
+        links = (a.join(b, F.col("a._to") == F.col("b._from"))
+                 .select(F.col("a._from").alias("_from"), F.col("b._to").alias("_to"))
+                 ).checkpoint()
+    ends = f.groupBy("_bk").agg(
+        F.max("_node").alias("_last_fail"),
+        F.max_by(F.struct("_close", "_open"), "_node").alias("_end"))
+    lasts = chain.groupBy("_bk").agg(F.max("_node").alias("_last"))
+    deadline = F.col("_node")[time] + F.lit(timeout_ms)
+    is_last = F.col("_node") == F.col("_last")
+    fires = ~is_last | (deadline <= F.col("_end._close"))
+    res = chain.join(lasts, "_bk").join(ends, "_bk")
+    return res.select(
+        F.col("_bk")[key].alias(key),
+        F.when(fires, deadline).alias("fired_at"),
+        F.when(is_last & ~fires & F.col("_end._open"), deadline).alias("pending"))
 
 
 def unresolved_failures(
@@ -119,13 +195,14 @@ def unresolved_failures(
     timeout_ms: int = 5000,
     horizon: int | None = None,
     rows_per_block: int | None = None,
+    max_fold: int = DEFAULT_MAX_FOLD,
 ) -> DataFrame:
     """Alarms ``call_in, fired_at, message`` for failures left unresolved.
 
     ``horizon`` defaults to the largest ``time`` in ``calls``.  Rows with a
     null key are ignored.
     """
-    bursts = alarm_folds(calls, key, time, order, outcome, fail, timeout_ms, horizon,
-                         rows_per_block)
-    fired = bursts.select(key, F.explode("fired").alias("fired_at"))
+    events = alarm_events(calls, key, time, order, outcome, fail, timeout_ms, horizon,
+                          rows_per_block, max_fold)
+    fired = events.where(F.col("fired_at").isNotNull())
     return fired.select(key, "fired_at", alarm_message("fired_at", key).alias("message"))

@@ -233,3 +233,31 @@ def running_latest(
     return (d.join(summary, [key, BLOCK])
             .withColumn(out, F.coalesce(F.max("_mark").over(upto), F.col("_carry")))
             .drop(BLOCK, "_mark", "_carry"))
+
+
+def running_next(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    marked: Column,
+    value: Column,
+    out: str,
+    rows_per_block: int | None = None,
+    span: float | None = None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the earliest row at or after each row (in
+    ``order``, same key) for which ``marked`` holds; null if none.
+
+    ``value`` must grow with ``order``: the scan keeps the running minimum of
+    the marked values from each row to the end of its key.
+    """
+    d = with_block(df.where(F.col(key).isNotNull()), order[0], rows_per_block, span)
+    d = d.withColumn("_mark", F.when(marked, value))
+    summary = d.groupBy(key, BLOCK).agg(F.min("_mark").alias("_block_min"))
+    later = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(1, Window.unboundedFollowing)
+    summary = summary.select(key, BLOCK, F.min("_block_min").over(later).alias("_carry"))
+    onward = (Window.partitionBy(key, BLOCK).orderBy(*order)
+              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (d.join(summary, [key, BLOCK])
+            .withColumn(out, F.coalesce(F.min("_mark").over(onward), F.col("_carry")))
+            .drop(BLOCK, "_mark", "_carry"))

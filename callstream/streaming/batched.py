@@ -180,7 +180,7 @@ def alarm_batches(
     versioned state tables.  Each pending deadline re-enters the next batch as
     the failure that armed it, ordered before the batch's rows.
     """
-    from callstream.operators.alarms import alarm_folds, alarm_message
+    from callstream.operators.alarms import alarm_events, alarm_message
 
     order = list(order)
 
@@ -206,10 +206,10 @@ def alarm_batches(
         first = {c: _lowest(rows.schema[c].dataType).alias(c) for c in order}
         armed = pending.select("call_in", (F.col("deadline") - F.lit(timeout_ms)).alias("call_time"),
                                *[first[c] for c in order], F.lit("fail").alias("call_type"))
-        folds = alarm_folds(armed.unionByName(rows), order=order, timeout_ms=timeout_ms,
-                            horizon=horizon if horizon is not None else 0,
-                            rows_per_block=rows_per_block).persist()
-        fired = folds.select("call_in", F.explode("fired").alias("fired_at"))
+        folds = alarm_events(armed.unionByName(rows), order=order, timeout_ms=timeout_ms,
+                             horizon=horizon if horizon is not None else 0,
+                             rows_per_block=rows_per_block).persist()
+        fired = folds.where(F.col("fired_at").isNotNull()).select("call_in", "fired_at")
         fired.select("call_in", "fired_at", alarm_message().alias("message")).write.mode(
             "overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
         write_state(folds.where(F.col("pending").isNotNull())

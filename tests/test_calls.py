@@ -156,10 +156,11 @@ def alarm_input(spark, events):
                                        "call_time BIGINT")
 
 
+@pytest.mark.parametrize("max_fold", [100_000, 1])
 @pytest.mark.parametrize("name,events,want", ALARM_CASES, ids=[c[0] for c in ALARM_CASES])
-def test_alarm_cases(spark, name, events, want):
+def test_alarm_cases(spark, name, events, want, max_fold):
     got = unresolved_failures(alarm_input(spark, events), timeout_ms=5000, horizon=20000,
-                              rows_per_block=1)
+                              rows_per_block=1, max_fold=max_fold)
     assert sorted(r.fired_at for r in got.collect()) == want
     for r in got.collect():
         assert r.message == f"触发的时间：{r.fired_at} 手机号：callee"

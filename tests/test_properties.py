@@ -58,12 +58,12 @@ def loop_alarms(rows, timeout, horizon):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("rows_per_block", [None, 7])
-def test_alarm_matches_loop(spark, seed, rows_per_block):
+@pytest.mark.parametrize("rows_per_block,max_fold", [(None, 100_000), (7, 100_000), (7, 1)])
+def test_alarm_matches_loop(spark, seed, rows_per_block, max_fold):
     rows = random_calls(seed)
     df = spark.createDataFrame(rows, SCHEMA)
     got = unresolved_failures(df, key="key", time="t", order="seq", outcome="kind",
-                              rows_per_block=rows_per_block)
+                              rows_per_block=rows_per_block, max_fold=max_fold)
     horizon = max(r[3] for r in rows)
     assert sorted((r.key, r.fired_at) for r in got.collect()) == loop_alarms(rows, 5000, horizon)
 
@@ -94,3 +94,16 @@ def test_scans_match_loops(spark, seed):
     assert sorted(tuple(r) for r in got_first.collect()) == sorted(want_first)
     got_total = running_total(df, "key", "seq", "d", rows_per_block=5).select("seq", "key", "total")
     assert sorted(tuple(r) for r in got_total.collect()) == sorted(want_total)
+
+
+def test_long_burst_by_jumping(spark):
+    # One callee failing every 700 ms for a long stretch: a single burst that
+    # the doubling path resolves (max_fold=10 forces it).
+    times = [i * 700 for i in range(400)]
+    rows = [(i, "hot", "fail", t, 0) for i, t in enumerate(times)] + [
+        (1000, "hot", "success", times[-1] + 3000, 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = unresolved_failures(df, key="key", time="t", order="seq", outcome="kind",
+                              max_fold=10)
+    horizon = max(r[3] for r in rows)
+    assert sorted((r.key, r.fired_at) for r in got.collect()) == loop_alarms(rows, 5000, horizon)
