@@ -250,3 +250,35 @@ def hour_buckets(calls: DataFrame) -> DataFrame:
     """Call records rendered as text lines with their UTC hour bucket."""
     return calls.select(hour_bucket("call_time").alias("bucket"),
                         render_station_log().alias("value"))
+
+
+HOURLY_OUTCOME_COUNTS_SQL = """
+SELECT strftime(make_timestamp(call_time * 1000), '%Y-%m-%d--%H') AS bucket, call_type,
+       count(*) AS calls
+FROM station_logs GROUP BY bucket, call_type
+"""
+
+CALLEE_FAILURE_SHARE_SQL = """
+SELECT call_in, count(*) AS calls,
+       count(*) FILTER (WHERE call_type = 'fail') AS failures,
+       count(*) FILTER (WHERE call_type = 'fail') / count(*) AS fail_share
+FROM station_logs WHERE call_in IS NOT NULL GROUP BY call_in
+"""
+
+
+def hourly_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per UTC hour bucket and outcome (exact text), for watching
+    failure spikes hour by hour."""
+    calls = _station_logs(spark, data_dir)
+    return (calls.groupBy(hour_bucket("call_time").alias("bucket"), "call_type")
+            .agg(F.count(F.lit(1)).alias("calls")))
+
+
+def callee_failure_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per callee: calls received, failed calls and the failed share, to find
+    numbers that fail often without tripping the single-alarm rule."""
+    calls = _station_logs(spark, data_dir).where(F.col("call_in").isNotNull())
+    failed = F.col("call_type").eqNullSafe("fail").cast("long")
+    return (calls.groupBy("call_in")
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum(failed).alias("failures"))
+            .withColumn("fail_share", F.col("failures") / F.col("calls")))

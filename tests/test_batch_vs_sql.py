@@ -29,6 +29,8 @@ CASES = [
     (calls.running_talk_time, calls.RUNNING_TALK_TIME_SQL),
     (calls.running_calls_per_callee, calls.RUNNING_CALLS_PER_CALLEE_SQL),
     (calls.failure_alarm, calls.FAILURE_ALARM_SQL),
+    (calls.hourly_outcome_counts, calls.HOURLY_OUTCOME_COUNTS_SQL),
+    (calls.callee_failure_share, calls.CALLEE_FAILURE_SHARE_SQL),
 ]
 
 
