@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,9 @@ def alarm_events(
     fails = fails.select(key, "_burst", F.struct(*[F.col(c) for c in rank]).alias("_node"),
                          F.coalesce(F.col("next_" + time), F.lit(horizon)).alias("_close"),
                          (~F.col("has_next")).alias("_open"))
+    # The size check and the fold both read the failures; keep them (spilling
+    # to disk as needed) rather than run the scans above twice.
+    fails = fails.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = fails.groupBy(key, "_burst").agg(F.count(F.lit(1)).alias("_size"))
     long_ids = sizes.where(F.col("_size") > max_fold).select(key, "_burst")
     if long_ids.isEmpty():
