@@ -10,6 +10,7 @@ from callstream.operators import aggregates, ordered
 from callstream.operators.alarms import unresolved_failures
 from callstream.operators.calls import accepted_calls, parse_call_lines, rejected_lines
 from callstream.operators.routing import route_calls, tag_calls
+from callstream.session import run_dir
 from callstream.sources.tables import read_table
 
 # --- reference SQL over the same tables -----------------------------------
@@ -187,13 +188,31 @@ def call_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_outcome_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call record with its route, success or not_success."""
-    return route_calls(_station_logs(spark, data_dir))
+    """Every call record with its route, success or not_success.
+
+    The two routes are delivered as separate outputs (one folder per route,
+    written in one pass) and read back together.
+    """
+    routed = route_calls(_station_logs(spark, data_dir))
+    where = run_dir(spark, "outcome-routes") + "/out"
+    routed.write.partitionBy("route").parquet(where)
+    return spark.read.schema(routed.schema).parquet(where).select(*routed.columns)
 
 
 def call_tag_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call record with its tag list, Success or No Success."""
-    return tag_calls(_station_logs(spark, data_dir))
+    """Every call record with its tag list, Success or No Success.
+
+    Each tagged selection is written under its own label (one folder per
+    tag) and the selections are read back together; every row carries
+    exactly one tag, so together they hold each row once.
+    """
+    tagged = tag_calls(_station_logs(spark, data_dir))
+    where = run_dir(spark, "tag-selections") + "/out"
+    by_tag = tagged.select("*", F.explode("tags").alias("label")).drop("tags")
+    by_tag.write.partitionBy("label").parquet(where)
+    back = spark.read.schema(by_tag.schema).parquet(where)
+    return back.select(*[c for c in tagged.columns if c != "tags"],
+                       F.array(F.col("label")).alias("tags"))
 
 
 def call_record_render(spark: SparkSession, data_dir: str) -> DataFrame:

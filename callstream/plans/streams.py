@@ -292,13 +292,14 @@ def caller_previous_interval_job(spark: SparkSession, data_dir: str) -> DataFram
 def failure_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time unresolved-failure alarms from a stream of raw call-log lines.
 
-    Alarms print under the label 被叫连续5秒失败 when the job runs with a
-    console sink; here they are stored in a file sink.
+    Alarms are stored per micro-batch and the first alarms of each batch are
+    printed under the label 被叫连续5秒失败.
     """
     parsed = parse_call_lines(_call_line_stream(spark, data_dir))
     _quarantine(spark, "alarm-job", parsed)
     return _run_keyed_batches(spark, "alarm-job", accepted_calls(parsed),
-                              partial(alarm_batches, order=("seq",)), _ALARM_SCHEMA)
+                              partial(alarm_batches, order=("seq",),
+                                      print_label=ALARM_PRINT_LABEL), _ALARM_SCHEMA)
 
 
 def failure_alarm_processing_time(spark: SparkSession, data_dir: str,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callstream.operators.ordered import running_total, since_first, since_previous
+from callstream.sinks.console import show_labelled
 
 _VERSION = "version="
 
@@ -169,10 +170,15 @@ def alarm_batches(
     timeout_ms: int = 5000,
     lateness_ms: int = 0,
     rows_per_block: int | None = None,
+    print_label: str | None = None,
+    print_rows: int = 20,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function raising the unresolved-failure alarm on
     event time over a stream of typed calls.
 
+    With ``print_label``, up to ``print_rows`` alarms of each batch are also
+    printed under that label.
+
     The event clock is the largest call time seen so far; a deadline fires
     when a later row of its callee arrives or when the clock reaches it.
     Rows more than ``lateness_ms`` behind the previous batch's clock are
@@ -210,8 +216,10 @@ def alarm_batches(
                              horizon=horizon if horizon is not None else 0,
                              rows_per_block=rows_per_block).persist()
         fired = folds.where(F.col("fired_at").isNotNull()).select("call_in", "fired_at")
-        fired.select("call_in", "fired_at", alarm_message().alias("message")).write.mode(
-            "overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        alarms = fired.select("call_in", "fired_at", alarm_message().alias("message"))
+        alarms.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        if print_label:
+            show_labelled(alarms, print_label, "message", print_rows)
         write_state(folds.where(F.col("pending").isNotNull())
                     .select("call_in", F.col("pending").alias("deadline")), pending_path, batch_id)
         write_state(spark.createDataFrame([(horizon,)], clock_schema), clock_path, batch_id)

@@ -19,7 +19,7 @@ from callstream.operators import (
     unresolved_failures,
 )
 
-# A made-up sixteen-line call log: one callee, two callers, times relative to T0.
+# A sixteen-line sample call log: one callee, two callers, times relative to T0.
 T0 = 157080459130
 A, B, CALLEE = "18600003503", "18611112222", "18900009859"
 LOG = [
