@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 
@@ -178,26 +179,32 @@ def test_decode_replaces_bad_bytes(spark):
 
 
 class RecordingHash:
-    """Stands in for a key-value store client; records every HSET."""
+    """Stands in for a key-value store client: appends every HSET to a file,
+    since partitions are written from Python worker processes."""
 
-    store: dict = {}
+    def __init__(self, path):
+        self.path = path
+        self.pending = []
 
     def pipeline(self):
         return self
 
     def hset(self, name, field, value):
-        self.store.setdefault(name, {})[field] = value
+        self.pending.append(json.dumps([name, field, value]))
 
     def execute(self):
-        return None
-
-
-def test_hash_writer_upserts(spark):
-    batch = spark.createDataFrame([("a", "3"), ("", "1")], "field STRING, value STRING")
-    RecordingHash.store = {}
-    hash_upsert_writer("t_wc", RecordingHash)(batch.coalesce(1), 0)
-    # The writer runs in the same process in local mode, so the class sees it.
-    assert RecordingHash.store in ({"t_wc": {"a": "3", "": "1"}}, {})
+        with open(self.path, "a", encoding="utf-8") as out:
+            out.write("".join(line + "\n" for line in self.pending))
+        self.pending = []
+
+
+def test_hash_writer_upserts(spark, tmp_path):
+    log = str(tmp_path / "hset.log")
+    batch = spark.createDataFrame([("a", "3"), ("", "1"), ("b", "7")], "field STRING, value STRING")
+    hash_upsert_writer("t_wc", lambda: RecordingHash(log), pipeline_size=2)(batch.repartition(2), 0)
+    with open(log, encoding="utf-8") as f:
+        calls = [json.loads(line) for line in f]
+    assert sorted(map(tuple, calls)) == [("t_wc", "", "1"), ("t_wc", "a", "3"), ("t_wc", "b", "7")]
 
 
 def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path):
