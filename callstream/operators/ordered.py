@@ -187,24 +187,23 @@ def since_first(
     Copies of the anchor row (equal ``order``) come after it and give 0.
     Returns ``order, key, out``.
 
-    The anchor is a two-level grouped aggregate (per key and order value,
-    then per key), combined map-side, so a hot key costs no more than any
-    other; it also counts the anchor row's copies, which yield their zero
-    intervals without another pass over the rows.  The join back is a plain
-    equi-join that adaptive execution can split when one key is skewed.
+    The anchor is a grouped aggregate per key, combined map-side, so a hot key
+    costs no more than any other.  Rows are joined back to it once (one
+    shuffle of the rows, which adaptive execution can split when a key is
+    skewed); the later rows and the few copies of anchor rows are two filters
+    over that join, and only the copies are numbered.
     """
     d = df.where(F.col(key).isNotNull()).select(order, key, time)
-    timed = (d.where(F.col(time) != 0).groupBy(key, order)
-             .agg(F.count(F.lit(1)).alias("_n"), F.first(time).alias("_t")))
-    anchors = timed.groupBy(key).agg(
-        F.min_by(F.struct(F.col(order).alias("o"), "_n", "_t"), F.col(order)).alias("_a"))
-    later = (d.join(anchors, key).where(F.col(order) > F.col("_a.o"))
-             .select(order, key, (F.col(time) - F.col("_a._t")).alias(out)))
-    copies = anchors.where(F.col("_a._n") > 1).select(
-        F.col("_a.o").alias(order), key,
-        F.explode(F.array_repeat(F.lit(0).cast("long"), (F.col("_a._n") - 1).cast("int")))
-        .alias(out))
-    return later.unionByName(copies)
+    anchors = (d.where(F.col(time) != 0).groupBy(key)
+               .agg(F.min(order).alias("_aseq"), F.min_by(time, order).alias("_atime")))
+    j = d.join(anchors, key)
+    later = j.where(F.col(order) > F.col("_aseq"))
+    copies = (j.where(F.col(order) == F.col("_aseq"))
+              .withColumn("_copy", F.row_number().over(
+                  Window.partitionBy(key, order).orderBy(time)))
+              .where(F.col("_copy") > 1))
+    cols = [order, key, (F.col(time) - F.col("_atime")).alias(out)]
+    return later.select(*cols).unionByName(copies.select(*cols))
 
 
 def running_latest(
