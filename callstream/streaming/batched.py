@@ -4,19 +4,21 @@
 batch is scanned with the block-parallel operators of
 :mod:`callstream.operators.ordered`, and what each key carries from earlier
 batches (a running total, the last call time, the anchor time) is kept in a
-versioned per-key state table: batch ``n`` reads the newest version written
-before it and writes version ``n``.  A retried batch reads the same version
-and overwrites its own output and state, so results are exactly once across
-failures and restarts.
+versioned per-key state table: batch ``n`` reads the state as of the batches
+before it and writes version ``n`` - only the keys it changed, plus a full
+snapshot every few batches so reads merge a bounded number of versions.  A
+retried batch reads the same versions and overwrites its own output and
+state, so results are exactly once across failures and restarts.
 
 Compared with a keyed Python processor this keeps every row in the JVM and
-splits hot keys across tasks; the price is that each batch rewrites the
-state of all keys, which suits large, infrequent micro-batches.
+splits hot keys across tasks; the price is a snapshot of all keys every few
+batches, which suits large micro-batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ from callstream.operators.ordered import running_total, since_first, since_previ
 from callstream.sinks.console import show_labelled
 
 _VERSION = "version="
+_FULL = "full="
+_DELTA = "delta="
+# A keyed state table writes a full snapshot every this many batches and only
+# the changed keys in between.
+FULL_EVERY = 16
 
 
 def _lowest(data_type) -> F.Column:
@@ -39,24 +46,31 @@ def _fs(spark: SparkSession, path: str):
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Newest committed state version below ``batch_id`` under ``path``."""
+def _committed(spark: SparkSession, path: str, batch_id: int) -> list[tuple[str, int]]:
+    """``(prefix, version)`` of the committed folders below ``batch_id``."""
     jvm_path, fs = _fs(spark, path)
     if not fs.exists(jvm_path):
-        return None
-    best = None
+        return []
+    found = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        if not name.startswith(_VERSION):
-            continue
-        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        version = int(name[len(_VERSION):])
-        if version < batch_id and fs.exists(done) and (best is None or version > best):
-            best = version
-    return best
+        for prefix in (_VERSION, _FULL, _DELTA):
+            if name.startswith(prefix):
+                version = int(name[len(prefix):])
+                done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if version < batch_id and fs.exists(done):
+                    found.append((prefix, version))
+    return found
+
+
+def latest_version_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Newest committed whole-state version below ``batch_id`` under ``path``."""
+    versions = [v for prefix, v in _committed(spark, path, batch_id) if prefix == _VERSION]
+    return max(versions) if versions else None
 
 
 def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The whole-state version written last before ``batch_id``."""
     version = latest_version_before(spark, path, batch_id)
     if version is None:
         return spark.createDataFrame([], schema)
@@ -64,9 +78,46 @@ def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType
 
 
 def write_state(state: DataFrame, path: str, batch_id: int) -> None:
+    """Store the whole state as of ``batch_id`` (retries overwrite it)."""
     state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_VERSION}{batch_id}")
 
 
+def read_keyed_state(spark: SparkSession, path: str, batch_id: int, schema: StructType,
+                     key: str) -> DataFrame:
+    """Per-key state as of the batches before ``batch_id``: the newest full
+    snapshot, updated by the changed keys of each later batch."""
+    found = _committed(spark, path, batch_id)
+    fulls = [v for prefix, v in found if prefix == _FULL]
+    base = max(fulls) if fulls else None
+    deltas = sorted(v for prefix, v in found
+                    if prefix == _DELTA and (base is None or v > base))
+    root = path.rstrip("/")
+    parts = ([(f"{root}/{_FULL}{base}", base)] if base is not None else []) + [
+        (f"{root}/{_DELTA}{v}", v) for v in deltas]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    frames = [spark.read.schema(schema).parquet(p).withColumn("_v", F.lit(v)) for p, v in parts]
+    if len(frames) == 1:
+        return frames[0].drop("_v")
+    stacked = reduce(DataFrame.unionByName, frames)
+    values = [f.name for f in schema.fields if f.name != key]
+    latest = stacked.groupBy(key).agg(
+        F.max_by(F.struct(*values), "_v").alias("_s"))
+    return latest.select(key, *[F.col("_s")[c].alias(c) for c in values])
+
+
+def write_keyed_state(before: DataFrame, changed: DataFrame, path: str, batch_id: int,
+                      key: str, full_every: int = FULL_EVERY) -> None:
+    """Store the keys ``changed`` by batch ``batch_id``; every ``full_every``
+    batches store the whole merged state instead, so reads stay short."""
+    root = path.rstrip("/")
+    if batch_id % full_every == 0:
+        merged = before.join(changed.select(key), key, "left_anti").unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{root}/{_FULL}{batch_id}")
+    else:
+        changed.write.mode("overwrite").parquet(f"{root}/{_DELTA}{batch_id}")
+
+
 def running_total_batches(
     key: str,
     order: Sequence[str],
@@ -77,6 +128,7 @@ def running_total_batches(
     value: str | None = None,
     rows_per_block: int | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    full_every: int = FULL_EVERY,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function emitting every row with its key's running
     total (``value`` summed, or rows counted) across all batches so far.
@@ -94,7 +146,7 @@ def running_total_batches(
         schema = StructType.fromJson({"type": "struct", "fields": [
             {"name": key, "type": key_type, "nullable": True, "metadata": {}},
             {"name": "_total", "type": "long", "nullable": True, "metadata": {}}]})
-        before = read_state(spark, state, batch_id, schema)
+        before = read_keyed_state(spark, state, batch_id, schema, key)
         local = running_total(rows, key, order, value, out="_local", rows_per_block=rows_per_block)
         seen = before.join(rows.select(key).distinct(), key, "left_semi")
         counted = (local.join(seen, key, "left")
@@ -105,10 +157,10 @@ def running_total_batches(
         emitted.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
         weight = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
         adds = rows.groupBy(key).agg(F.sum(weight).alias("_add"))
-        after = (before.join(adds, key, "full")
-                 .select(key, (F.coalesce(F.col("_total"), F.lit(0))
-                               + F.coalesce(F.col("_add"), F.lit(0))).alias("_total")))
-        write_state(after, state, batch_id)
+        changed = (adds.join(before, key, "left")
+                   .select(key, (F.coalesce(F.col("_total"), F.lit(0))
+                                 + F.col("_add")).alias("_total")))
+        write_keyed_state(before, changed, state, batch_id, key, full_every)
         rows.unpersist()
 
     return process
@@ -123,6 +175,7 @@ def interval_batches(
     time: str = "call_time",
     out: str = "interval_ms",
     rows_per_block: int | None = None,
+    full_every: int = FULL_EVERY,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function emitting, per key, the time since the
     previous row (``anchor="previous"``, zero gaps dropped) or since the first
@@ -142,7 +195,7 @@ def interval_batches(
             {"name": key, "type": rows.schema[key].dataType.simpleString(), "nullable": True,
              "metadata": {}},
             {"name": "_t", "type": "long", "nullable": True, "metadata": {}}]})
-        before = read_state(spark, state, batch_id, schema)
+        before = read_keyed_state(spark, state, batch_id, schema, key)
         carried = (before.join(rows.select(key).distinct(), key, "left_semi")
                    .select(F.lit(first_order).cast(rows.schema[order].dataType).alias(order),
                            key, F.col("_t").alias(time)))
@@ -156,8 +209,7 @@ def interval_batches(
                     .agg(F.min_by(time, order).alias("_t")))
         res.where(F.col(order) != F.lit(first_order)).write.mode("overwrite").parquet(
             f"{output.rstrip('/')}/batch_id={batch_id}")
-        after = before.join(last, key, "left_anti").unionByName(last)
-        write_state(after, state, batch_id)
+        write_keyed_state(before, last, state, batch_id, key, full_every)
         rows.unpersist()
 
     return process

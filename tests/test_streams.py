@@ -207,17 +207,21 @@ def test_hash_writer_upserts(spark, tmp_path):
     assert sorted(map(tuple, calls)) == [("t_wc", "", "1"), ("t_wc", "a", "3"), ("t_wc", "b", "7")]
 
 
-def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path):
+@pytest.mark.parametrize("full_every", [16, 2])
+def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path, full_every):
     from callstream.sinks.files import read_batches
     from callstream.streaming.batched import running_total_batches
     lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
     toks = tokenize(lines.select("line_id", "value"))
     process = running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
                                     output=str(tmp_path / "out"), state=str(tmp_path / "state"),
-                                    rows_per_block=2)
+                                    rows_per_block=2, full_every=full_every)
     jobs.run_to_end(jobs.start(toks, str(tmp_path / "ck"), foreach_batch=process))
     got = read_batches(spark, str(tmp_path / "out"))
     assert got.select("batch_id").distinct().count() == len(PIECES)
+    kinds = sorted(os.listdir(tmp_path / "state"))
+    assert kinds == (["delta=1", "delta=2", "full=0"] if full_every == 16
+                     else ["delta=1", "full=0", "full=2"])
     got = sorted(tuple(r) for r in got.drop("batch_id").collect())
     all_lines = [l for piece in PIECES for l in piece]
     want, seen = [], {}
