@@ -384,6 +384,15 @@ def call_log_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bucketed_text(spark, "hourly-files", hour_buckets(_station_stream(spark, data_dir)))
 
 
+def start_hourly_files(calls: DataFrame, path: str, checkpoint: str,
+                       trigger: dict | None = None):
+    """Start the rolling-file job on a stream of typed calls: text lines in one
+    folder per UTC hour of ``call_time``; a new set of files every 10 s by
+    default, each committed once."""
+    return jobs.start(hour_buckets(calls), checkpoint, path=path, fmt="text",
+                      partition_by="bucket", trigger=trigger or {"processingTime": "10 seconds"})
+
+
 def call_log_wall_clock_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call records as text lines in one folder per UTC wall-clock hour at
     which each micro-batch is written."""

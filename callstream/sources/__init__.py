@@ -9,10 +9,12 @@ from callstream.sources.messages import (
 )
 from callstream.sources.tables import (
     CALL_LOG_LINES_SCHEMA,
+    CALL_RECORD_SCHEMA,
     SAVED_COUNTS_SCHEMA,
     STATION_LOGS_SCHEMA,
     TEXT_LINES_SCHEMA,
     WC_HASH_SCHEMA,
+    call_records,
     read_table,
     stream_table,
     table_path,
@@ -35,4 +37,6 @@ __all__ = [
     "stream_topic",
     "stream_topic_table",
     "table_path",
+    "call_records",
+    "CALL_RECORD_SCHEMA",
 ]

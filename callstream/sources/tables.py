@@ -77,3 +77,19 @@ def stream_table(
     # The file stream source watches folders, so a single-file table is read
     # through its parent folder with a name filter.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+CALL_RECORD_SCHEMA = schema_of(
+    "sid STRING, call_out STRING, call_in STRING, call_type STRING, call_time BIGINT, "
+    "duration BIGINT"
+)
+
+
+def call_records(spark: SparkSession, rows) -> DataFrame:
+    """Typed call records from an in-memory collection of six-field tuples.
+
+    The schema is fixed, so text fields such as a zero-padded station id
+    stay text.  Meant for small reference data and examples; tables and
+    streams are read with :func:`read_table` and :func:`stream_table`.
+    """
+    return spark.createDataFrame(list(rows), CALL_RECORD_SCHEMA)

@@ -21,3 +21,14 @@ def test_text_files_batch_and_stream(spark, tmp_path):
     jobs.run_to_end(q)
     got = sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == sorted(["hello spark\r", "", "  ", "spark  core"])
+
+
+def test_call_records_keep_text(spark):
+    from callstream.functions import render_station_log
+    from callstream.sources import call_records
+    # Four made-up in-memory call records with zero-padded station ids.
+    rows = [("001", "186", "189", "busy", 20, 50), ("002", "186", "189", "success", 20, 50),
+            ("003", "186", "189", "busy", 20, 50), ("004", "186", "189", "success", 20, 50)]
+    df = call_records(spark, rows)
+    assert [r.sid for r in df.collect()] == ["001", "002", "003", "004"]
+    assert df.select(render_station_log()).first()[0] == "StationLog(001,186,189,busy,20,50)"
