@@ -20,11 +20,13 @@ from callstream.operators.ordered import (
     since_previous,
     with_neighbours,
 )
+from callstream.operators.sessions import dial_sessions
 from callstream.operators.routing import route_calls, select_tag, split_routes, tag_calls
 from callstream.operators.words import render_pair, running_word_count, tokenize, word_count
 
 __all__ = [
     "accepted_calls",
+    "dial_sessions",
     "alarm_message",
     "fail_on_reject",
     "failures_per_callee",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstream.functions.calls import _DIGITS_FROM, _DIGITS_TO, hour_bucket, render_station_log
-from callstream.operators import aggregates, ordered
+from callstream.operators import aggregates, ordered, sessions
 from callstream.operators.alarms import unresolved_failures
 from callstream.operators.calls import accepted_calls, parse_call_lines, rejected_lines
 from callstream.operators.routing import route_calls, tag_calls
@@ -301,3 +301,31 @@ def callee_failure_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return (calls.groupBy("call_in")
             .agg(F.count(F.lit(1)).alias("calls"), F.sum(failed).alias("failures"))
             .withColumn("fail_share", F.col("failures") / F.col("calls")))
+
+
+DIAL_SESSIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq, call_out, call_in, call_type, call_time FROM station_logs
+  WHERE call_out IS NOT NULL AND call_in IS NOT NULL
+), o AS (
+  SELECT *, lag(call_time) OVER w AS prev_t, lag(call_type) OVER w AS prev_type,
+         row_number() OVER w AS rn
+  FROM d WINDOW w AS (PARTITION BY call_out, call_in ORDER BY call_time, seq)
+), s AS (
+  SELECT *, sum(CASE WHEN prev_t IS NULL OR call_time - prev_t > 60000
+                          OR prev_type IS NOT DISTINCT FROM 'success' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY call_out, call_in ORDER BY rn
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM o
+)
+SELECT call_out, call_in, min(call_time) AS started_at, count(*) AS attempts,
+       max(call_time) - min(call_time) AS span_ms,
+       arg_max(call_type, rn) IS NOT DISTINCT FROM 'success' AS succeeded
+FROM s GROUP BY call_out, call_in, session
+"""
+
+
+def dial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dial sessions per caller and callee: retries until a success or a gap
+    of more than a minute, with attempts, span and outcome."""
+    return sessions.dial_sessions(_station_logs(spark, data_dir))

@@ -31,6 +31,7 @@ CASES = [
     (calls.failure_alarm, calls.FAILURE_ALARM_SQL),
     (calls.hourly_outcome_counts, calls.HOURLY_OUTCOME_COUNTS_SQL),
     (calls.callee_failure_share, calls.CALLEE_FAILURE_SHARE_SQL),
+    (calls.dial_sessions, calls.DIAL_SESSIONS_SQL),
 ]
 
 

@@ -164,3 +164,19 @@ def test_alarm_cases(spark, name, events, want, max_fold):
     assert sorted(r.fired_at for r in got.collect()) == want
     for r in got.collect():
         assert r.message == f"触发的时间：{r.fired_at} 手机号：callee"
+
+
+@pytest.mark.parametrize("rows_per_block", [None, 1])
+def test_dial_sessions(spark, rows_per_block):
+    from callstream.operators import dial_sessions
+    # Made-up calls of one caller to one callee: retries, a success, a long
+    # pause, and a copy of the last row from a retried append.
+    rows = [(1, "a", "k", "fail", 0), (2, "a", "k", "busy", 10_000),
+            (3, "a", "k", "success", 20_000), (4, "a", "k", "fail", 30_000),
+            (5, "a", "k", "fail", 100_000), (5, "a", "k", "fail", 100_000),
+            (6, "b", "k", "success", 5)]
+    df = spark.createDataFrame(rows, "seq BIGINT, call_out STRING, call_in STRING, "
+                                     "call_type STRING, call_time BIGINT")
+    got = sorted(tuple(r) for r in dial_sessions(df, rows_per_block=rows_per_block).collect())
+    assert got == [("a", "k", 0, 3, 20_000, True), ("a", "k", 30_000, 1, 0, False),
+                   ("a", "k", 100_000, 1, 0, False), ("b", "k", 5, 1, 0, True)]
