@@ -233,8 +233,8 @@ def alarm_batches(
 
     The event clock is the largest call time seen so far; a deadline fires
     when a later row of its callee arrives or when the clock reaches it.
-    Rows more than ``lateness_ms`` behind the previous batch's clock are
-    dropped as late.  Pending deadlines and the clock are carried in
+    Rows more than ``lateness_ms`` behind the previous batch's clock take no
+    part; they are stored under ``<state>/late`` for audit.  Pending deadlines and the clock are carried in
     versioned state tables.  Each pending deadline re-enters the next batch as
     the failure that armed it, ordered before the batch's rows.
     """
@@ -252,7 +252,11 @@ def alarm_batches(
         rows = batch.where(F.col("call_in").isNotNull()).select(
             "call_in", "call_time", *order, "call_type")
         if clock is not None:
-            rows = rows.where(F.col("call_time") >= F.lit(clock - lateness_ms))
+            on_time = F.col("call_time") >= F.lit(clock - lateness_ms)
+            # Rows behind the clock are kept aside for audit, not silently lost.
+            rows.where(~on_time).write.mode("overwrite").parquet(
+                f"{state.rstrip('/')}/late/batch_id={batch_id}")
+            rows = rows.where(on_time)
         rows = rows.persist()
         newest = rows.agg(F.max("call_time")).first()[0]
         horizon = max(v for v in (clock, newest) if v is not None) if (

@@ -251,3 +251,18 @@ def test_batched_alarm_over_several_batches(spark, call_dir, tmp_path):
         spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
     assert got == sorted(tuple(r) for r in unresolved_failures(batch).collect())
     assert [(r[0], r[1]) for r in got] == [("k1", 8000), ("k1", 14000)]
+
+
+def test_batched_alarm_keeps_late_rows_aside(spark, call_dir, tmp_path):
+    from callstream.operators import accepted_calls, parse_call_lines
+    from callstream.sinks.files import read_batches
+    from callstream.streaming.batched import alarm_batches
+    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
+                         max_files_per_trigger=1)
+    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"))
+    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
+                               foreach_batch=process))
+    # After the first file the clock is 3000; the second file's call at time 0
+    # is behind it and is kept aside instead of changing k2's alarms.
+    late = read_batches(spark, str(tmp_path / "state" / "late")).collect()
+    assert [(r.call_in, r.call_time) for r in late] == [("k2", 0)]
