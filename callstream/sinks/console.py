@@ -19,3 +19,13 @@ def show_labelled(df: DataFrame, label: str, value: Column | str, rows: int = 20
     watching a job, not for delivery.
     """
     df.select(labelled(value, label).alias("line")).show(rows, truncate=False)
+
+
+def start_labelled_console(df: DataFrame, label: str, value: Column | str, checkpoint: str,
+                           trigger: dict | None = None, rows: int = 20):
+    """Print a stream's records under ``label`` on the console each trigger
+    (up to ``rows`` per trigger)."""
+    return (df.select(labelled(value, label).alias("line")).writeStream
+            .format("console").option("truncate", "false").option("numRows", rows)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())

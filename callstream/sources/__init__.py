@@ -19,7 +19,7 @@ from callstream.sources.tables import (
     stream_table,
     table_path,
 )
-from callstream.sources.text import read_text_files, stream_text_files
+from callstream.sources.text import read_text_files, stream_socket_lines, stream_text_files
 
 __all__ = [
     "CALL_LOG_LINES_SCHEMA",
@@ -32,6 +32,7 @@ __all__ = [
     "read_text_files",
     "read_topic",
     "read_topic_table",
+    "stream_socket_lines",
     "stream_table",
     "stream_text_files",
     "stream_topic",

@@ -23,3 +23,15 @@ def stream_text_files(spark: SparkSession, path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path).select(F.input_file_name().alias("path"), "value")
+
+
+def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines typed into a TCP socket, as an unbounded stream (``value``).
+
+    Spark's socket source connects as a client, reads on the driver and
+    cannot replay after a failure, so it suits demonstrations only; a folder
+    read with :func:`stream_text_files` or a broker topic is the recoverable
+    way to feed the same jobs.
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .load())

@@ -52,3 +52,17 @@ def test_wall_clock_alarm(spark, tmp_path):
     assert [r.call_in for r in got] == ["k1"]
     assert got[0].fired_at >= start + 1000
     assert got[0].message == f"触发的时间：{got[0].fired_at} 手机号：k1"
+
+
+def test_labelled_console_stream(spark, tmp_path):
+    from callstream.sinks.console import labelled, start_labelled_console
+    from callstream.streaming import jobs
+    # Made-up text file to print under a label.
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("one\ntwo\n", encoding="utf-8")
+    stream = spark.readStream.text(str(folder))
+    query = start_labelled_console(stream, "words", "value", str(tmp_path / "ck"),
+                                   trigger={"availableNow": True})
+    jobs.run_to_end(query)
+    assert spark.range(1).select(labelled("id", "n")).first()[0] == "n> 0"
