@@ -218,14 +218,15 @@ def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     msgs = stream_topic_table(spark, data_dir, topic)
-    return parse_call_lines(msgs.select("partition", "offset",
+    return parse_call_lines(msgs.select("partition", "offset", F.col("value").alias("raw_value"),
                                         decode_utf8("value").alias("value")))
 
 
 def message_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed call records from topic ``station-calls``; bad payloads quarantined."""
+    """Typed call records from topic ``station-calls``; payloads that do not
+    parse are quarantined with partition, offset and their raw bytes."""
     parsed = _parsed_messages(spark, data_dir, "station-calls")
-    _quarantine(spark, "message-calls", parsed, keep=("partition", "offset", "value"))
+    _quarantine(spark, "message-calls", parsed, keep=("partition", "offset", "raw_value"))
     return _run_to_files(spark, "message-calls",
                          accepted_calls(parsed, keep=("partition", "offset")))
 
