@@ -245,10 +245,14 @@ def message_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_call_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved-failure alarms over the calls on topic ``station-calls``."""
     parsed = _parsed_messages(spark, data_dir, "station-calls")
-    calls = accepted_calls(parsed, keep=("partition", "offset"))
-    return _run_keyed_batches(spark, "message-call-alarm", calls,
-                              partial(alarm_batches, order=("partition", "offset")),
-                              _ALARM_SCHEMA)
+    where = run_dir(spark, "message-call-alarm")
+    process = _with_quarantine(
+        alarm_batches(output=f"{where}/out", state=f"{where}/state",
+                      order=("partition", "offset")),
+        f"{where}/rejects", keep=("partition", "offset"),
+        reject_keep=("partition", "offset", "raw_value"))
+    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
+    return read_batches(spark, f"{where}/out", _ALARM_SCHEMA + ", batch_id INT").drop("batch_id")
 
 
 # --- call-log streams ------------------------------------------------------------
@@ -272,12 +276,31 @@ def call_log_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("label").isin(MAIN_LABEL, SIDE_LABEL)).select("seq", "label", "value")
 
 
+def _with_quarantine(process, rejects: str, keep: tuple[str, ...] = ("seq",),
+                     reject_keep: tuple[str, ...] = ("seq", "path", "line_no", "value")):
+    """Wrap a per-batch job on typed calls so the same batch, parsed once,
+    also stores its rejected lines under ``rejects/batch_id=<n>``."""
+
+    def run(parsed: DataFrame, batch_id: int) -> None:
+        parsed = parsed.persist()
+        rejected_lines(parsed, reject_keep).write.mode("overwrite").parquet(
+            f"{rejects.rstrip('/')}/batch_id={batch_id}")
+        process(accepted_calls(parsed, keep), batch_id)
+        parsed.unpersist()
+
+    return run
+
+
 def _interval_job(spark: SparkSession, data_dir: str, anchor: str) -> DataFrame:
     parsed = parse_call_lines(_call_line_stream(spark, data_dir))
-    _quarantine(spark, f"intervals-{anchor}", parsed)
-    return _run_keyed_batches(spark, f"intervals-{anchor}", accepted_calls(parsed),
-                              partial(interval_batches, anchor=anchor),
-                              "seq BIGINT, call_out STRING, interval_ms BIGINT")
+    where = run_dir(spark, f"intervals-{anchor}")
+    process = _with_quarantine(
+        interval_batches(output=f"{where}/out", state=f"{where}/state", anchor=anchor),
+        f"{where}/rejects")
+    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
+    return read_batches(spark, f"{where}/out",
+                        "seq BIGINT, call_out STRING, interval_ms BIGINT, batch_id INT"
+                        ).drop("batch_id")
 
 
 def caller_first_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,10 +320,13 @@ def failure_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     printed under the label 被叫连续5秒失败.
     """
     parsed = parse_call_lines(_call_line_stream(spark, data_dir))
-    _quarantine(spark, "alarm-job", parsed)
-    return _run_keyed_batches(spark, "alarm-job", accepted_calls(parsed),
-                              partial(alarm_batches, order=("seq",),
-                                      print_label=ALARM_PRINT_LABEL), _ALARM_SCHEMA)
+    where = run_dir(spark, "alarm-job")
+    process = _with_quarantine(
+        alarm_batches(output=f"{where}/out", state=f"{where}/state", order=("seq",),
+                      print_label=ALARM_PRINT_LABEL),
+        f"{where}/rejects")
+    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
+    return read_batches(spark, f"{where}/out", _ALARM_SCHEMA + ", batch_id INT").drop("batch_id")
 
 
 def failure_alarm_processing_time(spark: SparkSession, data_dir: str,
