@@ -30,8 +30,12 @@ from callstream.sinks.files import (
     read_batches,
     write_single_text,
 )
-from callstream.sinks.messages import count_messages, token_messages
-from callstream.sinks.store import hash_changelog_writer
+from callstream.sinks.messages import count_messages, start_publish, token_messages
+from callstream.sinks.store import (
+    hash_changelog_writer,
+    hash_upsert_writer,
+    jdbc_append_writer,
+)
 from callstream.sources.messages import read_topic_table, stream_topic_table
 from callstream.sources.tables import (
     CALL_LOG_LINES_SCHEMA,
@@ -467,3 +471,62 @@ def start_caller_intervals(lines: DataFrame, checkpoint: str, out: str,
 def read_caller_intervals(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, "seq BIGINT, call_out STRING, interval_ms BIGINT, "
                                     "batch_id INT").drop("batch_id")
+
+
+# --- the same jobs against live systems ------------------------------------------
+
+def _word_upserts(lines: DataFrame) -> DataFrame:
+    totals = jobs.word_totals(lines, drop_empty=False)
+    return totals.select(F.col("word").alias("field"), F.col("cnt").cast("string").alias("value"))
+
+
+def start_count_hash_upsert(lines: DataFrame, client_factory, checkpoint: str,
+                            trigger: dict | None = None):
+    """Keep hash ``t_wc`` of a key-value store at each word's running total.
+
+    ``client_factory`` opens a client with ``pipeline()`` / ``hset`` (for
+    example ``lambda: redis.Redis(host, port)``); each trigger sends the totals
+    that changed.
+    """
+    return jobs.start(_word_upserts(lines), checkpoint, output_mode="update",
+                      trigger=trigger or {"processingTime": "1 second"},
+                      foreach_batch=hash_upsert_writer(HASH_NAME, client_factory))
+
+
+def start_table_append(calls: DataFrame, url: str, checkpoint: str,
+                       properties: dict[str, str] | None = None, table: str = "t_station_log",
+                       trigger: dict | None = None):
+    """Insert every call record of a stream into a relational table over JDBC."""
+    rows = calls.select("sid", "call_out", "call_in", "call_type", "call_time", "duration")
+    return jobs.start(rows, checkpoint, trigger=trigger or {"processingTime": "1 second"},
+                      foreach_batch=jdbc_append_writer(url, table, properties))
+
+
+def start_token_publish(lines: DataFrame, bootstrap_servers: str, checkpoint: str,
+                        trigger: dict | None = None):
+    """Publish every token of a line stream to the output topic, unkeyed."""
+    toks = tokenize(lines.select("line_id", "value"))
+    return start_publish(token_messages(toks, OUTPUT_TOPIC), bootstrap_servers, checkpoint,
+                         trigger)
+
+
+def start_running_count_publish(lines: DataFrame, bootstrap_servers: str, checkpoint: str,
+                                trigger: dict | None = None):
+    """Publish each token's running count, keyed by the word, to the output
+    topic.  Runs per micro-batch with the per-key totals kept in a state table
+    next to the checkpoint."""
+    toks = tokenize(lines.select("line_id", "value"))
+    state = f"{checkpoint.rstrip('/')}-state"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{state}/messages"
+        running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
+                              output=staged, state=f"{state}/totals",
+                              finish=lambda counted: count_messages(counted, OUTPUT_TOPIC)
+                              )(batch, batch_id)
+        sent = batch.sparkSession.read.parquet(f"{staged}/batch_id={batch_id}")
+        (sent.select("topic", "key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+    return jobs.start(toks, checkpoint, trigger=trigger or {"processingTime": "1 second"},
+                      foreach_batch=publish)

@@ -266,3 +266,23 @@ def test_batched_alarm_keeps_late_rows_aside(spark, call_dir, tmp_path):
     # is behind it and is kept aside instead of changing k2's alarms.
     late = read_batches(spark, str(tmp_path / "state" / "late")).collect()
     assert [(r.call_in, r.call_time) for r in late] == [("k2", 0)]
+
+
+def test_live_hash_upsert_job(spark, text_dir, tmp_path):
+    log = str(tmp_path / "hset.log")
+    lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
+    query = streams.start_count_hash_upsert(lines, lambda: RecordingHash(log),
+                                            str(tmp_path / "ck"), trigger=jobs.AVAILABLE_NOW)
+    jobs.run_to_end(query)
+    final = {}
+    with open(log, encoding="utf-8") as f:
+        for name, field, value in (json.loads(line) for line in f):
+            assert name == "t_wc"
+            final[field] = value
+    counts = {}
+    for piece in PIECES:
+        for line in piece:
+            toks = [""] if line == "" else line.rstrip(" ").split(" ") if line.strip(" ") else []
+            for w in toks:
+                counts[w] = counts.get(w, 0) + 1
+    assert final == {w: str(n) for w, n in counts.items()}
