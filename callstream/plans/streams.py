@@ -36,7 +36,7 @@ from callstream.sinks.store import (
     hash_upsert_writer,
     jdbc_append_writer,
 )
-from callstream.sources.messages import read_topic_table, stream_topic_table
+from callstream.sources.messages import read_topic_table, stream_topic, stream_topic_table
 from callstream.sources.tables import (
     CALL_LOG_LINES_SCHEMA,
     SAVED_COUNTS_SCHEMA,
@@ -208,9 +208,7 @@ def message_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded key and value pairs of topic ``pairs``, nulls kept."""
     msgs = stream_topic_table(spark, data_dir, "pairs")
-    return _run_to_files(spark, "message-pairs", msgs.select(
-        "partition", "offset", decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value")))
+    return _run_to_files(spark, "message-pairs", decoded_pairs(msgs))
 
 
 def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,3 +528,21 @@ def start_running_count_publish(lines: DataFrame, bootstrap_servers: str, checkp
 
     return jobs.start(toks, checkpoint, trigger=trigger or {"processingTime": "1 second"},
                       foreach_batch=publish)
+
+
+def decoded_pairs(messages: DataFrame) -> DataFrame:
+    """``partition, offset, key, value`` with key and value decoded from
+    UTF-8; nulls stay null."""
+    return messages.select("partition", "offset", decode_utf8("key").alias("key"),
+                           decode_utf8("value").alias("value"))
+
+
+def start_message_pairs(spark: SparkSession, bootstrap_servers: str, topic: str,
+                        group_id_prefix: str, out: str, checkpoint: str,
+                        trigger: dict | None = None):
+    """Consume a topic as a named consumer group from its latest offsets and
+    store the decoded pairs; a restart resumes from the job's checkpoint."""
+    msgs = stream_topic(spark, bootstrap_servers, topic, starting_offsets="latest",
+                        group_id_prefix=group_id_prefix)
+    return jobs.start(decoded_pairs(msgs), checkpoint, path=out,
+                      trigger=trigger or {"processingTime": "1 second"})
