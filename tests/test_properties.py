@@ -107,3 +107,64 @@ def test_long_burst_by_jumping(spark):
                               max_fold=10)
     horizon = max(r[3] for r in rows)
     assert sorted((r.key, r.fired_at) for r in got.collect()) == loop_alarms(rows, 5000, horizon)
+
+
+def jvm_split(line: str) -> list[str]:
+    """Plain-Python statement of String.split(" "): trailing empties dropped."""
+    parts = line.split(" ")
+    while parts and parts[-1] == "" and len(parts) > 1:
+        parts.pop()
+    if parts == [""] and line != "":
+        return []
+    return parts
+
+
+def test_tokenizer_matches_split_rule(spark):
+    from callstream.functions import split_tokens
+    rng = random.Random(11)
+    alphabet = ["a", "B", " ", " ", "\t", "\r", " ", "　", ",", "é", "é", "字"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+             for _ in range(3000)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i BIGINT, s STRING")
+    got = {r.i: r.t for r in df.select("i", split_tokens("s").alias("t")).collect()}
+    assert all(got[i] == jvm_split(s) for i, s in enumerate(lines))
+
+
+def jvm_parse(line: str):
+    """Plain-Python statement of the call-line rule: split on ',', drop
+    trailing empty fields, need six, trim U+0000-U+0020, strict 64-bit ints."""
+    fields = line.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 6:
+        return None
+    f = [x.strip("".join(chr(c) for c in range(33))) for x in fields[:6]]
+
+    def to_long(text):
+        body = text[1:] if text[:1] in "+-" else text
+        if not body or not all(ch.isdecimal() for ch in body):
+            return None
+        value = int(("-" if text[:1] == "-" else "") + "".join(str(int(ch)) for ch in body))
+        return value if -(1 << 63) <= value < (1 << 63) else None
+
+    t, d = to_long(f[4]), to_long(f[5])
+    if t is None or d is None:
+        return None
+    return (f[0], f[1], f[2], f[3], t, d)
+
+
+def test_call_parser_matches_rule(spark):
+    from callstream.operators import accepted_calls, parse_call_lines
+    rng = random.Random(12)
+    pieces = ["s", " ", "\t", "", "1", "-2", "+3", "１２", "٣", "1.0", "1e3", "x",
+              "9223372036854775807", "9223372036854775808", "-9223372036854775808", "\r", '"q"']
+    lines = []
+    for _ in range(3000):
+        n = rng.randint(0, 8)
+        lines.append(",".join("".join(rng.choice(pieces) for _ in range(rng.randint(0, 2)))
+                              for _ in range(n)))
+    rows = [(i, "f", i, s) for i, s in enumerate(lines)]
+    df = spark.createDataFrame(rows, "seq BIGINT, path STRING, line_no BIGINT, value STRING")
+    got = {r.seq: tuple(r)[1:] for r in accepted_calls(parse_call_lines(df)).collect()}
+    want = {i: p for i, s in enumerate(lines) if (p := jvm_parse(s)) is not None}
+    assert got == want
