@@ -83,7 +83,7 @@ def alarm_events(
         F.monotonically_increasing_id().alias("_rid"))
     rank = [time, *orders, "_rid"]
     near = with_neighbours(rows, key, rank, [time, "_fail"], prev_prefix="prev_",
-                           next_prefix="next_", span=span)
+                           next_prefix="next_", span=span, keep_block=True)
     fails = near.where(F.col("_fail"))
     starts = (~F.col("has_prev") | ~F.col("prev__fail")
               | (F.col(time) - F.col("prev_" + time) >= F.lit(timeout_ms)))

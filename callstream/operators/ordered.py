@@ -69,6 +69,16 @@ def with_block(df: DataFrame, order: str, rows_per_block: int | None = None,
         BLOCK, F.floor((F.col(order) - F.lit(origin)) / F.lit(float(span))).cast("long"))
 
 
+def _blocked(df: DataFrame, key: str, order: str, rows_per_block: int | None,
+             span: float | None) -> DataFrame:
+    """Rows with a key, with their block; a block column already present
+    (from a previous scan of the same rows) is kept."""
+    present = df.where(F.col(key).isNotNull())
+    if BLOCK in df.columns:
+        return present
+    return with_block(present, order, rows_per_block, span)
+
+
 def running_total(
     df: DataFrame,
     key: str | Sequence[str],
@@ -109,13 +119,15 @@ def with_neighbours(
     next_prefix: str | None = None,
     rows_per_block: int | None = None,
     span: float | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add the ``carry`` columns of each row's previous and/or next row of the
     same key in ``order``, as ``prev_<col>`` / ``next_<col>``.
 
     Also adds ``has_prev`` / ``has_next``.  Rows of a key are scanned in
     blocks of ``order[0]``; the neighbour across a block boundary comes from
-    the per-block first/last row.
+    the per-block first/last row.  With ``keep_block`` the block column stays,
+    so a following block scan of the same rows reuses their partitioning.
     """
     carry = list(carry)
     d = with_block(df.where(F.col(key).isNotNull()), order[0], rows_per_block, span)
@@ -146,7 +158,7 @@ def with_neighbours(
         j = j.withColumn("_next", nxt)
         adds += [F.col("_next").isNotNull().alias("has_next")]
         adds += [F.col("_next")[c].alias(next_prefix + c) for c in carry]
-    return j.select(*df.columns, *adds)
+    return j.select(*df.columns, *([BLOCK] if keep_block else []), *adds)
 
 
 def since_previous(
@@ -222,7 +234,7 @@ def running_latest(
     ``value`` must grow with ``order`` (for example a struct of the order
     columns), because the scan keeps the running maximum of the marked values.
     """
-    d = with_block(df.where(F.col(key).isNotNull()), order[0], rows_per_block, span)
+    d = _blocked(df, key, order[0], rows_per_block, span)
     d = d.withColumn("_mark", F.when(marked, value))
     summary = d.groupBy(key, BLOCK).agg(F.max("_mark").alias("_block_max"))
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -250,7 +262,7 @@ def running_next(
     ``value`` must grow with ``order``: the scan keeps the running minimum of
     the marked values from each row to the end of its key.
     """
-    d = with_block(df.where(F.col(key).isNotNull()), order[0], rows_per_block, span)
+    d = _blocked(df, key, order[0], rows_per_block, span)
     d = d.withColumn("_mark", F.when(marked, value))
     summary = d.groupBy(key, BLOCK).agg(F.min("_mark").alias("_block_min"))
     later = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(1, Window.unboundedFollowing)

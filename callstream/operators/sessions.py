@@ -45,7 +45,8 @@ def dial_sessions(
                     # Breaks ties between copies so both scans order them alike.
                     F.monotonically_increasing_id().alias("_rid")))
     rank = ["call_time", order, "_rid"]
-    near = with_neighbours(rows, "_pair", rank, ["call_time", order, "_ok"], span=span)
+    near = with_neighbours(rows, "_pair", rank, ["call_time", order, "_ok"], span=span,
+                           keep_block=True)
     copy = F.col("has_prev") & (F.col("prev_" + order) == F.col(order))
     starts = ~copy & (~F.col("has_prev") | F.col("prev__ok")
                       | (F.col("call_time") - F.col("prev_call_time") > F.lit(max_gap_ms)))
