@@ -46,27 +46,38 @@ def _fs(spark: SparkSession, path: str):
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed(spark: SparkSession, path: str, batch_id: int) -> list[tuple[str, int]]:
-    """``(prefix, version)`` of the committed folders below ``batch_id``."""
+def _versions(spark: SparkSession, path: str, batch_id: int) -> dict[str, list[int]]:
+    """Version numbers below ``batch_id`` per folder prefix, newest first."""
     jvm_path, fs = _fs(spark, path)
+    found: dict[str, list[int]] = {_VERSION: [], _FULL: [], _DELTA: []}
     if not fs.exists(jvm_path):
-        return []
-    found = []
+        return found
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        for prefix in (_VERSION, _FULL, _DELTA):
-            if name.startswith(prefix):
-                version = int(name[len(prefix):])
-                done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if version < batch_id and fs.exists(done):
-                    found.append((prefix, version))
-    return found
+        for prefix in found:
+            if name.startswith(prefix) and int(name[len(prefix):]) < batch_id:
+                found[prefix].append(int(name[len(prefix):]))
+    return {prefix: sorted(v, reverse=True) for prefix, v in found.items()}
+
+
+def _is_committed(spark: SparkSession, folder: str) -> bool:
+    done, fs = _fs(spark, f"{folder}/_SUCCESS")
+    return bool(fs.exists(done))
+
+
+def _newest_committed(spark: SparkSession, path: str, prefix: str, versions: list[int]
+                      ) -> int | None:
+    """The newest committed version, checking only as far back as needed."""
+    for version in versions:
+        if _is_committed(spark, f"{path.rstrip('/')}/{prefix}{version}"):
+            return version
+    return None
 
 
 def latest_version_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """Newest committed whole-state version below ``batch_id`` under ``path``."""
-    versions = [v for prefix, v in _committed(spark, path, batch_id) if prefix == _VERSION]
-    return max(versions) if versions else None
+    versions = _versions(spark, path, batch_id)[_VERSION]
+    return _newest_committed(spark, path, _VERSION, versions)
 
 
 def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -86,12 +97,11 @@ def read_keyed_state(spark: SparkSession, path: str, batch_id: int, schema: Stru
                      key: str) -> DataFrame:
     """Per-key state as of the batches before ``batch_id``: the newest full
     snapshot, updated by the changed keys of each later batch."""
-    found = _committed(spark, path, batch_id)
-    fulls = [v for prefix, v in found if prefix == _FULL]
-    base = max(fulls) if fulls else None
-    deltas = sorted(v for prefix, v in found
-                    if prefix == _DELTA and (base is None or v > base))
+    found = _versions(spark, path, batch_id)
     root = path.rstrip("/")
+    base = _newest_committed(spark, path, _FULL, found[_FULL])
+    deltas = sorted(v for v in found[_DELTA] if (base is None or v > base)
+                    and _is_committed(spark, f"{root}/{_DELTA}{v}"))
     parts = ([(f"{root}/{_FULL}{base}", base)] if base is not None else []) + [
         (f"{root}/{_DELTA}{v}", v) for v in deltas]
     if not parts:
