@@ -76,11 +76,13 @@ def hour_bucket(epoch_ms: Column | str) -> Column:
     """UTC hour of an epoch-millisecond time, formatted ``yyyy-MM-dd--HH``.
 
     Computed with integer arithmetic on dates, so the result does not depend
-    on the session time zone.  Time 0 is ``1970-01-01--00``.
+    on the session time zone.  Time 0 is ``1970-01-01--00``; a time too far
+    from 1970 for the calendar gives null.
     """
     ms = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
     in_day = F.pmod(ms, F.lit(_MS_PER_DAY))
-    days = ((ms - in_day) / F.lit(_MS_PER_DAY)).cast("int")
+    # Times beyond the calendar's range give a null bucket instead of failing.
+    days = ((ms - in_day) / F.lit(_MS_PER_DAY)).try_cast("int")
     day = F.date_add(F.lit("1970-01-01").cast("date"), days)
     hour = (in_day / F.lit(_MS_PER_HOUR)).cast("int")
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"),

@@ -180,3 +180,12 @@ def test_dial_sessions(spark, rows_per_block):
     got = sorted(tuple(r) for r in dial_sessions(df, rows_per_block=rows_per_block).collect())
     assert got == [("a", "k", 0, 3, 20_000, True), ("a", "k", 30_000, 1, 0, False),
                    ("a", "k", 100_000, 1, 0, False), ("b", "k", 5, 1, 0, True)]
+
+
+def test_hour_bucket_edges(spark):
+    from callstream.functions import hour_bucket
+    df = spark.createDataFrame([(0,), (3_599_999,), (3_600_000,), (-1,),
+                                (1780272160296,), (9223372036854775807,)], "t BIGINT")
+    got = [r[0] for r in df.select(hour_bucket("t")).collect()]
+    assert got == ["1970-01-01--00", "1970-01-01--00", "1970-01-01--01", "1969-12-31--23",
+                   "2026-06-01--00", None]
