@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callstream.operators.ordered import running_total, since_first, since_previous
+from callstream.operators.ordered import (
+    DEFAULT_ROWS_PER_BLOCK,
+    block_span,
+    running_total,
+    since_first,
+    since_previous,
+)
 from callstream.sinks.console import show_labelled
 
 _VERSION = "version="
@@ -211,7 +217,10 @@ def interval_batches(
                            key, F.col("_t").alias(time)))
         both = carried.unionByName(rows)
         if anchor == "previous":
-            res = since_previous(both, key, order, time, out, rows_per_block=rows_per_block)
+            # Size blocks from the batch's own rows: the carried rows sort at
+            # the lowest order value and would stretch the blocks.
+            _, span = block_span(rows, order, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
+            res = since_previous(both, key, order, time, out, span=span)
             last = both.groupBy(key).agg(F.max_by(time, order).alias("_t"))
         else:
             res = since_first(both, key, order, time, out)

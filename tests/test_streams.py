@@ -286,3 +286,22 @@ def test_live_hash_upsert_job(spark, text_dir, tmp_path):
             for w in toks:
                 counts[w] = counts.get(w, 0) + 1
     assert final == {w: str(n) for w, n in counts.items()}
+
+
+@pytest.mark.parametrize("anchor", ["previous", "first"])
+def test_batched_intervals_with_small_blocks(spark, call_dir, tmp_path, anchor):
+    from callstream.operators import accepted_calls, parse_call_lines, since_first
+    from callstream.sinks.files import read_batches
+    from callstream.streaming.batched import interval_batches
+    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
+                         max_files_per_trigger=1)
+    process = interval_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
+                               anchor=anchor, rows_per_block=1)
+    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
+                               foreach_batch=process))
+    got = sorted(tuple(r) for r in read_batches(spark, str(tmp_path / "out"))
+                 .drop("batch_id").collect())
+    batch = accepted_calls(parse_call_lines(
+        spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
+    op = since_previous if anchor == "previous" else since_first
+    assert got == sorted(tuple(r) for r in op(batch).collect())
