@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from callstream.llm.text import read_documents
 from callstream.session import run_dir
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: RocksDB keeps the state on disk.  Without space reserved ahead, a state of
+#: many small partitions takes only the disk that it fills.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column | str) -> Column:
@@ -63,16 +68,18 @@ def update_state(spark: SparkSession, stored: str, checkpoint: str) -> None:
     schema = spark.read.parquet(stored).schema
     seen = (spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(stored)
             .groupBy("digest").agg(_first_row().alias("first"), F.count(F.lit(1)).alias("rows")))
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (seen.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
 
 
