@@ -130,6 +130,34 @@ def shingles(hashes: np.ndarray, width: int = 5) -> np.ndarray:
     return mix(total)
 
 
+def window_minima(values: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Positions that are the minimum of some window of ``width`` positions.
+
+    Zeros are borders that no window crosses.  Equal minima all count.  Also
+    returns the minima over windows of 1, 2, 4 ... positions.
+    """
+    levels = [np.concatenate([values, np.zeros(1, np.uint64)])]
+    if len(values) < width:
+        return np.zeros(0, np.int64), levels
+    while 2 ** len(levels) <= width:
+        step = 2 ** (len(levels) - 1)
+        below = levels[-1]
+        levels.append(np.minimum(below[:-step], below[step:]))
+    span = 2 ** (len(levels) - 1)
+    lowest = np.minimum(levels[-1][:len(values) - width + 1],
+                        levels[-1][width - span:len(values) - span + 1])
+    # A position qualifies if the largest minimum of the windows around it is
+    # its own value.
+    around = np.zeros(len(values) + width - 1, np.uint64)
+    around[width - 1:width - 1 + len(lowest)] = lowest
+    size = 1
+    while 2 * size <= width:
+        around[:-size] = np.maximum(around[:-size], around[size:])
+        size *= 2
+    most = np.maximum(around[:len(values)], around[width - size:width - size + len(values)])
+    return np.flatnonzero((most == values) & (values > 0)), levels
+
+
 def positive_odds(score: np.ndarray) -> np.ndarray:
     """Logistic function, safe for large values."""
     return 1.0 / (1.0 + np.exp(-np.clip(score, -40.0, 40.0)))
