@@ -135,27 +135,22 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
         bounded, "a LONG, b LONG")
     close = store(close, run_dir(pairs.sparkSession, "shingle-pairs"), "close")
 
-    def exact_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([v.tobytes() for v in shingle_sets(batch.column(1))],
-                                           pa.binary())], ["doc_id", "shingles"])
-
     needed = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-             .mapInArrow(exact_sets, "doc_id LONG, shingles BINARY").dropDuplicates(["doc_id"]))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            # Texts take less room in a shuffle than the hashes of their shingles.
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                for x, y in zip(shingle_sets(part.column("x")), shingle_sets(part.column("y"))):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (close.join(texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    return (close.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
             .mapInArrow(intersect, "a LONG, b LONG"))
 
 
@@ -174,9 +169,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, most: int = COMMON)
               .agg(F.min("doc_id").alias("member")))
     first = sets.join(member.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
     band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent)).alias("band")
-    entries = first.select("doc_id", "n_shingles", band, F.explode("rarest").alias("shingle"))
+    entries = first.select("doc_id", F.explode("rarest").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    tiles = store(entries.join(shared, "shingle"), folder, "tiles")
+    tiles = store(entries.join(shared, "shingle").join(
+        first.select("doc_id", "n_shingles", band), "doc_id"), folder, "tiles")
 
     heads = tiles.groupBy("shingle", "band").agg(F.min("doc_id").alias("a"))
     starts = (tiles.join(heads, ["shingle", "band"]).where("a < doc_id")
