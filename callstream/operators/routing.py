@@ -21,12 +21,10 @@ def route_calls(calls: DataFrame, call_type: str = "call_type",
                             .otherwise(F.lit(side)))
 
 
-def split_routes(routed: DataFrame, route: str = "route") -> dict[str, DataFrame]:
-    """One filtered frame per route name present in ``route_calls`` output."""
-    return {
-        name: routed.where(F.col(route) == name).drop(route)
-        for name in ("success", "not_success")
-    }
+def split_routes(routed: DataFrame, route: str = "route", main: str = "success",
+                 side: str = "not_success") -> dict[str, DataFrame]:
+    """One filtered frame per route, for the names given to :func:`route_calls`."""
+    return {name: routed.where(F.col(route) == name).drop(route) for name in (main, side)}
 
 
 def tag_calls(calls: DataFrame, call_type: str = "call_type") -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql.utils import AnalysisException
 def write_single_text(lines: DataFrame, path: str, value: str = "value") -> str:
     """Write one UTF-8 text file (inside the folder ``path``), one row per line.
 
-    Gathering into one file is what the single-file export asks for; it runs
-    as one final task over already-aggregated rows.
+    Gathering into one file is what the single-file export asks for.  Only the
+    write is a single task: the rows are made in parallel and then moved.
     """
-    lines.select(value).coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    lines.select(value).repartition(1).write.mode("overwrite").option("encoding", "UTF-8").text(path)
     return path
 
 

@@ -44,6 +44,10 @@ SAVED_COUNTS_SCHEMA = schema_of("word STRING, cnt BIGINT")
 WC_HASH_SCHEMA = schema_of("field STRING, value STRING")
 
 
+#: File streams skip files much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -66,7 +70,7 @@ def stream_table(
     appear later are picked up by later triggers.  ``max_files_per_trigger``
     bounds the size of each micro-batch.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callstream.sources.tables import ANY_AGE
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` with their file.
@@ -19,7 +21,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_text_files(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the text files appearing in the folder ``path``, as a stream."""
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path).select(F.input_file_name().alias("path"), "value")

@@ -31,7 +31,7 @@ from callstream.operators.ordered import (
     since_first,
     since_previous,
 )
-from callstream.sinks.console import show_labelled
+from callstream.sinks.console import labelled
 
 _VERSION = "version="
 _FULL = "full="
@@ -242,13 +242,12 @@ def alarm_batches(
     lateness_ms: int = 0,
     rows_per_block: int | None = None,
     print_label: str | None = None,
-    print_rows: int = 20,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function raising the unresolved-failure alarm on
     event time over a stream of typed calls.
 
-    With ``print_label``, up to ``print_rows`` alarms of each batch are also
-    printed under that label.
+    With ``print_label``, every alarm is also written as a line of text under
+    that label, to ``<output>-labelled/batch_id=<n>``.
 
     The event clock is the largest call time seen so far; a deadline fires
     when a later row of its callee arrives or when the clock reaches it.
@@ -294,7 +293,8 @@ def alarm_batches(
         alarms = fired.select("call_in", "fired_at", alarm_message().alias("message"))
         alarms.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
         if print_label:
-            show_labelled(alarms, print_label, "message", print_rows)
+            (alarms.select(labelled("message", print_label).alias("line")).write.mode("overwrite")
+             .text(f"{output.rstrip('/')}-labelled/batch_id={batch_id}"))
         write_state(folds.where(F.col("pending").isNotNull())
                     .select("call_in", F.col("pending").alias("deadline")), pending_path, batch_id)
         write_state(spark.createDataFrame([(horizon,)], clock_schema), clock_path, batch_id)

@@ -48,14 +48,10 @@ def start(
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes;
+    re-raise its failure."""
+    query.awaitTermination()
 
 
 def wait_for_input_consumed(query: StreamingQuery, timeout_s: float = 600.0,

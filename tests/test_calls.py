@@ -19,25 +19,22 @@ from callstream.operators import (
     unresolved_failures,
 )
 
-# A sixteen-line sample call log: one callee, two callers, times relative to T0.
-T0 = 157080459130
-A, B, CALLEE = "18600003503", "18611112222", "18900009859"
+# Calls made up for the tests: caller, callee, outcome, milliseconds after T0
+# and talk time.  Nobody uses numbers that start with 10.
+T0 = 1780300000000
+P, Q, R = "10155500017", "10155500028", "10155500039"
+X, Y = "10199900001", "10199900002"
 LOG = [
-    ("station_0", A, "fail", 0, 0), ("station_1", A, "success", 0, 30),
-    ("station_2", A, "busy", 0, 0), ("station_3", A, "success", 0, 30),
-    ("station_4", A, "busy", 0, 0), ("station_5", A, "barring", 0, 30),
-    ("station_6", A, "fail", 0, 0), ("station_7", A, "barring", 0, 30),
-    ("station_8", A, "fail", 0, 0), ("station_9", A, "barring", 0, 30),
-    ("station_0", A, "fail", 0, 0), ("station_4", A, "success", 0, 30),
-    ("station_8", B, "fail", 0, 0), ("station_9", A, "barring", 16000, 30),
-    ("station_0", B, "fail", 16000, 0), ("station_4", B, "success", 39000, 30),
+    (P, X, "success", 0, 42), (Q, X, "fail", 1000, 0), (P, Y, "fail", 2500, 0),
+    (Q, X, "busy", 3000, 0), (R, Y, "fail", 6000, 0), (P, X, "barring", 9000, 0),
+    (R, Y, "success", 9500, 18), (Q, Y, "fail", 12000, 0), (P, X, "success", 20000, 7),
 ]
 
 
 @pytest.fixture()
 def log_lines(spark):
-    rows = [(i + 1, "station.log", i + 1, f"{sid},{who},{CALLEE},{kind},{T0 + dt},{dur}")
-            for i, (sid, who, kind, dt, dur) in enumerate(LOG)]
+    rows = [(i + 1, "calls.txt", i + 1, f"mast-{i % 4},{who},{to},{kind},{T0 + dt},{talk}")
+            for i, (who, to, kind, dt, talk) in enumerate(LOG)]
     return spark.createDataFrame(rows, "seq BIGINT, path STRING, line_no BIGINT, value STRING")
 
 
@@ -46,37 +43,39 @@ def calls(log_lines):
     return accepted_calls(parse_call_lines(log_lines))
 
 
-def test_parse_all_sixteen(calls):
+def test_parse_every_call(calls):
     kinds = {}
     for r in calls.collect():
         kinds[r.call_type] = kinds.get(r.call_type, 0) + 1
-    assert kinds == {"fail": 6, "success": 4, "barring": 4, "busy": 2}
+    assert kinds == {"fail": 4, "success": 3, "barring": 1, "busy": 1}
 
 
 def test_routes_and_tags(calls):
     routes = split_routes(route_calls(calls))
-    assert sorted(r.seq for r in routes["success"].collect()) == [2, 4, 12, 16]
-    assert routes["not_success"].count() == 12
+    assert sorted(r.seq for r in routes["success"].collect()) == [1, 7, 9]
+    assert routes["not_success"].count() == 6
+    named = split_routes(route_calls(calls, main="ok", side="rest"), main="ok", side="rest")
+    assert (named["ok"].count(), named["rest"].count()) == (3, 6)
     tagged = tag_calls(calls)
-    assert sorted(r.seq for r in select_tag(tagged, "Success").collect()) == [2, 4, 12, 16]
-    assert select_tag(tagged, "No Success").count() == 12
+    assert sorted(r.seq for r in select_tag(tagged, "Success").collect()) == [1, 7, 9]
+    assert select_tag(tagged, "No Success").count() == 6
 
 
 def test_since_first(calls):
     got = sorted((r.call_out, r.interval_ms) for r in since_first(calls).collect())
-    assert got == sorted([(A, 0)] * 11 + [(A, 16000), (B, 16000), (B, 39000)])
+    assert got == [(P, 2500), (P, 9000), (P, 20000), (Q, 2000), (Q, 11000), (R, 3500)]
 
 
 @pytest.mark.parametrize("rows_per_block", [None, 1, 3])
 def test_since_previous(calls, rows_per_block):
     got = sorted((r.call_out, r.interval_ms)
                  for r in since_previous(calls, rows_per_block=rows_per_block).collect())
-    assert got == sorted([(A, 16000), (B, 16000), (B, 23000)])
+    assert got == [(P, 2500), (P, 6500), (P, 11000), (Q, 2000), (Q, 9000), (R, 3500)]
 
 
 def test_alarm_on_the_log(calls):
     fired = sorted(r.fired_at for r in unresolved_failures(calls).collect())
-    assert fired == [T0 + 5000, T0 + 21000]
+    assert fired == [T0 + 7500, T0 + 17000]
 
 
 def _one_key(spark, times, seqs=None):
@@ -131,7 +130,7 @@ def test_ingest_edge_cases(spark):
     assert ok[3].call_time == -9223372036854775808
     assert sorted(r.seq for r in rejected_lines(parsed).collect()) == list(
         range(len(good), len(good) + len(bad)))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="unparseable call-log line"):
         accepted_calls(fail_on_reject(parsed)).collect()
 
 

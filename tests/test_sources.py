@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from callstream.operators import tokenize, word_count
 from callstream.sources import read_text_files, stream_text_files
 from callstream.streaming import jobs
@@ -26,9 +29,29 @@ def test_text_files_batch_and_stream(spark, tmp_path):
 def test_call_records_keep_text(spark):
     from callstream.functions import render_station_log
     from callstream.sources import call_records
-    # Four made-up in-memory call records with zero-padded station ids.
-    rows = [("001", "186", "189", "busy", 20, 50), ("002", "186", "189", "success", 20, 50),
-            ("003", "186", "189", "busy", 20, 50), ("004", "186", "189", "success", 20, 50)]
+    # Calls made up for the test; one station id has leading zeros.
+    rows = [("0070", "10155500017", "10199900001", "timeout", 1780300000000, 0),
+            ("mast-7", "10155500028", "10199900002", "success", 1780300061500, 312)]
     df = call_records(spark, rows)
-    assert [r.sid for r in df.collect()] == ["001", "002", "003", "004"]
-    assert df.select(render_station_log()).first()[0] == "StationLog(001,186,189,busy,20,50)"
+    assert [r.sid for r in df.collect()] == ["0070", "mast-7"]
+    assert df.select(render_station_log()).first()[0] == (
+        "StationLog(0070,10155500017,10199900001,timeout,1780300000000,0)")
+
+
+def test_stream_reads_files_with_old_dates(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "new.txt").write_text("lamp\n")
+
+    def run():
+        q = jobs.start(stream_text_files(spark, str(folder)), str(tmp_path / "ck"),
+                       path=str(tmp_path / "out"))
+        jobs.run_to_end(q)
+        return sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    assert run() == ["lamp"]
+    late = folder / "late.txt"
+    late.write_text("moss\n")
+    weeks_ago = time.time() - 30 * 86400
+    os.utime(late, (weeks_ago, weeks_ago))
+    assert run() == ["lamp", "moss"]

@@ -29,18 +29,17 @@ def test_null_line_gives_no_tokens(spark):
     assert tokenize(df).count() == 0
 
 
-# Four short lines of words, like a tiny input file.
-WORDS = ["hello river spark", "hello spark", "spark core river stream", "hello river"]
+LINES = ["copper kettle on copper stove", "moss", "kettle moss moss lamp"]
 
 
 def test_word_count_and_running_counts(spark):
-    lines = spark.createDataFrame(list(enumerate(WORDS)), "line_id BIGINT, value STRING")
+    lines = spark.createDataFrame(list(enumerate(LINES)), "line_id BIGINT, value STRING")
     counts = {r.word: r.cnt for r in word_count(tokenize(lines)).collect()}
-    assert counts == {"hello": 3, "river": 3, "spark": 3, "core": 1, "stream": 1}
+    assert counts == {"copper": 2, "kettle": 2, "on": 1, "stove": 1, "moss": 3, "lamp": 1}
     running = running_word_count(tokenize(lines), rows_per_block=2).orderBy("line_id", "pos")
     assert [(r.word, r.cnt) for r in running.collect()] == [
-        ("hello", 1), ("river", 1), ("spark", 1), ("hello", 2), ("spark", 2),
-        ("spark", 3), ("core", 1), ("river", 2), ("stream", 1), ("hello", 3), ("river", 3)]
+        ("copper", 1), ("kettle", 1), ("on", 1), ("copper", 2), ("stove", 1),
+        ("moss", 1), ("kettle", 2), ("moss", 2), ("moss", 3), ("lamp", 1)]
 
 
 def test_empty_token_is_a_word(spark):
