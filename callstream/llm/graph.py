@@ -10,7 +10,7 @@ from callstream.session import run_dir
 
 def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a frame below ``folder`` and read it back, which cuts its lineage."""
-    df.write.parquet(f"{folder}/{name}")
+    df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
