@@ -31,7 +31,7 @@ PERCENT = 80
 #: Shingles that are ranked as common, at most.  Their choice changes only
 #: which documents meet in a tile, never the result.
 COMMON = 100_000
-#: Bits of a bitmap.
+#: Bits of the smallest bitmap; larger sets get two to four bits a shingle.
 BITS = 2048
 
 
@@ -59,11 +59,23 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
 
 
 def bitmap(values: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[(values % np.uint64(BITS)).astype(np.int64)] = 1
+    """Hashed bitmap of a set.  Its size is a power of two that grows with the
+    set, so that the bitmaps of long documents do not fill up."""
+    size = max(BITS, 1 << (2 * len(values)).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(values % np.uint64(size)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
 
 
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two bitmaps differ; a larger one is folded to the size of
+    the other first.  Never more than the elements in only one of the sets."""
+    size = min(len(a), len(b))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(v, np.uint64).reshape(-1, size // 8), axis=0)
+            for v in (a, b))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
     """The shingles that most documents hold, sorted, at most ``most``.
 
@@ -122,9 +134,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"bits_{x}").to_pylist()), np.uint64)
-                    .reshape(batch.num_rows, -1) for x in "ab")
-            differ = np.bitwise_count(a ^ b).sum(axis=1).astype(np.int64)
+            differ = np.array([differing_bits(x.as_py(), y.as_py()) for x, y in
+                               zip(batch.column("bits_a"), batch.column("bits_b"))], np.int64)
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             overlap = (total - differ) // 2
             keep = pa.array(100 * overlap >= percent * (total - overlap))
