@@ -83,7 +83,7 @@ def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
     it met more than once.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
             sets = shingle_sets(batch.column(0))
             value, count = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]),
                                      return_counts=True)
