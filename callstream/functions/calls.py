@@ -68,6 +68,16 @@ def render_station_log(
     return F.format_string("StationLog(%s,%s,%s,%s,%s,%s)", *cols)
 
 
+def wrapped_difference(a: Column | str, b: Column | str) -> Column:
+    """``a - b`` of two 64-bit integers, wrapping around on overflow as the
+    JVM's ``Long`` does."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    exact = a.cast("decimal(20,0)") - b.cast("decimal(20,0)")
+    turn = F.lit(1 << 32).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(20,0)")
+    return F.coalesce(F.try_subtract(a, b),
+                      F.when(exact > 0, exact - turn).otherwise(exact + turn).cast("bigint"))
+
+
 _MS_PER_DAY = 86_400_000
 _MS_PER_HOUR = 3_600_000
 

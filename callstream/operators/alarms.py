@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +48,7 @@ def alarm_message(fired_at: str = "fired_at", callee: str = "call_in") -> F.Colu
 # Bursts with at most this many failures are folded in one task; longer ones
 # are resolved by pointer doubling across tasks.
 DEFAULT_MAX_FOLD = 100_000
+_MAX_LONG = (1 << 63) - 1
 
 
 def alarm_events(
@@ -81,20 +81,23 @@ def alarm_events(
     rows = calls.where(F.col(key).isNotNull()).select(
         key, time, *orders, F.col(outcome).eqNullSafe(fail).alias("_fail"),
         F.monotonically_increasing_id().alias("_rid"))
+    # A deadline beyond 64 bits never fires, so its failure changes nothing.
+    rows = rows.where(~F.col("_fail") | (F.col(time) <= F.lit(_MAX_LONG - timeout_ms)))
     rank = [time, *orders, "_rid"]
     near = with_neighbours(rows, key, rank, [time, "_fail"], prev_prefix="prev_",
                            next_prefix="next_", span=span, keep_block=True)
     fails = near.where(F.col("_fail"))
     starts = (~F.col("has_prev") | ~F.col("prev__fail")
-              | (F.col(time) - F.col("prev_" + time) >= F.lit(timeout_ms)))
+              | (F.col(time) >= F.try_add(F.col("prev_" + time), F.lit(timeout_ms))))
     fails = running_latest(fails, key, rank, starts, F.struct(*[F.col(c) for c in rank]),
                            "_burst", span=span)
     fails = fails.select(key, "_burst", F.struct(*[F.col(c) for c in rank]).alias("_node"),
                          F.coalesce(F.col("next_" + time), F.lit(horizon)).alias("_close"),
                          (~F.col("has_next")).alias("_open"))
-    # The size check and the fold both read the failures; keep them (spilling
-    # to disk as needed) rather than run the scans above twice.
-    fails = fails.persist(StorageLevel.MEMORY_AND_DISK)
+    # The size check and the fold both read the failures; store them rather
+    # than run the scans above twice.
+    checkpoint_root(calls.sparkSession)
+    fails = fails.checkpoint()
     sizes = fails.groupBy(key, "_burst").agg(F.count(F.lit(1)).alias("_size"))
     long_ids = sizes.where(F.col("_size") > max_fold).select(key, "_burst")
     if long_ids.isEmpty():
@@ -151,7 +154,6 @@ def _jump_bursts(fails: DataFrame, key: str, time: str, timeout_ms: int, span: f
     ``2^i``-step jumps of its nodes, and squares the jump table.  Every round
     is checkpointed to the session's checkpoint folder to cut the lineage.
     """
-    checkpoint_root(fails.sparkSession)
     f = fails.withColumn("_bk", F.struct(key, "_burst"))
     at = F.col("_node")[time]
     targets = f.select("_bk", at.alias("_at"), F.lit(1).alias("_kind"), "_node",

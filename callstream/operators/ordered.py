@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callstream.functions.calls import wrapped_difference
+
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 BLOCK = "_block"
@@ -181,7 +183,7 @@ def since_previous(
     n = with_neighbours(df.select(order, key, time), key, [order], [time],
                         rows_per_block=rows_per_block, span=span)
     res = (n.where(F.col("has_prev"))
-           .select(order, key, (F.col(time) - F.col("prev_" + time)).alias(out)))
+           .select(order, key, wrapped_difference(time, "prev_" + time).alias(out)))
     return res.where(F.col(out) != 0) if drop_zero else res
 
 
@@ -214,7 +216,7 @@ def since_first(
               .withColumn("_copy", F.row_number().over(
                   Window.partitionBy(key, order).orderBy(time)))
               .where(F.col("_copy") > 1))
-    cols = [order, key, (F.col(time) - F.col("_atime")).alias(out)]
+    cols = [order, key, wrapped_difference(time, "_atime").alias(out)]
     return later.select(*cols).unionByName(copies.select(*cols))
 
 

@@ -177,14 +177,25 @@ def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_call_lines(read_table(spark, data_dir, "call_log_lines"))
 
 
+def write_quarantine(parsed: DataFrame, path: str) -> DataFrame:
+    """Store the rejected lines, unchanged, with their path and line number."""
+    rejects = rejected_lines(parsed)
+    rejects.write.parquet(path)
+    return parsed.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
 def call_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed call records from the raw call-log lines that parse."""
-    return accepted_calls(_parsed_lines(spark, data_dir))
+    """Typed call records from the raw call-log lines that parse; the others
+    go to a quarantine table."""
+    parsed = _parsed_lines(spark, data_dir)
+    write_quarantine(parsed, run_dir(spark, "call-log-ingest") + "/quarantine")
+    return accepted_calls(parsed)
 
 
 def call_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw call-log lines that do not parse, unchanged."""
-    return rejected_lines(_parsed_lines(spark, data_dir))
+    """The quarantine table of the raw call-log lines that do not parse."""
+    return write_quarantine(_parsed_lines(spark, data_dir),
+                            run_dir(spark, "call-log-rejects") + "/quarantine")
 
 
 def call_outcome_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ or a broker topic.
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +48,8 @@ from callstream.sources.tables import (
 )
 from callstream.streaming import jobs
 from callstream.streaming.alarms import failure_alarms_processing_time
-from callstream.streaming.batched import (
-    alarm_batches,
-    interval_batches,
-    running_total_batches,
-)
+from callstream.streaming.batched import interval_batches, running_total_batches
+from callstream.streaming.revised_alarms import alarm_batches, standing_alarms
 
 OUTPUT_TOPIC = "topic_tst"
 HASH_NAME = "t_wc"
@@ -96,7 +94,6 @@ def _run_keyed_batches(spark: SparkSession, name: str, stream: DataFrame, make,
     return read_batches(spark, f"{where}/out", schema + ", batch_id INT").drop("batch_id")
 
 
-_ALARM_SCHEMA = "call_in STRING, fired_at BIGINT, message STRING"
 _TOKEN_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
 
 
@@ -218,8 +215,7 @@ def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _parsed_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    msgs = stream_topic_table(spark, data_dir, topic)
+def _parsed_messages(msgs: DataFrame) -> DataFrame:
     return parse_call_lines(msgs.select("partition", "offset", F.col("value").alias("raw_value"),
                                         decode_utf8("value").alias("value")))
 
@@ -227,7 +223,7 @@ def _parsed_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFram
 def message_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed call records from topic ``station-calls``; payloads that do not
     parse are quarantined with partition, offset and their raw bytes."""
-    parsed = _parsed_messages(spark, data_dir, "station-calls")
+    parsed = _parsed_messages(stream_topic_table(spark, data_dir, "station-calls"))
     _quarantine(spark, "message-calls", parsed, keep=("partition", "offset", "raw_value"))
     return _run_to_files(spark, "message-calls",
                          accepted_calls(parsed, keep=("partition", "offset")))
@@ -238,7 +234,8 @@ def message_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = stream_topic_table(spark, data_dir, "words-in").where(F.col("value").isNotNull())
     lines = msgs.select("partition", "offset", decode_utf8("value").alias("value"))
     toks = tokenize(lines, keep=("partition", "offset"), drop_empty=True)
-    make = partial(running_total_batches, "word", ["partition", "offset", "pos"], "cnt",
+    # Offsets first: a frequent word is then split along each partition too.
+    make = partial(running_total_batches, "word", ["offset", "partition", "pos"], "cnt",
                    ["word"], finish=lambda counted: count_messages(counted, OUTPUT_TOPIC, keep=()))
     return _run_keyed_batches(spark, "message-count-publish", toks, make,
                               "topic STRING, key BINARY, value BINARY")
@@ -246,15 +243,11 @@ def message_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_call_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved-failure alarms over the calls on topic ``station-calls``."""
-    parsed = _parsed_messages(spark, data_dir, "station-calls")
     where = run_dir(spark, "message-call-alarm")
-    process = _with_quarantine(
-        alarm_batches(output=f"{where}/out", state=f"{where}/state",
-                      order=("partition", "offset")),
-        f"{where}/rejects", keep=("partition", "offset"),
-        reject_keep=("partition", "offset", "raw_value"))
-    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
-    return read_batches(spark, f"{where}/out", _ALARM_SCHEMA + ", batch_id INT").drop("batch_id")
+    jobs.run_to_end(start_message_alarms(stream_topic_table(spark, data_dir, "station-calls"),
+                                         f"{where}/checkpoint", f"{where}/out",
+                                         trigger=jobs.AVAILABLE_NOW))
+    return standing_alarms(spark, f"{where}/out")
 
 
 # --- call-log streams ------------------------------------------------------------
@@ -316,19 +309,41 @@ def caller_previous_interval_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def failure_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time unresolved-failure alarms from a stream of raw call-log lines.
+    """Event-time unresolved-failure alarms from a stream of raw call-log lines."""
+    where = run_dir(spark, "alarm-job")
+    jobs.run_to_end(start_failure_alarms(_call_line_stream(spark, data_dir),
+                                         f"{where}/checkpoint", f"{where}/out",
+                                         trigger=jobs.AVAILABLE_NOW))
+    return standing_alarms(spark, f"{where}/out")
+
 
-    Alarms are stored per micro-batch and the first alarms of each batch are
-    printed under the label 被叫连续5秒失败.
+def start_failure_alarms(lines: DataFrame, checkpoint: str, out: str,
+                         trigger: dict | None = None):
+    """Start the alarm job over a stream of raw call-log lines.
+
+    :func:`callstream.streaming.revised_alarms.standing_alarms` reads the alarms
+    in ``out``.  Every raised alarm is also printed to text files in
+    ``<out>-labelled`` under the label 被叫连续5秒失败, and rejected lines go to
+    ``<out>-rejects``.  Started again with the same folders, the job goes on
+    where it stopped.
     """
-    parsed = parse_call_lines(_call_line_stream(spark, data_dir))
-    where = run_dir(spark, "alarm-job")
     process = _with_quarantine(
-        alarm_batches(output=f"{where}/out", state=f"{where}/state", order=("seq",),
-                      print_label=ALARM_PRINT_LABEL),
-        f"{where}/rejects")
-    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
-    return read_batches(spark, f"{where}/out", _ALARM_SCHEMA + ", batch_id INT").drop("batch_id")
+        alarm_batches(output=out, state=f"{checkpoint.rstrip('/')}-state",
+                      print_label=ALARM_PRINT_LABEL), f"{out.rstrip('/')}-rejects")
+    return jobs.start(parse_call_lines(lines), checkpoint, foreach_batch=process,
+                      trigger=trigger or jobs.EVERY_5_SECONDS)
+
+
+def start_message_alarms(messages: DataFrame, checkpoint: str, out: str,
+                         trigger: dict | None = None):
+    """The same job over the messages of a topic that carries call-log lines."""
+    process = _with_quarantine(
+        alarm_batches(output=out, state=f"{checkpoint.rstrip('/')}-state",
+                      order=("partition", "offset")),
+        f"{out.rstrip('/')}-rejects", keep=("partition", "offset"),
+        reject_keep=("partition", "offset", "raw_value"))
+    return jobs.start(_parsed_messages(messages), checkpoint, foreach_batch=process,
+                      trigger=trigger or jobs.EVERY_5_SECONDS)
 
 
 def failure_alarm_processing_time(spark: SparkSession, data_dir: str,
@@ -343,8 +358,9 @@ def failure_alarm_processing_time(spark: SparkSession, data_dir: str,
                        trigger={"processingTime": "1 second"})
     try:
         jobs.wait_for_input_consumed(query)
-        # Let the last armed deadlines pass and one more trigger fire them.
-        time.sleep(timeout_ms / 1000 + 2.5)
+        # Every deadline is set by now; a batch begun after the last one fires it.
+        last_deadline = datetime.now(timezone.utc) + timedelta(milliseconds=timeout_ms)
+        jobs.wait_for_batch_begun_after(query, last_deadline)
     finally:
         query.stop()
     if query.exception() is not None:
@@ -360,14 +376,27 @@ def call_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, so running the job again on the same checkpoint adds nothing.
     """
     where = run_dir(spark, "call-log-load")
-    parsed = parse_call_lines(_call_line_stream(spark, data_dir))
-    routed = parsed.select("seq", "path", "line_no", "value", "sid", "call_out", "call_in",
-                           "call_type", "call_time", "duration",
-                           F.when(F.col(ACCEPTED), "typed").otherwise("quarantine").alias("table"))
     for _ in range(2):  # the second run finds nothing new
-        jobs.run_to_end(jobs.start(routed, f"{where}/checkpoint",
-                                   foreach_batch=batch_folder_writer(f"{where}/out", "table")))
-    out = read_batches(spark, f"{where}/out",
+        jobs.run_to_end(start_call_log_load(_call_line_stream(spark, data_dir),
+                                            f"{where}/checkpoint", f"{where}/out",
+                                            trigger=jobs.AVAILABLE_NOW))
+    return read_loaded_calls(spark, f"{where}/out")
+
+
+def start_call_log_load(lines: DataFrame, checkpoint: str, out: str,
+                        trigger: dict | None = None):
+    """Start the load of a stream of raw call-log lines into the tables in
+    ``out``.  A restart with the same folders adds only new lines."""
+    routed = parse_call_lines(lines).select(
+        "seq", "path", "line_no", "value", "sid", "call_out", "call_in", "call_type", "call_time",
+        "duration", F.when(F.col(ACCEPTED), "typed").otherwise("quarantine").alias("table"))
+    return jobs.start(routed, checkpoint, foreach_batch=batch_folder_writer(out, "table"),
+                      trigger=trigger or jobs.EVERY_5_SECONDS)
+
+
+def read_loaded_calls(spark: SparkSession, path: str) -> DataFrame:
+    """The typed call table that :func:`start_call_log_load` fills."""
+    out = read_batches(spark, path,
                        "seq BIGINT, path STRING, line_no BIGINT, value STRING, sid STRING, "
                        "call_out STRING, call_in STRING, call_type STRING, call_time BIGINT, "
                        "duration BIGINT, batch_id INT, table STRING")
@@ -455,14 +484,14 @@ def start_caller_intervals(lines: DataFrame, checkpoint: str, out: str,
                            trigger: dict | None = None):
     """Start the checkpointed since-previous-call job over raw call-log lines.
 
-    The per-caller last call time lives in the state store and the file sink
-    commits each micro-batch once, so a restart on the same ``checkpoint``
-    neither loses nor repeats an interval.
+    The last call time of each caller is kept in tables beside the checkpoint,
+    one version per micro-batch, so a restart on the same ``checkpoint`` neither
+    loses nor repeats an interval.  Rejected lines go to ``<out>-rejects``.
     """
-    calls = accepted_calls(parse_call_lines(lines))
-    process = interval_batches(output=out, state=f"{checkpoint.rstrip('/')}-state",
-                               anchor="previous")
-    return jobs.start(calls, checkpoint, foreach_batch=process,
+    process = _with_quarantine(
+        interval_batches(output=out, state=f"{checkpoint.rstrip('/')}-state", anchor="previous"),
+        f"{out.rstrip('/')}-rejects")
+    return jobs.start(parse_call_lines(lines), checkpoint, foreach_batch=process,
                       trigger=trigger or jobs.EVERY_5_SECONDS)
 
 
@@ -516,20 +545,32 @@ def start_running_count_publish(lines: DataFrame, bootstrap_servers: str, checkp
     toks = tokenize(lines.select("line_id", "value"))
     state = f"{checkpoint.rstrip('/')}-state"
 
+    def send(messages: DataFrame) -> None:
+        (messages.write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         staged = f"{state}/messages"
         running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
                               output=staged, state=f"{state}/totals",
                               finish=lambda counted: count_messages(counted, OUTPUT_TOPIC)
                               )(batch, batch_id)
-        sent = batch.sparkSession.read.parquet(f"{staged}/batch_id={batch_id}")
-        (sent.select("topic", "key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", bootstrap_servers).save())
+        publish_totals_last(batch.sparkSession.read.parquet(f"{staged}/batch_id={batch_id}"), send)
 
     return jobs.start(toks, checkpoint, trigger=trigger or {"processingTime": "1 second"},
                       foreach_batch=publish)
 
 
+def publish_totals_last(messages: DataFrame, send: Callable[[DataFrame], None]) -> None:
+    """Send the running counts of one batch so that each word's last message
+    holds its total: first all earlier counts, then one total per word."""
+    count = F.col("value").cast("string").cast("bigint")
+    totals = messages.groupBy("topic", "key").agg(F.max(count).alias("_total"))
+    marked = messages.join(totals, ["topic", "key"]).withColumn("_last", count == F.col("_total"))
+    for last in (~F.col("_last"), F.col("_last")):
+        send(marked.where(last).select("topic", "key", "value"))
+
+
 def decoded_pairs(messages: DataFrame) -> DataFrame:
     """``partition, offset, key, value`` with key and value decoded from
     UTF-8; nulls stay null."""

@@ -1 +1 @@
-"""Structured Streaming jobs and keyed stateful processors."""
+"""Structured Streaming jobs and scans that keep state per key."""

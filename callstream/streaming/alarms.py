@@ -1,22 +1,10 @@
-"""The unresolved-failure alarm as a keyed stateful stream.
+"""The unresolved-failure alarm on the wall clock, as a keyed stateful stream.
 
-State per callee is one nullable deadline.  Each micro-batch hands a callee's
-new rows over in Arrow batches; they are applied in ``(time, order)`` order
-with the rule of :mod:`callstream.operators.alarms`: a pending deadline at or
-before a row's time fires first, a failure arms an idle callee, any other
-outcome disarms.
-
-*Event time* (:func:`failure_alarms_event_time`): a pending deadline also
-fires once the watermark reaches it.  With ``lateness="0 seconds"`` and the
-whole input in view, the final watermark is the largest call time, so the
-stream gives exactly the batch replay with that horizon.  Spark treats rows at
-or before the first batch's watermark (epoch 0) as late, and call logs hold
-zero and negative clock values, so the watermark runs on ``call_time`` shifted
-by a fixed offset; ordering and deadlines use the raw ``call_time``.
-
-*Processing time* (:func:`failure_alarms_processing_time`): rows are applied
-in arrival order, a failure arms ``now + timeout`` on the wall clock and the
-alarm fires when that passes without another outcome.
+State per callee is one deadline.  A failure arms ``now + timeout``; the alarm
+fires when that passes without another outcome.  All calls of a micro-batch
+arrive at one moment, so only a callee's last failure and its last other outcome
+matter.  Each Arrow batch is reduced to these two; a callee's calls are never
+gathered or sorted.
 """
 
 from __future__ import annotations
@@ -24,7 +12,6 @@ from __future__ import annotations
 import time as _time
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,88 +20,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from callstream.operators.alarms import alarm_message
 
-# Offset (ms) added to call_time for the watermark clock: 2^42 ms (about 139
-# years) keeps clock values back to 1831 positive, and times up to 2122 stay
-# within the nanosecond timestamps pandas uses (which end in 2262).  Times
-# beyond that are clamped for the watermark only.
-_SHIFT_MS = 1 << 42
-_MAX_SHIFTED_MS = 9_200_000_000_000
-
 _OUT = StructType([StructField("call_in", StringType()), StructField("fired_at", LongType())])
 _STATE = StructType([StructField("deadline", LongType())])
 
 
-def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(frames)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def _apply(deadline: int | None, times: np.ndarray, fails: np.ndarray, timeout_ms: int
-           ) -> tuple[list[int], int | None]:
-    fired: list[int] = []
-    for t, bad in zip(times.tolist(), fails.tolist()):
-        if deadline is not None and deadline <= t:
-            fired.append(deadline)
-            deadline = None
-        if bad:
-            if deadline is None:
-                deadline = t + timeout_ms
-        else:
-            deadline = None
-    return fired, deadline
-
-
-def _with_message(fired: DataFrame) -> DataFrame:
-    return fired.select("call_in", "fired_at", alarm_message().alias("message"))
-
-
-def failure_alarms_event_time(
-    calls: DataFrame,
-    order: Sequence[str] = ("seq",),
-    timeout_ms: int = 5000,
-    lateness: str = "0 seconds",
-    fail: str = "fail",
-) -> DataFrame:
-    """Alarms ``call_in, fired_at, message`` from a stream of typed calls.
-
-    ``order`` breaks ties of ``call_time`` (a sequence number, or a broker
-    partition and offset).  Rows later than ``lateness`` behind the latest
-    call time seen are dropped by the watermark.
-    """
-    order = list(order)
-    clock = F.timestamp_millis(F.least(F.greatest(F.col("call_time") + F.lit(_SHIFT_MS),
-                                                  F.lit(1)), F.lit(_MAX_SHIFTED_MS)))
-    rows = (calls.where(F.col("call_in").isNotNull())
-            .select("call_in", "call_time", *order,
-                    F.col("call_type").eqNullSafe(fail).alias("_fail"),
-                    clock.alias("_clock"))
-            .withWatermark("_clock", lateness))
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        deadline = state.get[0] if state.exists else None
-        watermark = state.getCurrentWatermarkMs() - _SHIFT_MS
-        if state.hasTimedOut:
-            fired, deadline = ([deadline], None) if deadline is not None else ([], None)
-        else:
-            pdf = _concat(frames).sort_values(["call_time", *order], kind="stable")
-            fired, deadline = _apply(deadline, pdf["call_time"].to_numpy(dtype=np.int64),
-                                     pdf["_fail"].to_numpy(dtype=bool), timeout_ms)
-        if deadline is not None and deadline <= watermark:
-            fired.append(deadline)
-            deadline = None
-        if deadline is None:
-            state.remove()
-        else:
-            state.update((deadline,))
-            # A key times out once the watermark passes this value, so the
-            # deadline fires when the watermark reaches it.
-            state.setTimeoutTimestamp(deadline + _SHIFT_MS - 1)
-        if fired:
-            yield pd.DataFrame({"call_in": key[0], "fired_at": fired})
-
-    fired = rows.groupBy("call_in").applyInPandasWithState(
-        step, _OUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _with_message(fired)
+def _latest(calls: pd.DataFrame, order: list[str], so_far: tuple | None) -> tuple | None:
+    """The largest ``order`` value of the calls and of ``so_far``."""
+    for column in order:
+        calls = calls[calls[column] == calls[column].max()]
+    if calls.empty:
+        return so_far
+    last = tuple(calls[order].iloc[0])
+    return last if so_far is None else max(last, so_far)
 
 
 def failure_alarms_processing_time(
@@ -139,17 +56,19 @@ def failure_alarms_processing_time(
                 yield pd.DataFrame({"call_in": key[0], "fired_at": [deadline]})
             return
         now = int(_time.time() * 1000)
-        pdf = _concat(frames).sort_values(order, kind="stable")
+        last_fail, last_other = None, None
+        for frame in frames:
+            last_fail = _latest(frame[frame["_fail"]], order, last_fail)
+            last_other = _latest(frame[~frame["_fail"]], order, last_other)
         fired = []
         if deadline is not None and deadline <= now:
             fired.append(deadline)
             deadline = None
-        for bad in pdf["_fail"].to_numpy(dtype=bool).tolist():
-            if bad:
-                if deadline is None:
-                    deadline = now + timeout_ms
-            else:
-                deadline = None
+        if last_other is not None:
+            deadline = None
+        fails = last_fail is not None and (last_other is None or last_fail > last_other)
+        if fails and deadline is None:
+            deadline = now + timeout_ms
         if deadline is None:
             state.remove()
         else:
@@ -160,4 +79,4 @@ def failure_alarms_processing_time(
 
     fired = rows.groupBy("call_in").applyInPandasWithState(
         step, _OUT, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    return _with_message(fired)
+    return fired.select("call_in", "fired_at", alarm_message().alias("message"))

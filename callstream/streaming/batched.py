@@ -31,9 +31,7 @@ from callstream.operators.ordered import (
     since_first,
     since_previous,
 )
-from callstream.sinks.console import labelled
 
-_VERSION = "version="
 _FULL = "full="
 _DELTA = "delta="
 # A keyed state table writes a full snapshot every this many batches and only
@@ -41,12 +39,6 @@ _DELTA = "delta="
 FULL_EVERY = 16
 
 
-def _lowest(data_type) -> F.Column:
-    """The smallest value of an integral type, to sort carried rows first."""
-    bits = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}[data_type.simpleString()]
-    return F.lit(-(1 << bits)).cast(data_type)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,7 +47,7 @@ def _fs(spark: SparkSession, path: str):
 def _versions(spark: SparkSession, path: str, batch_id: int) -> dict[str, list[int]]:
     """Version numbers below ``batch_id`` per folder prefix, newest first."""
     jvm_path, fs = _fs(spark, path)
-    found: dict[str, list[int]] = {_VERSION: [], _FULL: [], _DELTA: []}
+    found: dict[str, list[int]] = {_FULL: [], _DELTA: []}
     if not fs.exists(jvm_path):
         return found
     for status in fs.listStatus(jvm_path):
@@ -80,25 +72,6 @@ def _newest_committed(spark: SparkSession, path: str, prefix: str, versions: lis
     return None
 
 
-def latest_version_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Newest committed whole-state version below ``batch_id`` under ``path``."""
-    versions = _versions(spark, path, batch_id)[_VERSION]
-    return _newest_committed(spark, path, _VERSION, versions)
-
-
-def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The whole-state version written last before ``batch_id``."""
-    version = latest_version_before(spark, path, batch_id)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_VERSION}{version}")
-
-
-def write_state(state: DataFrame, path: str, batch_id: int) -> None:
-    """Store the whole state as of ``batch_id`` (retries overwrite it)."""
-    state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_VERSION}{batch_id}")
-
-
 def read_keyed_state(spark: SparkSession, path: str, batch_id: int, schema: StructType,
                      key: str) -> DataFrame:
     """Per-key state as of the batches before ``batch_id``: the newest full
@@ -232,73 +205,3 @@ def interval_batches(
         rows.unpersist()
 
     return process
-
-
-def alarm_batches(
-    output: str,
-    state: str,
-    order: Sequence[str] = ("seq",),
-    timeout_ms: int = 5000,
-    lateness_ms: int = 0,
-    rows_per_block: int | None = None,
-    print_label: str | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function raising the unresolved-failure alarm on
-    event time over a stream of typed calls.
-
-    With ``print_label``, every alarm is also written as a line of text under
-    that label, to ``<output>-labelled/batch_id=<n>``.
-
-    The event clock is the largest call time seen so far; a deadline fires
-    when a later row of its callee arrives or when the clock reaches it.
-    Rows more than ``lateness_ms`` behind the previous batch's clock take no
-    part; they are stored under ``<state>/late`` for audit.  Pending deadlines and the clock are carried in
-    versioned state tables.  Each pending deadline re-enters the next batch as
-    the failure that armed it, ordered before the batch's rows.
-    """
-    from callstream.operators.alarms import alarm_events, alarm_message
-
-    order = list(order)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clock_path, pending_path = f"{state.rstrip('/')}/clock", f"{state.rstrip('/')}/pending"
-        clock_schema = StructType.fromJson({"type": "struct", "fields": [
-            {"name": "clock", "type": "long", "nullable": True, "metadata": {}}]})
-        before = read_state(spark, clock_path, batch_id, clock_schema).first()
-        clock = before["clock"] if before else None
-        rows = batch.where(F.col("call_in").isNotNull()).select(
-            "call_in", "call_time", *order, "call_type")
-        if clock is not None:
-            on_time = F.col("call_time") >= F.lit(clock - lateness_ms)
-            # Rows behind the clock are kept aside for audit, not silently lost.
-            rows.where(~on_time).write.mode("overwrite").parquet(
-                f"{state.rstrip('/')}/late/batch_id={batch_id}")
-            rows = rows.where(on_time)
-        rows = rows.persist()
-        newest = rows.agg(F.max("call_time")).first()[0]
-        horizon = max(v for v in (clock, newest) if v is not None) if (
-            clock is not None or newest is not None) else None
-        pending_schema = StructType.fromJson({"type": "struct", "fields": [
-            {"name": "call_in", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "deadline", "type": "long", "nullable": True, "metadata": {}}]})
-        pending = read_state(spark, pending_path, batch_id, pending_schema)
-        first = {c: _lowest(rows.schema[c].dataType).alias(c) for c in order}
-        armed = pending.select("call_in", (F.col("deadline") - F.lit(timeout_ms)).alias("call_time"),
-                               *[first[c] for c in order], F.lit("fail").alias("call_type"))
-        folds = alarm_events(armed.unionByName(rows), order=order, timeout_ms=timeout_ms,
-                             horizon=horizon if horizon is not None else 0,
-                             rows_per_block=rows_per_block).persist()
-        fired = folds.where(F.col("fired_at").isNotNull()).select("call_in", "fired_at")
-        alarms = fired.select("call_in", "fired_at", alarm_message().alias("message"))
-        alarms.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-        if print_label:
-            (alarms.select(labelled("message", print_label).alias("line")).write.mode("overwrite")
-             .text(f"{output.rstrip('/')}-labelled/batch_id={batch_id}"))
-        write_state(folds.where(F.col("pending").isNotNull())
-                    .select("call_in", F.col("pending").alias("deadline")), pending_path, batch_id)
-        write_state(spark.createDataFrame([(horizon,)], clock_schema), clock_path, batch_id)
-        folds.unpersist()
-        rows.unpersist()
-
-    return process

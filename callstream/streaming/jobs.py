@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,26 +55,38 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def wait_for_input_consumed(query: StreamingQuery, timeout_s: float = 600.0,
-                            poll_s: float = 0.5) -> None:
+def wait_for_input_consumed(query: StreamingQuery, poll_s: float = 0.5) -> None:
     """Wait until a continuously triggered query has read input and then run
     a trigger that found no new input.
 
     Unlike ``processAllAvailable`` this also returns for queries whose
     timers keep scheduling batches without input.
     """
-    end = time.time() + timeout_s
-    seen_input = False
-    while time.time() < end:
+    def drained() -> bool:
+        rows = [p.get("numInputRows", 0) for p in query.recentProgress]
+        first = next((i for i, n in enumerate(rows) if n > 0), None)
+        return first is not None and 0 in rows[first:]
+
+    _wait(query, drained, poll_s)
+
+
+def wait_for_batch_begun_after(query: StreamingQuery, moment: datetime, poll_s: float = 0.5
+                               ) -> None:
+    """Wait until a micro-batch that began after ``moment`` has been committed."""
+    def committed() -> bool:
+        last = query.lastProgress
+        return bool(last) and datetime.fromisoformat(last["timestamp"]) > moment
+
+    _wait(query, committed, poll_s)
+
+
+def _wait(query: StreamingQuery, done: Callable[[], bool], poll_s: float) -> None:
+    while not done():
         if query.exception() is not None:
             raise query.exception()
-        for progress in query.recentProgress:
-            if progress.get("numInputRows", 0) > 0:
-                seen_input = True
-            elif seen_input:
-                return
+        if not query.isActive:
+            raise RuntimeError(f"streaming query {query.name or query.id} was stopped")
         time.sleep(poll_s)
-    raise TimeoutError(f"streaming query {query.name or query.id} did not drain its input")
 
 
 def word_totals(lines: DataFrame, value: str = "value", drop_empty: bool = True) -> DataFrame:

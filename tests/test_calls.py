@@ -188,3 +188,17 @@ def test_hour_bucket_edges(spark):
     got = [r[0] for r in df.select(hour_bucket("t")).collect()]
     assert got == ["1970-01-01--00", "1970-01-01--00", "1970-01-01--01", "1969-12-31--23",
                    "2026-06-01--00", None]
+
+
+def test_extreme_times(spark):
+    # Made-up calls at both ends of the 64-bit range.
+    lo, hi = -(1 << 63), (1 << 63) - 1
+    calls = spark.createDataFrame(
+        [(1, "c", "k", "fail", lo), (2, "c", "k", "fail", hi), (3, "c", "k", "fail", 7)],
+        "seq BIGINT, call_out STRING, call_in STRING, call_type STRING, call_time BIGINT")
+    fired = sorted(r.fired_at for r in unresolved_failures(calls).collect())
+    assert fired == [lo + 5000, 5007]
+    gaps = {r.seq: r.interval_ms for r in since_previous(calls).collect()}
+    assert gaps == {2: -1, 3: 7 - hi}
+    gaps = {r.seq: r.interval_ms for r in since_first(calls).collect()}
+    assert gaps == {2: -1, 3: 7 + lo}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import time
 
 import pandas as pd
@@ -21,8 +22,7 @@ from callstream.sources.tables import (
     stream_table,
 )
 from callstream.streaming import jobs
-from callstream.streaming.alarms import failure_alarms_event_time
-from callstream.streaming.keyed import interval_stream, running_total_stream
+from callstream.streaming.revised_alarms import alarm_batches, standing_alarms
 
 
 def add_file(folder, name, frame: pd.DataFrame, stamp: int) -> None:
@@ -54,24 +54,6 @@ def text_dir(tmp_path):
     return str(root)
 
 
-def test_running_count_stream_equals_batch(spark, text_dir, tmp_path):
-    lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
-    toks = tokenize(lines.select("line_id", "value"))
-    counted = running_total_stream(toks, "word", ["line_id", "pos"], out="cnt",
-                                   emit=["line_id", "pos", "word"])
-    q = jobs.start(counted, str(tmp_path / "ck"), path=str(tmp_path / "out"))
-    jobs.run_to_end(q)
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    all_lines = [l for piece in PIECES for l in piece]
-    want, seen = [], {}
-    for line_id, line in enumerate(all_lines):
-        toks = [""] if line == "" else line.rstrip(" ").split(" ") if line.strip(" ") else []
-        for pos, w in enumerate(toks):
-            seen[w] = seen.get(w, 0) + 1
-            want.append((line_id, pos, w, seen[w]))
-    assert got == sorted(want)
-
-
 def test_word_totals_survive_a_restart(spark, tmp_path):
     folder = str(tmp_path / "in" / "text_lines.parquet")
     add_file(folder, "p0.parquet", text_frame(0, ["a a b"]), 1_000_000)
@@ -145,34 +127,6 @@ def test_interval_stream_restart_equals_batch(spark, call_dir, tmp_path):
     assert got == want and got
 
 
-def test_first_interval_stream(spark, call_dir, tmp_path):
-    from callstream.operators import accepted_calls, parse_call_lines, since_first
-    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
-                         max_files_per_trigger=1)
-    s = interval_stream(accepted_calls(parse_call_lines(lines)), anchor="first")
-    q = jobs.start(s, str(tmp_path / "ck"), path=str(tmp_path / "out"))
-    jobs.run_to_end(q)
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    batch = accepted_calls(parse_call_lines(
-        spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
-    assert got == sorted(tuple(r) for r in since_first(batch).collect())
-
-
-def test_event_time_alarm_equals_replay(spark, call_dir, tmp_path):
-    from callstream.operators import accepted_calls, parse_call_lines
-    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA)
-    alarms = failure_alarms_event_time(accepted_calls(parse_call_lines(lines)))
-    jobs.run_to_end(jobs.start(alarms, str(tmp_path / "ck"), path=str(tmp_path / "out")))
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    batch = accepted_calls(parse_call_lines(
-        spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
-    want = sorted(tuple(r) for r in unresolved_failures(batch).collect())
-    assert got == want
-    # k1: armed at 3000, fired at 8000 by the failure at 9000, which re-arms
-    # until 14000, before the success at 20000.  k2 is cancelled at 4000.
-    assert [(r[0], r[1]) for r in got] == [("k1", 8000), ("k1", 14000)]
-
-
 def test_decode_replaces_bad_bytes(spark):
     df = spark.createDataFrame([(bytes([0x61, 0xFF]),), (None,), (b"",)], "b BINARY")
     assert [r[0] for r in df.select(decode_utf8("b")).collect()] == ["a�", None, ""]
@@ -233,39 +187,70 @@ def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path, f
     assert got == sorted(want)
 
 
-def test_batched_alarm_over_several_batches(spark, call_dir, tmp_path):
+def test_alarm_job_restarts_and_counts_late_calls(spark, call_dir, tmp_path):
     from callstream.operators import accepted_calls, parse_call_lines
-    from callstream.sinks.files import read_batches
-    from callstream.streaming.batched import alarm_batches
-    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
-                         max_files_per_trigger=1)
-    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
-                            lateness_ms=10**9, rows_per_block=2)
-    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
-                               foreach_batch=process))
-    # One clock version per micro-batch: the input really came in two batches.
-    assert sorted(os.listdir(tmp_path / "state" / "clock")) == ["version=0", "version=1"]
-    got = read_batches(spark, str(tmp_path / "out"))
-    got = sorted(tuple(r) for r in got.drop("batch_id").collect())
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     batch = accepted_calls(parse_call_lines(
         spark.read.parquet(f"{call_dir}/call_log_lines.parquet")))
-    assert got == sorted(tuple(r) for r in unresolved_failures(batch).collect())
+    want = sorted(tuple(r) for r in unresolved_failures(batch).collect())
+    # The last file comes after the first run; its calls for k2 are late.
+    os.rename(f"{call_dir}/call_log_lines.parquet/part-1.parquet", str(tmp_path / "later"))
+    for step in range(2):
+        if step:
+            os.rename(str(tmp_path / "later"), f"{call_dir}/call_log_lines.parquet/part-1.parquet")
+        lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA)
+        jobs.run_to_end(streams.start_failure_alarms(lines, ck, out, trigger=jobs.AVAILABLE_NOW))
+    got = sorted(tuple(r) for r in standing_alarms(spark, out).collect())
+    assert got == want
+    # k1: armed at 3000, fired at 8000 by the failure at 9000, which re-arms
+    # until 14000, before the success at 20000.  k2 is cancelled at 4000.
     assert [(r[0], r[1]) for r in got] == [("k1", 8000), ("k1", 14000)]
-
-
-def test_batched_alarm_keeps_late_rows_aside(spark, call_dir, tmp_path):
-    from callstream.operators import accepted_calls, parse_call_lines
-    from callstream.sinks.files import read_batches
-    from callstream.streaming.batched import alarm_batches
-    lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
-                         max_files_per_trigger=1)
-    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"))
-    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
-                               foreach_batch=process))
-    # After the first file the clock is 3000; the second file's call at time 0
-    # is behind it and is kept aside instead of changing k2's alarms.
-    late = read_batches(spark, str(tmp_path / "state" / "late")).collect()
-    assert [(r.call_in, r.call_time) for r in late] == [("k2", 0)]
+    rejects = spark.read.parquet(f"{out}-rejects").collect()
+    assert [(r.path, r.line_no, r.value) for r in rejects] == [("log", 4, "bad line")]
+
+
+def made_up_calls(seed):
+    """Invented calls around full hours, in arrival order, many of them late.
+    Callee ``busy`` fails every 4 seconds for two hours."""
+    draw = random.Random(seed)
+    calls = [("busy", t, "fail") for t in range(0, 7_200_000, 4000)]
+    for _ in range(600):
+        hour = draw.choice([-1, 0, 1, 2, 3, 7])
+        calls.append((draw.choice("xyz"), hour * 3_600_000 + draw.randint(-15_000, 15_000),
+                      draw.choice(["fail", "fail", "fail", "busy", "success", None])))
+    calls += [("busy", 3_599_000, "success"), (None, 50_000_000, "fail"), ("x", 0, "fail")]
+    draw.shuffle(calls)
+    return [(seq, *call) for seq, call in enumerate(calls)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_alarms_over_batches_equal_one_replay(spark, tmp_path, seed):
+    schema = "seq BIGINT, call_in STRING, call_time BIGINT, call_type STRING"
+    calls = made_up_calls(seed)
+    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
+                            print_label="late")
+    cuts = [0, 900, 1700, 1700, 2100, len(calls)]  # the third batch is empty
+    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        process(spark.createDataFrame(calls[a:b], schema), n)
+        if n in (1, 3):  # a batch that is run again changes nothing
+            process(spark.createDataFrame(calls[a:b], schema), n)
+        got = sorted(tuple(r) for r in standing_alarms(spark, str(tmp_path / "out")).collect())
+        want = unresolved_failures(spark.createDataFrame(calls[:b], schema))
+        assert got == sorted(tuple(r) for r in want.collect())
+    raised = spark.read.parquet(str(tmp_path / "out")).where("change > 0").count()
+    assert spark.read.text(str(tmp_path / "out-labelled")).count() == raised > 20
+
+
+def test_totals_are_published_last(spark):
+    # Made-up counts of two words, in mixed order.
+    rows = [("t", w.encode(), str(n).encode()) for n in range(12, 0, -1) for w in ("a", "b")
+            if w == "a" or n < 3]
+    sent = []
+    streams.publish_totals_last(
+        spark.createDataFrame(rows, "topic STRING, key BINARY, value BINARY").repartition(4),
+        lambda messages: sent.append([(bytes(r.key), int(r.value)) for r in messages.collect()]))
+    assert sorted(sent[1]) == [(b"a", 12), (b"b", 2)]
+    assert sorted(sent[0] + sent[1]) == sorted((k, int(v)) for _, k, v in rows)
 
 
 def test_live_hash_upsert_job(spark, text_dir, tmp_path):
