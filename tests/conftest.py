@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = ("station_logs", "call_log_lines", "text_lines", "inbound_messages",
-          "saved_counts", "wc_hash")
+          "saved_counts", "wc_hash", "stations")
 
 
 def data_root() -> str:
