@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from callstream.llm.graph import components, store
 from callstream.session import run_dir
@@ -80,9 +81,28 @@ def descend(x: np.ndarray, k: int, rng: np.random.Generator,
     return near, score
 
 
-def cell_links(x: np.ndarray, link: float = LINK, k: int = NEIGHBOURS,
-               recall: float = RECALL) -> list[np.ndarray]:
-    """For each unit vector of a cell the others with a cosine of ``link`` or more."""
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` with one root, the smallest, for all that the links ``a, b`` connect."""
+    while (root[a] != root[b]).any():
+        to = np.arange(len(root))
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(to, root[a], low)
+        np.minimum.at(to, root[b], low)
+        while (to[to] != to).any():
+            to = to[to]
+        root = to[root]
+    return root
+
+
+def cell_links(x: np.ndarray, copies: np.ndarray, met: np.ndarray, link: float = LINK,
+               k: int = NEIGHBOURS, recall: float = RECALL) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the unit vectors of a cell: how many each has, and its root, the
+    first vector that it reaches.
+
+    A link counts as often as the other vector has ``copies``, and not at all
+    if the rows of ``met`` agree in a column: that pair is counted in another
+    cell.  Rows with very many links are never listed, only counted.
+    """
     n = len(x)
     rng = np.random.default_rng(5)
     audit = rng.permutation(n)[:200]
@@ -95,21 +115,37 @@ def cell_links(x: np.ndarray, link: float = LINK, k: int = NEIGHBOURS,
         else:
             near, score = descend(x, k, rng)
             full = score.min(axis=1) >= link
-        found = [row[value >= link] for row, value in zip(near, score)]
-        saturated = np.flatnonzero(full)
-        for first in range(0, len(saturated), 500):  # enlarged to all that link
-            rows = saturated[first:first + 500]
-            close = x[rows] @ x.T >= link
-            close[np.arange(len(rows)), rows] = False
-            for row, others in zip(rows, close):
-                found[row] = np.flatnonzero(others)
-        heads = np.repeat(np.arange(n), [len(f) for f in found])
-        tails = np.concatenate(found) if n else heads
+        heads, place = np.nonzero((score >= link) & ~full[:, None])
+        tails = near[heads, place]
+        heads, tails = heads[~full[tails]], tails[~full[tails]]
         both = np.unique(np.concatenate([heads * n + tails, tails * n + heads]))
-        found = np.split(both % n, np.searchsorted(both // n, np.arange(1, n)))
-        if sum(len(found[a]) for a in audit) >= recall * truth.sum():
-            return found
+        heads, tails = both // n, both % n
+        # Saturated rows are compared with all others below, so they miss nothing.
+        sure = truth[full[audit]].sum() + truth[~full[audit]][:, full].sum()
+        if sure + np.bincount(heads, minlength=n)[audit].sum() >= recall * truth.sum():
+            break
         k *= 2
+    root = _merge(np.arange(n), heads, tails)
+    fresh = ~(met[heads] == met[tails]).any(axis=1)
+    count = np.bincount(heads[fresh], copies[tails[fresh]], n).astype(float)
+    saturated = np.flatnonzero(full)
+    for first in range(0, len(saturated), 500):
+        rows = saturated[first:first + 500]
+        close = x[rows] @ x.T >= link
+        close[np.arange(len(rows)), rows] = True
+        for others in close:
+            reached = root[others]
+            if (reached != reached[0]).any():
+                to = np.arange(n)
+                to[reached] = reached.min()
+                root = to[root]
+        close[np.arange(len(rows)), rows] = False
+        for column in met.T:
+            close &= column[rows][:, None] != column
+        close = close.astype(float)
+        count[rows] += close @ copies
+        count += np.where(full, 0, copies[rows] @ close)
+    return count.astype(np.int64), root
 
 
 def link_vectors(vectors: DataFrame, link: float = LINK, cell: int = CELL,
@@ -119,63 +155,77 @@ def link_vectors(vectors: DataFrame, link: float = LINK, cell: int = CELL,
 
     Only vectors with equal, non-null labels are compared.  A vector that is
     null, zero or has a null or non-finite component links with nothing.
+    Copies of a vector are compared as one, which counts as many.
     """
     folder = run_dir(vectors.sparkSession, "vectors")
     usable = vectors.where(
         "vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL "
         "AND forall(embedding, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < double('inf')) "
         "AND exists(embedding, v -> v <> 0)").select("vec_id", "label", "embedding")
-    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    members = store(usable.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), folder, "members")
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     cuts = F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / cell))).cast("int")
-    dealt = (usable.join(sizes, "label").withColumn("cuts", cuts)
-             .withColumn("deal", F.explode(F.sequence(
-                 F.lit(0), F.when(F.col("cuts") > 0, deals - 1).otherwise(0)))))
-    names = ["vec_id", "label", "embedding", "deal", "side"]
+    names = ["first_id", "copies", "label", "embedding"]
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            side = []
-            for v, cuts, deal in zip(*[batch.column(c).to_pylist()
-                                       for c in ("embedding", "cuts", "deal")]):
-                planes = np.random.default_rng(deal).standard_normal((cuts, len(v)))
-                side.append(int(sum(1 << b for b, up in enumerate(planes @ np.array(v) > 0) if up)))
+            found = []
+            for v, cuts in zip(*[batch.column(c).to_pylist() for c in ("embedding", "cuts")]):
+                found.append([])
+                for deal in range(deals if cuts else 1):
+                    planes = np.random.default_rng(deal).standard_normal((cuts, len(v)))
+                    found[-1].append(sum(1 << b for b, up in enumerate(planes @ np.array(v) > 0) if up))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in names[:-1]], pa.array(side, pa.int64())], names)
+                [*[batch.column(c) for c in names], pa.array(found, pa.list_(pa.int64()))],
+                [*names, "sides"])
 
-    cells = dealt.mapInArrow(sides, dealt.select(*names[:3]).schema.add("deal", "integer").add("side", "long"))
-    # A cell that hyperplanes cannot divide, as of copies, is cut into blocks,
+    cells = (members.join(sizes, "label").withColumn("cuts", cuts).select(*names, "cuts")
+             .mapInArrow(sides, members.select(*names).schema.add("sides", ArrayType(LongType())))
+             .select("*", F.posexplode("sides").alias("deal", "side")))
+    # A cell that hyperplanes cannot divide, as of near copies, is cut into blocks,
     # and every two blocks are compared.
     key = ["label", "deal", "side"]
     blocks = cells.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / (2 * cell)).alias("blocks"))
     placed = (cells.join(blocks, key)
-              .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+              .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("low", F.least("block", "other"))
-              .withColumn("high", F.greatest("block", "other")))
+              .withColumn("high", F.greatest("block", "other"))
+              # A pair counts in the first deal that brings it together, and there
+              # two vectors of one block count where that block is alone.
+              .withColumn("met", F.concat(
+                  F.expr("slice(sides, 1, deal)"),
+                  F.when(F.col("low") < F.col("high"), F.array("block"))
+                  .otherwise(F.array().cast("array<bigint>")))))
 
     def links(table: pa.Table) -> pa.Table:
-        ids = table.column("vec_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids = ids[order]
-        x = np.array(table.column("embedding").to_pylist(), float)[order]
+        table = table.sort_by("first_id")
+        ids = table.column("first_id").to_numpy()
+        x = np.array(table.column("embedding").to_pylist(), float)
         x /= np.abs(x).max(axis=1, keepdims=True)
         x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
-        found = cell_links(x, link)
-        some = [k for k, others in enumerate(found) if len(others)]
-        return pa.table({"vec_id": pa.array(ids[some], pa.int64()),
-                         "links": pa.array([ids[found[k]] for k in some], pa.list_(pa.int64()))})
+        met = np.array(table.column("met").to_pylist(), np.int64).reshape(len(x), -1)
+        count, root = cell_links(x, table.column("copies").to_numpy().astype(float), met, link)
+        some = (count > 0) | (root != np.arange(len(x)))
+        return pa.table({"first_id": ids[some], "count": count[some], "root": ids[root][some]})
 
-    found = store(placed.select("vec_id", "embedding", *key, "low", "high")
+    found = store(placed.select("first_id", "copies", "embedding", "met", *key, "low", "high")
                   .groupBy(*key, "low", "high")
-                  .applyInArrow(links, "vec_id LONG, links ARRAY<LONG>"), folder, "links")
-    counts = found.groupBy("vec_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("links")))).cast("long").alias("n_links"))
-    groups = components(found.select(F.col("vec_id").alias("a"), F.explode("links").alias("b"))
-                        .where("a < b"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-            .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+                  .applyInArrow(links, "first_id LONG, count LONG, root LONG"), folder, "links")
+    counts = found.groupBy("first_id").agg(F.sum("count").alias("count"))
+    groups = components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b"))
+                        .where("a <> b")).withColumnRenamed("id", "first_id")
+    linked = (members.select("first_id", "copies").join(counts, "first_id", "left")
+              .join(groups, "first_id", "left")
+              .select("first_id", (F.col("copies") - 1 + F.coalesce("count", F.lit(0))).alias("n_links"),
+                      "component"))
+    copied = members.where("copies > 1").select("label", "embedding", "first_id")
+    return (vectors.join(copied, ["label", "embedding"], "left")
+            .select("vec_id", F.expr("if(vec_id IS NULL, NULL, coalesce(first_id, vec_id))").alias("first_id"))
+            .join(linked, "first_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component", "first_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -174,6 +175,25 @@ def test_embedding_links(spark):
     assert got == {i: int(n) for i, n in enumerate(links.sum(1))} | dict.fromkeys(range(900, 904), 0)
 
 
+def test_links_of_large_groups_are_counted_not_listed(spark):
+    rng = np.random.default_rng(8)  # made-up vectors: one group of near copies, one of copies
+    near = rng.standard_normal(16) + rng.standard_normal((300, 16)) * 0.01
+    x = np.concatenate([near, rng.standard_normal((1, 16)).repeat(400, 0), rng.standard_normal((300, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    count, root = vectors.cell_links(unit, np.ones(1000), np.zeros((1000, 0), np.int64))
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert count.tolist() == want.tolist() and set(root[:300]) == {0} and set(root[300:700]) == {300}
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                               "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
+    for cell in (8192, 100):  # with small cells, pairs meet several times and count once
+        rows = {r.vec_id: r for r in vectors.link_vectors(df, cell=cell).collect()}
+        assert [rows[i].n_links for i in range(1000)] == want.tolist()
+        assert [rows[i].component_id for i in range(700)] == [0] * 300 + [300] * 400
+    folder = max(Path(spark.conf.get("spark.checkpoint.dir")).glob("vectors-*"), key=os.path.getmtime)
+    links = spark.read.parquet(f"{folder}/links")
+    assert "array" not in links.schema.simpleString() and links.where("first_id > 300 AND first_id < 700").isEmpty()
+
+
 def test_grammar():
     weigh = toxicity.clause_weight
     insults = {"fool": 4.0}
