@@ -11,11 +11,15 @@ over neighbours with a stack then walks the tree of common-prefix intervals:
 the suffixes of an interval share a prefix, and their left contexts show which
 of them extend to the left alike.  Each group that is long enough together is a
 maximal repeat, reported with all its occurrences.
+
+An anchor that occurs very often would bring too many suffixes into one task.
+There, every string of 200 bytes around an occurrence is counted by its digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ from callstream.session import run_dir
 #: Bytes of a repeated string, and of the string that is hashed at an anchor.
 LENGTH = 200
 ANCHOR = 64
+#: Occurrences of an anchor whose suffixes one task sorts.
+MANY = 1000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray,
@@ -91,8 +97,8 @@ def maximal_repeats(suffixes: list[bytes], lefts: list[bytes], copies: list[int]
 
 
 def _contexts(hits: DataFrame, texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``doc_id, at, anchor, before, after`` for every hit: the text around it."""
-    wide = hits.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("hits")).join(
+    """``doc_id, at, anchor, busy, before, after`` for every hit: the text around it."""
+    wide = hits.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor", "busy")).alias("hits")).join(
         texts, "doc_id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +109,44 @@ def _contexts(hits: DataFrame, texts: DataFrame, length: int, anchor: int) -> Da
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc_id.as_py()] * len(found), pa.int64()), pa.array(place, pa.int32()),
                      pa.array([h["anchor"] for h in found], pa.int64()),
+                     pa.array([h["busy"] for h in found], pa.bool_()),
                      pa.array([data[max(0, p - length + anchor):p][::-1] for p in place]),
                      pa.array([data[p:p + length] for p in place])],
-                    ["doc_id", "at", "anchor", "before", "after"])
+                    ["doc_id", "at", "anchor", "busy", "before", "after"])
 
     return wide.select("doc_id", "hits", "text").mapInArrow(
-        rows, "doc_id LONG, at INT, anchor LONG, before BINARY, after BINARY")
+        rows, "doc_id LONG, at INT, anchor LONG, busy BOOLEAN, before BINARY, after BINARY")
+
+
+def counted_repeats(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``context, left, right`` like :func:`maximal_repeats`, for any number of
+    ``contexts`` (``context, before, after, copies``) of an anchor.
+
+    Strings are equal if their digests of 128 bits are and they hold the anchor
+    at the same place.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for context, before, after, copies in zip(*[c.to_pylist() for c in batch.columns]):
+                text = before[::-1] + after
+                left = range(len(before), max(-1, length - len(after) - 1), -1)
+                digests = [blake2b(text[len(before) - k:len(before) - k + length], digest_size=16).digest()
+                           for k in left]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([context] * len(left), pa.int64()), pa.array(left, pa.int32()),
+                     pa.array(digests, pa.binary()), pa.array([copies] * len(left), pa.int64())],
+                    ["context", "left", "digest", "copies"])
+
+    found = contexts.select("context", "before", "after", "copies").mapInArrow(
+        strings, "context LONG, left INT, digest BINARY, copies LONG")
+    repeated = found.groupBy("digest", "left").agg(F.sum("copies").alias("n")).where("n > 1")
+    return found.join(repeated, ["digest", "left"], "left_semi").groupBy("context").agg(
+        F.max("left").alias("left"), (F.lit(length) - F.min("left")).alias("right"))
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
+                   many: int = MANY) -> DataFrame:
     """``doc_id, first, last``: bytes of ``texts`` (``doc_id, text``) that lie
     in a string of ``length`` bytes which occurs more than once.  The spans of
     a document may overlap."""
@@ -128,14 +163,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                      pa.array(value.view(np.int64))], ["doc_id", "at", "anchor"])
 
     found = texts.mapInArrow(find, "doc_id LONG, at INT, anchor LONG")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = found.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > many).alias("busy"))
     hits = store(found.join(shared, "anchor"), folder, "hits")
     around = _contexts(hits, texts, length, anchor).withColumn(
         "context", F.xxhash64("before", "after"))
     around = store(around, folder, "contexts")
-    suffixes = (around.groupBy("anchor", "after", "before").agg(
+    contexts = around.groupBy("busy", "anchor", "after", "before").agg(
         F.count(F.lit(1)).alias("copies"), F.first("context").alias("context"))
-        .repartition("anchor").sortWithinPartitions("anchor", "after"))
+    suffixes = (contexts.where("NOT busy").drop("busy")
+                .repartition("anchor").sortWithinPartitions("anchor", "after"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
@@ -158,7 +195,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
         if group:
             yield done()
 
-    repeats = suffixes.mapInArrow(scan, "context LONG, left INT, right INT")
+    repeats = suffixes.mapInArrow(scan, "context LONG, left INT, right INT").union(
+        counted_repeats(contexts.where("busy"), length))
     return around.select("doc_id", "at", "context").join(repeats, "context").select(
         "doc_id", (F.col("at") - F.col("left")).alias("first"),
         (F.col("at") + F.col("right")).alias("last"))

@@ -103,6 +103,31 @@ def test_repeated_strings(docs, texts):
         assert (bytes(r.kept), r.n_removed, r.n_spans) == (left, int(mask.sum()), runs), r.doc_id
 
 
+def test_frequent_anchors_are_not_scanned_by_one_task(spark, docs, monkeypatch):
+    """Made-up texts share a passage, each with other words around it."""
+    shared = prose(20, 60)
+    rows = [(100 + i, f"{prose(30 + i, 40)} {shared[i % 5:]} {prose(60 + i, 40)}") for i in range(30)]
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").union(
+        spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+
+    def covered(spans):
+        found = {}
+        for r in spans.collect():
+            found.setdefault(r.doc_id, set()).update(range(r.first, r.last))
+        return found
+
+    want = covered(repeats.repeated_spans(texts))
+    scan = repeats.maximal_repeats
+
+    def bounded(suffixes, *rest):
+        assert len(suffixes) <= 10
+        return scan(suffixes, *rest)
+
+    monkeypatch.setattr(repeats, "maximal_repeats", bounded)
+    assert covered(repeats.repeated_spans(texts, many=10)) == want
+    assert covered(repeats.repeated_spans(texts, many=1)) == want
+
+
 def test_passages(docs):
     rows = passages.repeated_passages(docs).collect()
     assert {r.doc_id for r in rows} == {1, 2, 4}
