@@ -138,6 +138,18 @@ def test_passages(docs):
     assert cut[4] == prose(4, 90)
 
 
+def test_passages_that_stand_apart_in_the_first_document(spark):
+    """Two made-up paragraphs with a changed word each, side by side in the second text."""
+    one, two = prose(90, 60).split(), prose(91, 60).split()
+    first = " ".join([*one, *prose(92, 100).split(), *two])
+    one[30], two[30] = "changed", "changed"
+    df = spark.createDataFrame([(1, first), (2, " ".join(one + two))], "doc_id BIGINT, text STRING")
+    rows = passages.repeated_passages(df).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.first_id) for r in rows) == [
+        (2, 0, 60, 1), (2, 60, 120, 1)]
+    assert all(0.8 <= r.similarity < 1 for r in rows)
+
+
 def test_byte_bpe(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     file = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
