@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of text looked at together inside a task.
-SLICE_BYTES = 4 << 20
+#: Bytes of text looked at together inside a task; arrays over them take up to
+#: eighty times as much memory.
+SLICE_BYTES = 256 << 10
 
 #: The white space that separates words: space and the controls 9 to 13.
 WHITE = np.zeros(256, bool)
