@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from callstream.functions.calls import hour_bucket, render_station_log
 from callstream.functions.codec import decode_utf8
@@ -48,7 +48,7 @@ from callstream.sources.tables import (
 )
 from callstream.streaming import jobs
 from callstream.streaming.alarms import failure_alarms_processing_time
-from callstream.streaming.batched import interval_batches, running_total_batches
+from callstream.streaming.carried import KeyedScan, intervals, running_totals, start_scan
 from callstream.streaming.revised_alarms import alarm_batches, standing_alarms
 
 OUTPUT_TOPIC = "topic_tst"
@@ -84,26 +84,29 @@ def _quarantine(spark: SparkSession, name: str, parsed: DataFrame,
 
 # --- word streams ----------------------------------------------------------
 
-def _run_keyed_batches(spark: SparkSession, name: str, stream: DataFrame, make, schema: str
-                       ) -> DataFrame:
-    """Run a stream through a per-batch keyed scan from
-    :mod:`callstream.streaming.batched`; returns all emitted rows."""
+def _run_scan(spark: SparkSession, name: str, rows: DataFrame, scan: KeyedScan, schema: str,
+              finish: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+    """Run a stream through an ordered scan per key; returns all results."""
     where = run_dir(spark, name)
-    process = make(output=f"{where}/out", state=f"{where}/state")
-    jobs.run_to_end(jobs.start(stream, f"{where}/checkpoint", foreach_batch=process))
+    write = batch_folder_writer(f"{where}/out")
+    for query in start_scan(rows, scan, where, lambda found, n: write(finish(found), n)):
+        jobs.run_to_end(query)
     return read_batches(spark, f"{where}/out", schema + ", batch_id INT").drop("batch_id")
 
 
+def _token_counts() -> KeyedScan:
+    """Each token's running count of its word, in line order."""
+    return running_totals("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"])
+
+
 _TOKEN_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
 
 
 def _running_token_counts(spark: SparkSession, data_dir: str, name: str, drop_empty: bool,
-                          finish=None, schema: str = _TOKEN_COUNT_SCHEMA) -> DataFrame:
+                          schema: str = _TOKEN_COUNT_SCHEMA, **finish) -> DataFrame:
     toks = tokenize(_text_stream(spark, data_dir).select("line_id", "value"),
                     drop_empty=drop_empty)
-    make = partial(running_total_batches, "word", ["line_id", "pos"], "cnt",
-                   ["line_id", "pos", "word"], finish=finish)
-    return _run_keyed_batches(spark, name, toks, make, schema)
+    return _run_scan(spark, name, toks, _token_counts(), schema, **finish)
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,10 +238,10 @@ def message_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = msgs.select("partition", "offset", decode_utf8("value").alias("value"))
     toks = tokenize(lines, keep=("partition", "offset"), drop_empty=True)
     # Offsets first: a frequent word is then split along each partition too.
-    make = partial(running_total_batches, "word", ["offset", "partition", "pos"], "cnt",
-                   ["word"], finish=lambda counted: count_messages(counted, OUTPUT_TOPIC, keep=()))
-    return _run_keyed_batches(spark, "message-count-publish", toks, make,
-                              "topic STRING, key BINARY, value BINARY")
+    scan = running_totals("word", ["offset", "partition", "pos"], "cnt", ["word"])
+    return _run_scan(spark, "message-count-publish", toks, scan,
+                     "topic STRING, key BINARY, value BINARY",
+                     lambda counted: count_messages(counted, OUTPUT_TOPIC, keep=()))
 
 
 def message_call_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,15 +290,11 @@ def _with_quarantine(process, rejects: str, keep: tuple[str, ...] = ("seq",),
 
 
 def _interval_job(spark: SparkSession, data_dir: str, anchor: str) -> DataFrame:
-    parsed = parse_call_lines(_call_line_stream(spark, data_dir))
     where = run_dir(spark, f"intervals-{anchor}")
-    process = _with_quarantine(
-        interval_batches(output=f"{where}/out", state=f"{where}/state", anchor=anchor),
-        f"{where}/rejects")
-    jobs.run_to_end(jobs.start(parsed, f"{where}/checkpoint", foreach_batch=process))
-    return read_batches(spark, f"{where}/out",
-                        "seq BIGINT, call_out STRING, interval_ms BIGINT, batch_id INT"
-                        ).drop("batch_id")
+    for query in start_caller_intervals(_call_line_stream(spark, data_dir), f"{where}/state",
+                                        f"{where}/out", jobs.AVAILABLE_NOW, anchor):
+        jobs.run_to_end(query)
+    return read_caller_intervals(spark, f"{where}/out")
 
 
 def caller_first_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,18 +480,18 @@ def read_word_totals(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def start_caller_intervals(lines: DataFrame, checkpoint: str, out: str,
-                           trigger: dict | None = None):
-    """Start the checkpointed since-previous-call job over raw call-log lines.
-
-    The last call time of each caller is kept in tables beside the checkpoint,
-    one version per micro-batch, so a restart on the same ``checkpoint`` neither
-    loses nor repeats an interval.  Rejected lines go to ``<out>-rejects``.
+                           trigger: dict | None = None, anchor: str = "previous"
+                           ) -> list[StreamingQuery]:
+    """Start the checkpointed job from raw call-log lines to the time since each
+    caller's previous call (or ``first`` timed call).
+
+    The time that a caller carries from batch to batch is kept in Spark's state
+    store, so a restart on the same ``checkpoint`` neither loses nor repeats an
+    interval.  Rejected lines go to ``<out>-rejects``.
     """
-    process = _with_quarantine(
-        interval_batches(output=out, state=f"{checkpoint.rstrip('/')}-state", anchor="previous"),
-        f"{out.rstrip('/')}-rejects")
-    return jobs.start(parse_call_lines(lines), checkpoint, foreach_batch=process,
-                      trigger=trigger or jobs.EVERY_5_SECONDS)
+    return start_scan(parse_call_lines(lines), intervals(anchor), checkpoint,
+                      batch_folder_writer(out), trigger or jobs.EVERY_5_SECONDS,
+                      lambda stage: _with_quarantine(stage, f"{out.rstrip('/')}-rejects"))
 
 
 def read_caller_intervals(spark: SparkSession, out: str) -> DataFrame:
@@ -538,27 +537,20 @@ def start_token_publish(lines: DataFrame, bootstrap_servers: str, checkpoint: st
 
 
 def start_running_count_publish(lines: DataFrame, bootstrap_servers: str, checkpoint: str,
-                                trigger: dict | None = None):
-    """Publish each token's running count, keyed by the word, to the output
-    topic.  Runs per micro-batch with the per-key totals kept in a state table
-    next to the checkpoint."""
-    toks = tokenize(lines.select("line_id", "value"))
-    state = f"{checkpoint.rstrip('/')}-state"
+                                trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish each token's running count, keyed by the word, to the output topic."""
 
     def send(messages: DataFrame) -> None:
         (messages.write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{state}/messages"
-        running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
-                              output=staged, state=f"{state}/totals",
-                              finish=lambda counted: count_messages(counted, OUTPUT_TOPIC)
-                              )(batch, batch_id)
-        publish_totals_last(batch.sparkSession.read.parquet(f"{staged}/batch_id={batch_id}"), send)
+    def publish(counted: DataFrame, batch_id: int) -> None:
+        messages = count_messages(counted, OUTPUT_TOPIC).persist()
+        publish_totals_last(messages, send)
+        messages.unpersist()
 
-    return jobs.start(toks, checkpoint, trigger=trigger or {"processingTime": "1 second"},
-                      foreach_batch=publish)
+    return start_scan(tokenize(lines.select("line_id", "value")), _token_counts(), checkpoint,
+                      publish, trigger or {"processingTime": "1 second"})
 
 
 def publish_totals_last(messages: DataFrame, send: Callable[[DataFrame], None]) -> None:

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_STATE_KEY = "spark.sql.streaming.stateStore"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,8 +50,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store, which keyed-state processors need."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    """Keep the state of streams that start from now on in RocksDB.
+
+    State then lies on the executors' disks instead of their heap, and each
+    batch saves only what it changed.  A provider that the session names is kept.
+    """
+    if not spark.conf.get(_STATE_KEY + ".providerClass", None):
+        spark.conf.set(_STATE_KEY + ".providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set(_STATE_KEY + ".rocksdb.changelogCheckpointing.enabled", "true")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callstream.operators.words import tokenize
+from callstream.session import use_rocksdb_state
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
@@ -35,7 +36,8 @@ def start(
     name: str | None = None,
 ) -> StreamingQuery:
     """Start a streaming query into a file sink at ``path`` (exactly once) or
-    into ``foreach_batch``."""
+    into ``foreach_batch``.  Its state, if any, is kept in RocksDB."""
+    use_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or AVAILABLE_NOW)))

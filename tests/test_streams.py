@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from callstream.functions import decode_utf8
 from callstream.operators import since_previous, tokenize, unresolved_failures
 from callstream.plans import streams
+from callstream.sinks.files import batch_folder_writer, read_batches
 from callstream.sinks.store import hash_upsert_writer
 from callstream.sources.tables import (
     CALL_LOG_LINES_SCHEMA,
@@ -22,6 +23,13 @@ from callstream.sources.tables import (
     stream_table,
 )
 from callstream.streaming import jobs
+from callstream.streaming.carried import (
+    intervals,
+    running_totals,
+    stage_batches,
+    start_results,
+    start_scan,
+)
 from callstream.streaming.revised_alarms import alarm_batches, standing_alarms
 
 
@@ -115,10 +123,12 @@ def test_interval_stream_restart_equals_batch(spark, call_dir, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     first = streams.start_caller_intervals(lines, ck, out, trigger={"processingTime": "1 second"})
     end = time.time() + 60
-    while time.time() < end and not any(p.get("numInputRows", 0) for p in first.recentProgress):
+    while time.time() < end and not any(p.get("numInputRows", 0) for p in first[-1].recentProgress):
         time.sleep(0.2)
-    first.stop()
-    jobs.run_to_end(streams.start_caller_intervals(lines, ck, out, trigger=jobs.AVAILABLE_NOW))
+    for query in first:
+        query.stop()
+    for query in streams.start_caller_intervals(lines, ck, out, trigger=jobs.AVAILABLE_NOW):
+        jobs.run_to_end(query)
     got = sorted(tuple(r) for r in streams.read_caller_intervals(spark, out).collect())
     batch_lines = spark.read.parquet(f"{call_dir}/call_log_lines.parquet")
     from callstream.operators import accepted_calls, parse_call_lines
@@ -161,30 +171,74 @@ def test_hash_writer_upserts(spark, tmp_path):
     assert sorted(map(tuple, calls)) == [("t_wc", "", "1"), ("t_wc", "a", "3"), ("t_wc", "b", "7")]
 
 
-@pytest.mark.parametrize("full_every", [16, 2])
-def test_batched_running_count_over_several_batches(spark, text_dir, tmp_path, full_every):
-    from callstream.sinks.files import read_batches
-    from callstream.streaming.batched import running_total_batches
-    lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
-    toks = tokenize(lines.select("line_id", "value"))
-    process = running_total_batches("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
-                                    output=str(tmp_path / "out"), state=str(tmp_path / "state"),
-                                    rows_per_block=2, full_every=full_every)
-    jobs.run_to_end(jobs.start(toks, str(tmp_path / "ck"), foreach_batch=process))
-    got = read_batches(spark, str(tmp_path / "out"))
-    assert got.select("batch_id").distinct().count() == len(PIECES)
-    kinds = sorted(os.listdir(tmp_path / "state"))
-    assert kinds == (["delta=1", "delta=2", "full=0"] if full_every == 16
-                     else ["delta=1", "full=0", "full=2"])
-    got = sorted(tuple(r) for r in got.drop("batch_id").collect())
-    all_lines = [l for piece in PIECES for l in piece]
-    want, seen = [], {}
-    for line_id, line in enumerate(all_lines):
+def running_counts(lines):
+    """Every token with its word's count so far, by a plain loop."""
+    found, seen = [], {}
+    for line_id, line in enumerate(lines):
         toks = [""] if line == "" else line.rstrip(" ").split(" ") if line.strip(" ") else []
         for pos, w in enumerate(toks):
             seen[w] = seen.get(w, 0) + 1
-            want.append((line_id, pos, w, seen[w]))
-    assert got == sorted(want)
+            found.append((line_id, pos, w, seen[w]))
+    return sorted(found)
+
+
+def test_running_count_over_several_batches(spark, text_dir, tmp_path):
+    lines = stream_table(spark, text_dir, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger=1)
+    toks = tokenize(lines.select("line_id", "value"))
+    scan = running_totals("word", ["line_id", "pos"], "cnt", ["line_id", "pos", "word"],
+                          rows_per_block=2)
+    folder, out = str(tmp_path / "scan"), str(tmp_path / "out")
+    for _ in range(2):  # the second run finds nothing new
+        for query in start_scan(toks, scan, folder, batch_folder_writer(out)):
+            jobs.run_to_end(query)
+        got = read_batches(spark, out, "line_id BIGINT, pos INT, word STRING, cnt BIGINT, batch_id INT")
+        assert sorted(tuple(r) for r in got.drop("batch_id").collect()) == running_counts(sum(PIECES, []))
+    assert sorted(os.listdir(f"{folder}/rows")) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    # A batch that is staged again, as after a failure, changes nothing.
+    again = spark.read.parquet(f"{folder}/rows").where("batch_id = 1").drop("batch_id").cache()
+    again.count()
+    stage_batches(scan, folder)(again, 1)
+    jobs.run_to_end(start_results(spark, scan, folder, batch_folder_writer(str(tmp_path / "more"))))
+    assert not os.path.exists(tmp_path / "more")
+    add_file(f"{text_dir}/text_lines.parquet", "part-9.parquet", text_frame(7, ["b a"]), 1_000_009)
+    for query in start_scan(toks, scan, folder, batch_folder_writer(str(tmp_path / "more"))):
+        jobs.run_to_end(query)
+    got = spark.read.parquet(str(tmp_path / "more")).select("word", "cnt").collect()
+    assert sorted(map(tuple, got)) == [("a", 7), ("b", 4)]
+
+
+@pytest.mark.parametrize("anchor", ["first", "previous"])
+def test_intervals_over_several_batches(spark, tmp_path, anchor):
+    """Made-up calls with clocks at 0, repeated rows and callers that come back later."""
+    draw = random.Random(5)
+    rows = [(seq // 2, draw.choice(["a", "b", "c", None]), draw.choice([0, 0, 5, 9, 20]) * 1000)
+            for seq in range(0, 120)]
+    rows.sort(key=lambda r: r[0])
+    want, carried = [], {}
+    for seq, caller, at in rows:
+        if caller is None:
+            continue
+        if anchor == "first":
+            if caller in carried:
+                want.append((caller, at - carried[caller]))
+            elif at:
+                carried[caller] = at
+        else:
+            if caller in carried and at != carried[caller]:
+                want.append((caller, at - carried[caller]))
+            carried[caller] = at
+    folder = tmp_path / "in"
+    for i in range(4):
+        frame = pd.DataFrame(rows[i * 30:i * 30 + 30], columns=["seq", "call_out", "call_time"])
+        frame["seq"] = range(i * 30, i * 30 + 30)
+        add_file(str(folder), f"p{i}.parquet", frame, 1_000_000 + i)
+    stream = (spark.readStream.schema("seq BIGINT, call_out STRING, call_time BIGINT")
+              .option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(str(folder)))
+    for query in start_scan(stream, intervals(anchor), str(tmp_path / "scan"),
+                            batch_folder_writer(str(tmp_path / "out"))):
+        jobs.run_to_end(query)
+    got = spark.read.parquet(str(tmp_path / "out")).orderBy("seq").collect()
+    assert [(r.call_out, r.interval_ms) for r in got] == want
 
 
 def test_alarm_job_restarts_and_counts_late_calls(spark, call_dir, tmp_path):
@@ -276,14 +330,11 @@ def test_live_hash_upsert_job(spark, text_dir, tmp_path):
 @pytest.mark.parametrize("anchor", ["previous", "first"])
 def test_batched_intervals_with_small_blocks(spark, call_dir, tmp_path, anchor):
     from callstream.operators import accepted_calls, parse_call_lines, since_first
-    from callstream.sinks.files import read_batches
-    from callstream.streaming.batched import interval_batches
     lines = stream_table(spark, call_dir, "call_log_lines", CALL_LOG_LINES_SCHEMA,
                          max_files_per_trigger=1)
-    process = interval_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
-                               anchor=anchor, rows_per_block=1)
-    jobs.run_to_end(jobs.start(accepted_calls(parse_call_lines(lines)), str(tmp_path / "ck"),
-                               foreach_batch=process))
+    for query in start_scan(accepted_calls(parse_call_lines(lines)), intervals(anchor, rows_per_block=1),
+                            str(tmp_path / "scan"), batch_folder_writer(str(tmp_path / "out"))):
+        jobs.run_to_end(query)
     got = sorted(tuple(r) for r in read_batches(spark, str(tmp_path / "out"))
                  .drop("batch_id").collect())
     batch = accepted_calls(parse_call_lines(
