@@ -21,7 +21,14 @@ from callstream.operators.ordered import (
     with_neighbours,
 )
 from callstream.operators.sessions import dial_sessions
-from callstream.operators.routing import route_calls, select_tag, split_routes, tag_calls
+from callstream.operators.routing import (
+    route_calls,
+    route_rows,
+    select_tag,
+    split_routes,
+    tag_calls,
+    write_routes,
+)
 from callstream.operators.words import render_pair, running_word_count, tokenize, word_count
 
 __all__ = [
@@ -36,6 +43,7 @@ __all__ = [
     "rejected_lines",
     "render_pair",
     "route_calls",
+    "route_rows",
     "running_latest",
     "running_total",
     "running_word_count",
@@ -49,4 +57,5 @@ __all__ = [
     "unresolved_failures",
     "with_neighbours",
     "word_count",
+    "write_routes",
 ]

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callstream.functions.calls import _DIGITS_FROM, _DIGITS_TO, hour_bucket, render_station_log
+from callstream.functions.calls import (
+    _DIGITS_FROM,
+    _DIGITS_TO,
+    CALL_FIELDS,
+    hour_bucket,
+    render_station_log,
+)
 from callstream.operators import aggregates, ordered, sessions
 from callstream.operators.alarms import unresolved_failures
-from callstream.operators.calls import accepted_calls, parse_call_lines, rejected_lines
-from callstream.operators.routing import route_calls, tag_calls
+from callstream.operators.calls import ACCEPTED, fail_on_reject, parse_call_lines
+from callstream.operators.routing import route_calls, route_rows, tag_calls, write_routes
 from callstream.session import run_dir
 from callstream.sources.tables import read_table
+from callstream.sources.text import read_numbered_lines
 
 # --- reference SQL over the same tables -----------------------------------
 
@@ -173,29 +182,44 @@ def _station_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_logs")
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_call_lines(read_table(spark, data_dir, "call_log_lines"))
+def ingest_lines(lines: DataFrame, path: str, keep: tuple[str, ...] = ("path", "line_no"),
+                 strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Store raw call-log lines as typed calls and a quarantine, both below ``path``.
 
+    Lines are parsed once.  Returns the calls (``keep`` and the six fields) and
+    the lines that do not parse, unchanged (``keep`` and ``value``).  With
+    ``strict`` the first such line stops the job.
+    """
+    parsed = parse_call_lines(lines)
+    if strict:
+        parsed = fail_on_reject(parsed, keep)
+    bad = ~F.col(ACCEPTED)
+    output = write_routes(route_rows(
+        parsed.select(*keep, F.when(bad, F.col("value")).alias("value"), *CALL_FIELDS, ACCEPTED),
+        {"quarantine": bad}, "calls").drop(ACCEPTED), path)
+    return output("calls").drop("value"), output("quarantine").select(*keep, "value")
 
-def write_quarantine(parsed: DataFrame, path: str) -> DataFrame:
-    """Store the rejected lines, unchanged, with their path and line number."""
-    rejects = rejected_lines(parsed)
-    rejects.write.parquet(path)
-    return parsed.sparkSession.read.schema(rejects.schema).parquet(path)
+
+def ingest_files(spark: SparkSession, files: str, path: str, strict: bool = False
+                 ) -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest_lines` for the raw text files at ``files``; a line is known by
+    its file and its number there."""
+    return ingest_lines(read_numbered_lines(spark, files), path, strict=strict)
 
 
 def call_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed call records from the raw call-log lines that parse; the others
     go to a quarantine table."""
-    parsed = _parsed_lines(spark, data_dir)
-    write_quarantine(parsed, run_dir(spark, "call-log-ingest") + "/quarantine")
-    return accepted_calls(parsed)
+    return ingest_lines(read_table(spark, data_dir, "call_log_lines"),
+                        run_dir(spark, "call-log-ingest") + "/out",
+                        ("seq", "path", "line_no"))[0].drop("path", "line_no")
 
 
 def call_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the raw call-log lines that do not parse."""
-    return write_quarantine(_parsed_lines(spark, data_dir),
-                            run_dir(spark, "call-log-rejects") + "/quarantine")
+    return ingest_lines(read_table(spark, data_dir, "call_log_lines"),
+                        run_dir(spark, "call-log-rejects") + "/out",
+                        ("seq", "path", "line_no"))[1]
 
 
 def call_outcome_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,3 +364,36 @@ def dial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dial sessions per caller and callee: retries until a success or a gap
     of more than a minute, with attempts, span and outcome."""
     return sessions.dial_sessions(_station_logs(spark, data_dir))
+
+
+CALL_RECORD_TRIAGE_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY seq) AS copy FROM station_logs)
+SELECT seq, sid, call_out, call_in, call_type, call_time, duration,
+       CASE WHEN copy > 1 THEN 'repeated'
+            WHEN coalesce(call_out, '') = '' OR coalesce(call_in, '') = '' THEN 'no_number'
+            WHEN call_time = 0 THEN 'no_time'
+            WHEN sid IS NULL OR sid NOT IN (SELECT sid FROM stations) THEN 'unknown_station'
+            WHEN call_type IS NULL OR call_type NOT IN ('success', 'fail', 'busy', 'barring')
+            THEN 'unknown_outcome' ELSE 'clean' END AS route
+FROM c
+"""
+
+
+def call_record_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records sorted into a clean table and five kinds of faulty ones, each
+    delivered as its own output and read back with its ``route``."""
+    calls = _station_logs(spark, data_dir)
+    copy = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
+    known = read_table(spark, data_dir, "stations").select("sid").distinct().withColumn("known", F.lit(True))
+    routes = {
+        "repeated": F.col("copy") > 1,
+        "no_number": (F.coalesce("call_out", F.lit("")) == "") | (F.coalesce("call_in", F.lit("")) == ""),
+        "no_time": F.col("call_time") == 0,
+        "unknown_station": F.col("known").isNull(),
+        "unknown_outcome": ~F.coalesce(
+            F.col("call_type").isin("success", "fail", "busy", "barring"), F.lit(False)),
+    }
+    routed = route_rows(calls.withColumn("copy", copy).join(known, "sid", "left"), routes, "clean")
+    output = write_routes(routed.select(*calls.columns, "route"), run_dir(spark, "call-triage") + "/out")
+    return reduce(DataFrame.union, [output(name).withColumn("route", F.lit(name))
+                                    for name in (*routes, "clean")])

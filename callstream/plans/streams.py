@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callstream.functions.calls import hour_bucket, render_station_log
+from callstream.functions.calls import CALL_FIELDS, hour_bucket, render_station_log
 from callstream.functions.codec import decode_utf8
 from callstream.operators.alarms import ALARM_PRINT_LABEL
 from callstream.operators.calls import ACCEPTED, accepted_calls, parse_call_lines, rejected_lines
@@ -25,6 +26,7 @@ from callstream.operators.words import render_pair, tokenize
 from callstream.plans.calls import hour_buckets
 from callstream.plans.words import word_count_of
 from callstream.session import run_dir
+from callstream.sinks.archive import LINES_PER_FILE, hour_file_writer, read_archive
 from callstream.sinks.files import (
     batch_folder_writer,
     latest_per_key,
@@ -36,6 +38,7 @@ from callstream.sinks.store import (
     hash_changelog_writer,
     hash_upsert_writer,
     jdbc_append_writer,
+    ledger_append_writer,
 )
 from callstream.sources.messages import read_topic_table, stream_topic, stream_topic_table
 from callstream.sources.tables import (
@@ -424,30 +427,28 @@ def call_log_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
                         "call_time BIGINT, duration BIGINT, batch_id INT").drop("batch_id")
 
 
-def _bucketed_text(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
-    where = run_dir(spark, name)
-    jobs.run_to_end(jobs.start(lines, f"{where}/checkpoint", path=f"{where}/out", fmt="text",
-                               partition_by="bucket"))
-    return spark.read.schema("value STRING, bucket STRING").text(f"{where}/out").select(
-        "bucket", "value")
+def start_hourly_files(lines: DataFrame, path: str, checkpoint: str,
+                       trigger: dict | None = None, lines_per_file: int = LINES_PER_FILE
+                       ) -> StreamingQuery:
+    """Start the rolling-file job on a stream of text lines with their hour
+    (``bucket, value``): new files every 10 s by default, each line stored once.
 
+    :func:`callstream.sinks.archive.read_archive` reads the files back.
+    """
+    return jobs.start(lines, checkpoint, trigger=trigger or {"processingTime": "10 seconds"},
+                      foreach_batch=hour_file_writer(path, lines_per_file))
 
-def call_log_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call records as text lines in one folder per UTC hour of ``call_time``.
 
-    Run continuously with ``{"processingTime": "10 seconds"}`` the sink closes
-    its files every 10 s; each file is committed exactly once.
-    """
-    return _bucketed_text(spark, "hourly-files", hour_buckets(_station_stream(spark, data_dir)))
+def _hourly_files(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
+    where = run_dir(spark, name)
+    jobs.run_to_end(start_hourly_files(lines, f"{where}/out", f"{where}/checkpoint",
+                                       jobs.AVAILABLE_NOW))
+    return read_archive(spark, f"{where}/out")
 
 
-def start_hourly_files(calls: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None):
-    """Start the rolling-file job on a stream of typed calls: text lines in one
-    folder per UTC hour of ``call_time``; a new set of files every 10 s by
-    default, each committed once."""
-    return jobs.start(hour_buckets(calls), checkpoint, path=path, fmt="text",
-                      partition_by="bucket", trigger=trigger or {"processingTime": "10 seconds"})
+def call_log_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records as text lines in one folder per UTC hour of ``call_time``."""
+    return _hourly_files(spark, "hourly-files", hour_buckets(_station_stream(spark, data_dir)))
 
 
 def call_log_wall_clock_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +457,7 @@ def call_log_wall_clock_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _station_stream(spark, data_dir).select(
         hour_bucket(F.unix_millis(F.current_timestamp())).alias("bucket"),
         render_station_log().alias("value"))
-    return _bucketed_text(spark, "wall-clock-files", lines)
+    return _hourly_files(spark, "wall-clock-files", lines)
 
 
 # --- restartable jobs ------------------------------------------------------------
@@ -522,12 +523,27 @@ def start_count_hash_upsert(lines: DataFrame, client_factory, checkpoint: str,
 def start_table_append(calls: DataFrame, url: str, checkpoint: str,
                        properties: dict[str, str] | None = None, table: str = "t_station_log",
                        trigger: dict | None = None):
-    """Insert every call record of a stream into a relational table over JDBC."""
-    rows = calls.select("sid", "call_out", "call_in", "call_type", "call_time", "duration")
-    return jobs.start(rows, checkpoint, trigger=trigger or {"processingTime": "1 second"},
+    """Insert every call record of a stream into a relational table over JDBC.
+
+    A batch that is retried after a failure may insert rows again; see
+    :func:`start_table_load`.
+    """
+    return jobs.start(calls.select(*CALL_FIELDS), checkpoint, trigger=trigger or {"processingTime": "1 second"},
                       foreach_batch=jdbc_append_writer(url, table, properties))
 
 
+def start_table_load(calls: DataFrame, connect: Callable[[], Any], job: str, checkpoint: str,
+                     table: str = "t_station_log", trigger: dict | None = None, **options
+                     ) -> StreamingQuery:
+    """Insert every call record of a stream into a relational table exactly once.
+
+    ``connect`` opens a DB-API connection to a database with ``table`` and the
+    ledger of :func:`callstream.sinks.store.ledger_append_writer`, which gets ``options``.
+    """
+    return jobs.start(calls.select(*CALL_FIELDS), checkpoint, trigger=trigger or {"processingTime": "1 second"},
+                      foreach_batch=ledger_append_writer(connect, table, CALL_FIELDS, job, **options))
+
+
 def start_token_publish(lines: DataFrame, bootstrap_servers: str, checkpoint: str,
                         trigger: dict | None = None):
     """Publish every token of a line stream to the output topic, unkeyed."""
@@ -571,11 +587,11 @@ def decoded_pairs(messages: DataFrame) -> DataFrame:
 
 
 def start_message_pairs(spark: SparkSession, bootstrap_servers: str, topic: str,
-                        group_id_prefix: str, out: str, checkpoint: str,
+                        group_id: str, out: str, checkpoint: str,
                         trigger: dict | None = None):
     """Consume a topic as a named consumer group from its latest offsets and
     store the decoded pairs; a restart resumes from the job's checkpoint."""
     msgs = stream_topic(spark, bootstrap_servers, topic, starting_offsets="latest",
-                        group_id_prefix=group_id_prefix)
+                        group_id=group_id)
     return jobs.start(decoded_pairs(msgs), checkpoint, path=out,
                       trigger=trigger or {"processingTime": "1 second"})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def labelled(value: Column | str, label: str) -> Column:
@@ -12,20 +13,18 @@ def labelled(value: Column | str, label: str) -> Column:
     return F.concat(F.lit(f"{label}> "), value.cast("string"))
 
 
-def show_labelled(df: DataFrame, label: str, value: Column | str, rows: int = 20) -> None:
-    """Print up to ``rows`` records of ``df`` under ``label`` on the console.
+def print_labelled(df: DataFrame, label: str, value: Column | str) -> None:
+    """Print every record of ``df`` under ``label`` on the console.
 
-    Only the first ``rows`` records travel to the driver; the output is for
-    watching a job, not for delivery.
+    Records reach the driver one partition at a time.  For delivery, write them to files.
     """
-    df.select(labelled(value, label).alias("line")).show(rows, truncate=False)
+    for row in df.select(labelled(value, label).alias("line")).toLocalIterator():
+        print(row.line)
 
 
 def start_labelled_console(df: DataFrame, label: str, value: Column | str, checkpoint: str,
-                           trigger: dict | None = None, rows: int = 20):
-    """Print a stream's records under ``label`` on the console each trigger
-    (up to ``rows`` per trigger)."""
-    return (df.select(labelled(value, label).alias("line")).writeStream
-            .format("console").option("truncate", "false").option("numRows", rows)
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Print every record of a stream under ``label`` on the console."""
+    return (df.writeStream.foreachBatch(lambda batch, _: print_labelled(batch, label, value))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())

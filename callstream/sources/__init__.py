@@ -19,7 +19,12 @@ from callstream.sources.tables import (
     stream_table,
     table_path,
 )
-from callstream.sources.text import read_text_files, stream_socket_lines, stream_text_files
+from callstream.sources.text import (
+    read_numbered_lines,
+    read_text_files,
+    stream_socket_lines,
+    stream_text_files,
+)
 
 __all__ = [
     "CALL_LOG_LINES_SCHEMA",
@@ -28,6 +33,7 @@ __all__ = [
     "STATION_LOGS_SCHEMA",
     "TEXT_LINES_SCHEMA",
     "WC_HASH_SCHEMA",
+    "read_numbered_lines",
     "read_table",
     "read_text_files",
     "read_topic",

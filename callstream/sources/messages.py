@@ -26,20 +26,21 @@ def stream_topic(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
-    group_id_prefix: str | None = None,
+    group_id: str | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as an unbounded stream.
 
     Offsets are tracked in the query checkpoint, so a restarted query resumes
-    where it stopped.  ``group_id_prefix`` names the consumer group.
+    where it stopped.  ``group_id`` is the exact name of the consumer group; no
+    other query may read with the same one at that time.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
-    if group_id_prefix:
-        reader = reader.option("groupIdPrefix", group_id_prefix)
+    if group_id:
+        reader = reader.option("kafka.group.id", group_id)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(*_KAFKA_COLUMNS, F.col("timestampType").alias("timestamp_type"))

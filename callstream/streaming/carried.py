@@ -75,7 +75,7 @@ class Carry(StatefulProcessor):
 class KeyedScan:
     """An ordered scan per key: ``summary`` aggregates a key's rows of a batch,
     ``merge`` adds that to the carry, and ``finish`` makes the results from the
-    rows and ``key, batch_id, carried``."""
+    rows and ``key, batch_id, carried``; of other keys than these, rows may be left out."""
 
     key: str
     summary: Column
@@ -109,7 +109,8 @@ def intervals(anchor: str = "previous", key: str = "call_out", order: str = "seq
     def finish(rows: DataFrame, carried: DataFrame) -> DataFrame:
         # The carried time is one more row, before all others of its key and batch.
         own = F.struct("batch_id", key).alias("_own")
-        rows = rows.where(F.col(key).isNotNull()).select(order, own, time)
+        rows = (rows.join(carried.select(key, "batch_id"), [key, "batch_id"], "left_semi")
+                .select(order, own, time))
         earlier = carried.where("carried IS NOT NULL").select(
             F.lit(_BEFORE_ALL).alias(order), own, F.col("carried").alias(time))
         both = earlier.unionByName(rows)
@@ -161,7 +162,6 @@ def start_results(spark: SparkSession, scan: KeyedScan, folder: str, deliver: De
         staged = [r.batch_id for r in found.select("batch_id").distinct().collect()]
         if staged:
             rows = found.sparkSession.read.parquet(f"{folder}/rows").where(F.col("batch_id").isin(staged))
-            rows = rows.join(found.select(scan.key, "batch_id"), [scan.key, "batch_id"], "left_semi")
             deliver(scan.finish(rows, found), batch_id)
         found.unpersist()
 

@@ -32,6 +32,7 @@ CASES = [
     (calls.hourly_outcome_counts, calls.HOURLY_OUTCOME_COUNTS_SQL),
     (calls.callee_failure_share, calls.CALLEE_FAILURE_SHARE_SQL),
     (calls.dial_sessions, calls.DIAL_SESSIONS_SQL),
+    (calls.call_record_triage, calls.CALL_RECORD_TRIAGE_SQL),
 ]
 
 

@@ -54,7 +54,7 @@ def test_routes_and_tags(calls):
     routes = split_routes(route_calls(calls))
     assert sorted(r.seq for r in routes["success"].collect()) == [1, 7, 9]
     assert routes["not_success"].count() == 6
-    named = split_routes(route_calls(calls, main="ok", side="rest"), main="ok", side="rest")
+    named = split_routes(route_calls(calls, main="ok", side="rest"), ["ok", "rest"])
     assert (named["ok"].count(), named["rest"].count()) == (3, 6)
     tagged = tag_calls(calls)
     assert sorted(r.seq for r in select_tag(tagged, "Success").collect()) == [1, 7, 9]

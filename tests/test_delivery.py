@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import os
+import sqlite3
 import time
 from datetime import datetime, timezone
 
 import pandas as pd
+import pytest
 
+from callstream.functions.calls import CALL_FIELDS
+from callstream.operators import route_rows, write_routes
 from callstream.plans import streams
+from callstream.sinks.console import start_labelled_console
+from callstream.sinks.store import ledger_append_writer
+from callstream.sources import call_records
+from callstream.streaming import jobs
 
 
 def write_table(folder, name, frame):
@@ -54,15 +62,65 @@ def test_wall_clock_alarm(spark, tmp_path):
     assert got[0].message == f"触发的时间：{got[0].fired_at} 手机号：k1"
 
 
-def test_labelled_console_stream(spark, tmp_path):
-    from callstream.sinks.console import labelled, start_labelled_console
-    from callstream.streaming import jobs
+def test_labelled_console_stream(spark, tmp_path, capsys):
     # Made-up text file to print under a label.
     folder = tmp_path / "in"
     folder.mkdir()
-    (folder / "a.txt").write_text("one\ntwo\n", encoding="utf-8")
+    (folder / "a.txt").write_text("".join(f"line {n}\n" for n in range(50)), encoding="utf-8")
     stream = spark.readStream.text(str(folder))
     query = start_labelled_console(stream, "words", "value", str(tmp_path / "ck"),
                                    trigger={"availableNow": True})
     jobs.run_to_end(query)
-    assert spark.range(1).select(labelled("id", "n")).first()[0] == "n> 0"
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(f"words> line {n}" for n in range(50))
+
+
+def test_four_outputs(spark, tmp_path):
+    rows = [(1, "fail"), (2, "busy"), (3, None), (4, "success"), (5, "FAIL"), (-6, "fail"), (None, "busy")]
+    df = spark.createDataFrame(rows, "n BIGINT, outcome STRING")
+    routed = route_rows(df, {"negative": df.n < 0, "failed": df.outcome == "fail",
+                             "engaged": (df.outcome == "busy") & (df.n > 0), "never": df.n > 99}, "rest")
+    output = write_routes(routed, str(tmp_path / "out"))
+    got = {name: {r.n for r in output(name).collect()}
+           for name in ("negative", "failed", "engaged", "never", "rest")}
+    assert got == {"negative": {-6}, "failed": {1}, "engaged": {2}, "never": set(), "rest": {3, 4, 5, None}}
+
+
+class FailingOnce:
+    """A database connection whose first commit in a task fails after its rows were sent."""
+
+    def __init__(self, path, flag):
+        self.db, self.flag = sqlite3.connect(path, timeout=60), flag
+
+    def cursor(self):
+        return self.db.cursor()
+
+    def commit(self):
+        if not os.path.exists(self.flag):
+            open(self.flag, "w").close()
+            raise ConnectionError("lost the connection")
+        self.db.commit()
+
+    def close(self):
+        self.db.close()
+
+
+def test_table_load_inserts_each_row_once(spark, tmp_path):
+    """Made-up calls, two of them equal, sent again after a failure and after a restart."""
+    path = str(tmp_path / "calls.db")
+    with sqlite3.connect(path) as db:
+        db.execute("CREATE TABLE t_station_log (sid, call_out, call_in, call_type, call_time, duration)")
+        db.execute("CREATE TABLE finished_parts (job, batch_id, part, PRIMARY KEY (job, batch_id, part))")
+    rows = [(f"s{n}", "a", None, "fail", n, 0) for n in range(40)] + [("s1", "a", None, "fail", 1, 0)]
+    batch = call_records(spark, rows).repartition(5)
+    flag = str(tmp_path / "failed")
+    write = ledger_append_writer(lambda: FailingOnce(path, flag), "t_station_log", CALL_FIELDS, "load",
+                                 parts=4, rows_per_insert=3)
+    with pytest.raises(Exception, match="lost the connection"):
+        write(batch, 0)
+    for _ in range(2):
+        write(batch.repartition(3), 0)
+    with sqlite3.connect(path) as db:
+        assert sorted(db.execute("SELECT * FROM t_station_log"), key=str) == sorted(rows, key=str)
+    write(batch, 1)
+    with sqlite3.connect(path) as db:
+        assert db.execute("SELECT count(*) FROM t_station_log").fetchone() == (82,)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from callstream.operators import tokenize, word_count
-from callstream.sources import read_text_files, stream_text_files
+from callstream.plans.calls import ingest_files
+from callstream.sources import read_numbered_lines, read_text_files, stream_text_files
 from callstream.streaming import jobs
 
 
@@ -55,3 +58,43 @@ def test_stream_reads_files_with_old_dates(spark, tmp_path):
     weeks_ago = time.time() - 30 * 86400
     os.utime(late, (weeks_ago, weeks_ago))
     assert run() == ["lamp", "moss"]
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Makes Spark read files of a few hundred bytes in several splits."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_line_numbers_over_several_splits(spark, tmp_path, small_splits):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up lines: many short ones, empty ones, one longer than a split, CR inside and at the end.
+    long = [*[f"line {n}" for n in range(200)], "", "", "x" * 1000, "a\rb\r", "", "end"]
+    texts = {"long.log": long, "one.log": ["only line"], "empty.log": [], "blank.log": [""]}
+    for name, lines in texts.items():
+        (folder / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    df = read_numbered_lines(spark, str(folder))
+    assert spark.read.option("lineSep", "\n").text(str(folder)).rdd.getNumPartitions() > 4
+    got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.value) for r in df.collect())
+    assert got == sorted((name, n, line) for name, lines in texts.items()
+                         for n, line in enumerate(lines, 1))
+
+
+def test_ingest_of_raw_files(spark, tmp_path, small_splits):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up call-log lines; every seventh one does not parse.
+    lines = [f"s,{n},b,fail,{n},0" if n % 7 else f"bad {n}" for n in range(1, 101)]
+    (folder / "a.log").write_text("\n".join(lines) + "\n")
+    calls, rejects = ingest_files(spark, str(folder), str(tmp_path / "out"))
+    assert sorted((r.line_no, r.call_out, r.call_time) for r in calls.collect()) == [
+        (n, str(n), n) for n in range(1, 101) if n % 7]
+    assert sorted((r.line_no, r.value) for r in rejects.collect()) == [
+        (n, f"bad {n}") for n in range(7, 101, 7)]
+    with pytest.raises(Exception, match="unparseable call-log line: path=.*a.log line_no="):
+        ingest_files(spark, str(folder), str(tmp_path / "strict"), strict=True)

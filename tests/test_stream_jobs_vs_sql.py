@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import codecs
+from datetime import date, timedelta
 
 import duckdb
 import pytest
 
-from callstream.plans import calls, streams, words
+from callstream.plans import calls, reports, streams, words
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -78,6 +79,24 @@ def test_message_word_count_and_publish(spark, small_dir):
         w: list(range(1, n + 1)) for w, n in want.items()}
 
 
+def test_trending_words_of_messages(spark, small_dir):
+    rows = duck(small_dir).sql(
+        "SELECT epoch_us(timestamp) // 86400000000, value FROM inbound_messages "
+        "WHERE topic = 'words-in' AND value IS NOT NULL").fetchall()
+    counts = {}
+    for day, value in rows:
+        for word in filter(None, _text(value).split(" ")):
+            counts.setdefault(day, {}).setdefault(word, 0)
+            counts[day][word] += 1
+    want = []
+    for day, words_then in counts.items():
+        rises = sorted((counts.get(day - 1, {}).get(w, 0) - n, w, n) for w, n in words_then.items())
+        want += [(date(1970, 1, 1) + timedelta(days=day), rank, w, n, -fall)
+                 for rank, (fall, w, n) in enumerate([r for r in rises if r[0] < 0][:20], 1)]
+    got = reports.message_trending_words(spark, small_dir).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and got
+
+
 def test_message_call_ingest_and_alarm(spark, small_dir):
     con = duck(small_dir)
     rows = [(p, o, _text(v)) for p, o, k, v in _messages(small_dir, "station-calls")]
