@@ -10,12 +10,17 @@ pending at a calm point, so a change on one side never alters the other.
 The result is a log of changes: an alarm is raised (``change`` 1) or, when a
 late call shows that the failure was resolved in time, withdrawn (-1).  After
 any number of batches the standing alarms are those of one replay over all
-calls.
+calls that were not later than an agreed delay.
+
+Every few batches the calls that can still matter are merged: those of each callee
+since its last calm point before that delay.  So a batch reads a bounded number of
+folders, and calls that are settled are not read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +30,9 @@ from callstream.sinks.console import labelled
 from callstream.sinks.files import read_batches
 
 HOUR_MS = 3_600_000
+#: How late a call may arrive, and after how many batches calls are merged.
+MAX_DELAY_MS = 7 * 24 * HOUR_MS
+MERGE_EVERY = 64
 _MIN_LONG = -(1 << 63)
 CHANGES_SCHEMA = "call_in STRING, fired_at BIGINT, message STRING, change INT, batch_id INT"
 
@@ -91,6 +99,33 @@ def _within(alarms: DataFrame, bounds: DataFrame, timeout_ms: int) -> DataFrame:
             .select("call_in", "fired_at", "change"))
 
 
+def _folders(spark: SparkSession, folder: str, merged: str, batch_ids: range, schema: str) -> DataFrame:
+    """What the batches ``batch_ids`` stored in ``folder``, and what was merged before them."""
+    paths = [f"{folder}/batch_id={n}" for n in batch_ids]
+    found = [spark.read.schema(schema).parquet(path) for path in paths]
+    if batch_ids.start:
+        found.append(spark.read.schema(schema).parquet(f"{merged}/batch_id={batch_ids.start - 1}"))
+    return reduce(DataFrame.union, found, spark.createDataFrame([], schema))
+
+
+def _merge(calls: DataFrame, changes: DataFrame, settled: int, timeout_ms: int, root: str,
+           batch_id: int) -> None:
+    """Store the calls and alarms of each callee from its last calm point before the
+    hour ``settled`` on.  Whatever changes later, nothing before that point does."""
+    hours = calls.select("call_in").distinct().withColumn("hour", F.lit(settled).cast("long"))
+    start = F.col("hour") * HOUR_MS + F.col("from_ms")
+    starts = (_bounded_hours(calls, hours, timeout_ms).groupBy(F.col("call_in").alias("callee"))
+              .agg(F.min(start).alias("start")))
+    live = calls.join(starts, (F.col("call_in") == F.col("callee")) & (F.col("call_time") >= F.col("start")))
+    (live.select(*calls.columns).hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+     .parquet(f"{root}/merged-calls/batch_id={batch_id}"))
+    standing = changes.groupBy("call_in", "fired_at").agg(F.sum("change").cast("int").alias("change"))
+    (standing.where("change <> 0")
+     .join(starts, (F.col("call_in") == F.col("callee")) & (F.col("fired_at") - timeout_ms >= F.col("start")))
+     .select("call_in", "fired_at", "change").write.mode("overwrite")
+     .parquet(f"{root}/merged-alarms/batch_id={batch_id}"))
+
+
 def alarm_batches(
     output: str,
     state: str,
@@ -98,15 +133,22 @@ def alarm_batches(
     timeout_ms: int = 5000,
     rows_per_block: int | None = None,
     print_label: str | None = None,
+    max_delay_ms: int = MAX_DELAY_MS,
+    merge_every: int = MERGE_EVERY,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that keeps the alarms over a stream of typed
     calls up to date; :func:`standing_alarms` reads them.
 
-    Changes go to ``output/batch_id=<n>``.  ``state`` holds the calls, by day,
-    and the event clock: the largest call time so far, up to which deadlines
-    fire.  With ``print_label``, every raised alarm is also written as a line
-    of text under that label, to ``<output>-labelled/batch_id=<n>``.  Calls
-    without a callee only move the clock.  ``timeout_ms`` is at most one hour.
+    Changes go to ``output/batch_id=<n>``.  ``state`` holds the calls that can still
+    matter, by day, and the event clock: the largest call time so far, up to which
+    deadlines fire.  Calls from hours that lie ``max_delay_ms`` or more behind the
+    clock of the batches before come too late: they are stored in
+    ``<output>-late/batch_id=<n>`` and change nothing.  ``merge_every`` bounds the
+    number of folders that a batch reads.
+
+    With ``print_label``, every raised alarm is also written as a line of text under
+    that label, to ``<output>-labelled/batch_id=<n>``.  Calls without a callee only
+    move the clock.  ``timeout_ms`` is at most one hour.
     """
     if not 0 < timeout_ms < HOUR_MS:
         raise ValueError("timeout_ms must be positive and below one hour")
@@ -114,35 +156,41 @@ def alarm_batches(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = F.col("batch_id") < batch_id
-        clock = (read_batches(spark, f"{root}/clock", "clock BIGINT, batch_id INT")
-                 .where(earlier).agg(F.max("clock")).first()[0])
+        clock = (spark.read.schema("clock BIGINT").parquet(f"{root}/clock/batch_id={batch_id - 1}")
+                 .first()[0] if batch_id else None)
         newest = batch.agg(F.max("call_time")).first()[0]
         horizon = max((t for t in (clock, newest) if t is not None), default=None)
+        settled = _MIN_LONG // HOUR_MS if clock is None else (clock - max_delay_ms) // HOUR_MS
         rows = (batch.where(F.col("call_in").isNotNull())
                 .select("call_in", "call_time", *order, "call_type",
                         _hour("call_time").alias("hour"))
                 .withColumn("day", _day("hour")))
-        (rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-         .parquet(f"{root}/calls/batch_id={batch_id}"))
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-        calls = (read_batches(spark, f"{root}/calls", f"{fields}, batch_id INT")
-                 .where(F.col("batch_id") <= batch_id))
-
-        touched = F.col("batch_id") == batch_id
+        if clock is not None:
+            (rows.where(F.col("hour") < settled).write.mode("overwrite")
+             .parquet(f"{output}-late/batch_id={batch_id}"))
+        (rows.where(F.col("hour") >= settled).hint("rebalance", "day").write.mode("overwrite")
+         .partitionBy("day").parquet(f"{root}/calls/batch_id={batch_id}"))
+
+        # All earlier batches are complete, so which folders there are follows from the number.
+        first = batch_id // merge_every * merge_every
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        new = spark.read.schema(schema).parquet(f"{root}/calls/batch_id={batch_id}")
+        known = _folders(spark, f"{root}/calls", f"{root}/merged-calls", range(first, batch_id), schema)
+        calls = known.union(new)
+        changed = new.select("call_in", "hour")
         if clock is not None:
             waiting = max(clock - timeout_ms, _MIN_LONG)
-            touched |= ((F.col("day") >= waiting // HOUR_MS // 24)
-                        & (F.col("call_time") > F.lit(waiting)))
-        changed = calls.where(touched).select("call_in", "hour").distinct()
-        bounds = _bounded_hours(calls, changed, timeout_ms)
+            changed = changed.union(
+                known.where((F.col("day") >= waiting // HOUR_MS // 24)
+                            & (F.col("call_time") > F.lit(waiting))).select("call_in", "hour"))
+        bounds = _bounded_hours(calls, changed.distinct(), timeout_ms)
         replayed = alarm_events(_calls_in(calls, bounds), order=order, timeout_ms=timeout_ms,
                                 horizon=horizon, rows_per_block=rows_per_block)
         now = replayed.where(F.col("fired_at").isNotNull()).withColumn("change", F.lit(1))
-        before = (read_batches(spark, output, CHANGES_SCHEMA).where(earlier)
-                  .withColumn("change", -F.col("change")))
-        fields = ("call_in", "fired_at", "change")
-        changes = (_within(now.select(*fields).union(before.select(*fields)), bounds, timeout_ms)
+        fields = "call_in STRING, fired_at BIGINT, change INT"
+        raised = _folders(spark, output, f"{root}/merged-alarms", range(first, batch_id), fields)
+        before = raised.withColumn("change", -F.col("change"))
+        changes = (_within(now.select(*before.columns).union(before), bounds, timeout_ms)
                    .groupBy("call_in", "fired_at").agg(F.sum("change").cast("int").alias("change"))
                    .where(F.col("change") != 0)
                    .select("call_in", "fired_at", alarm_message().alias("message"), "change"))
@@ -152,6 +200,9 @@ def alarm_batches(
             (spark.read.schema(changes.schema).parquet(folder).where(F.col("change") > 0)
              .select(labelled("message", print_label).alias("line")).write.mode("overwrite")
              .text(f"{output}-labelled/batch_id={batch_id}"))
+        if batch_id % merge_every == merge_every - 1:
+            latest = spark.read.schema(fields).parquet(folder)
+            _merge(calls, raised.union(latest), settled, timeout_ms, root, batch_id)
         (spark.createDataFrame([(horizon,)], "clock BIGINT").write.mode("overwrite")
          .parquet(f"{root}/clock/batch_id={batch_id}"))
 

@@ -277,12 +277,12 @@ def made_up_calls(seed):
     return [(seq, *call) for seq, call in enumerate(calls)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_alarms_over_batches_equal_one_replay(spark, tmp_path, seed):
+@pytest.mark.parametrize("seed,merge_every", [(1, 64), (2, 2)])
+def test_alarms_over_batches_equal_one_replay(spark, tmp_path, seed, merge_every):
     schema = "seq BIGINT, call_in STRING, call_time BIGINT, call_type STRING"
     calls = made_up_calls(seed)
     process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
-                            print_label="late")
+                            print_label="late", merge_every=merge_every)
     cuts = [0, 900, 1700, 1700, 2100, len(calls)]  # the third batch is empty
     for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
         process(spark.createDataFrame(calls[a:b], schema), n)
@@ -295,6 +295,31 @@ def test_alarms_over_batches_equal_one_replay(spark, tmp_path, seed):
     assert spark.read.text(str(tmp_path / "out-labelled")).count() == raised > 20
 
 
+def test_settled_calls_are_dropped(spark, tmp_path):
+    """Made-up calls that move on by an hour a batch; calls may be two hours late."""
+    draw = random.Random(3)
+    schema = "seq BIGINT, call_in STRING, call_time BIGINT, call_type STRING"
+    process = alarm_batches(output=str(tmp_path / "out"), state=str(tmp_path / "state"),
+                            max_delay_ms=2 * 3_600_000, merge_every=3)
+    on_time, late, clock = [], 0, None
+    for n in range(8):
+        batch = [(100 * n + k, draw.choice("xyz"), n * 3_600_000 + draw.randint(-12_000_000, 3_600_000),
+                  draw.choice(["fail", "fail", "busy"])) for k in range(50)]
+        # One callee fails every 4 seconds without a pause, so it is calm only at its start.
+        batch += [(100 * n + 50 + k, "busy", n * 3_600_000 + k * 4000, "fail") for k in range(900)]
+        process(spark.createDataFrame(batch, schema), n)
+        ok = [c for c in batch if clock is None or c[2] // 3_600_000 >= (clock - 7_200_000) // 3_600_000]
+        late += len(batch) - len(ok)
+        on_time += ok
+        clock = max([clock or 0, *[c[2] for c in batch]])
+    got = sorted(tuple(r) for r in standing_alarms(spark, str(tmp_path / "out")).collect())
+    want = unresolved_failures(spark.createDataFrame(on_time, schema), horizon=clock)
+    assert got == sorted(tuple(r) for r in want.collect())
+    assert spark.read.parquet(str(tmp_path / "out-late")).count() == late > 0
+    merged = spark.read.parquet(str(tmp_path / "state" / "merged-calls" / "batch_id=5"))
+    assert 0 < merged.where("call_in <> 'busy'").count() < sum(c[1] != "busy" for c in on_time) / 2
+
+
 def test_totals_are_published_last(spark):
     # Made-up counts of two words, in mixed order.
     rows = [("t", w.encode(), str(n).encode()) for n in range(12, 0, -1) for w in ("a", "b")
