@@ -28,9 +28,9 @@ from callstream.session import run_dir
 #: Words of a shingle, and the least similarity in per cent.
 WIDTH = 5
 PERCENT = 80
-#: Shingles that are ranked as common, at most.  Their choice changes only
-#: which documents meet in a tile, never the result.
-COMMON = 100_000
+#: Shingles that are ranked by how common they are, about.  Their choice changes
+#: only which documents meet in a tile, never the result.
+COMMON = 500_000
 #: Bits of the smallest bitmap; larger sets get two to four bits a shingle.
 BITS = 2048
 
@@ -76,25 +76,36 @@ def differing_bits(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
-    """The shingles that most documents hold, sorted, at most ``most``.
+def common_shingles(docs: DataFrame, most: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several different documents hold, sorted, and in how many they
+    were seen; about the ``most`` common ones.
 
-    Each task counts over the documents it reads together and passes on what
-    it met more than once.
+    Each task counts over 2000 documents at a time and passes on what it met more
+    than once, so a shingle of few documents may go unseen.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
-            sets = shingle_sets(batch.column(0))
-            value, count = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]),
+            sets = {values.tobytes(): values for values in shingle_sets(batch.column(0))}
+            value, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]),
                                      return_counts=True)
-            often = count > max(4, batch.num_rows // 1000)
+            often = count > 1
             yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)),
                                               pa.array(count[often])], ["shingle", "n"])
 
-    top = (docs.select("text").mapInArrow(rows, "shingle LONG, n LONG").groupBy("shingle")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most)
-           .select("shingle").toArrow())
-    return np.sort(top["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+    counts = store(docs.select("text").mapInArrow(rows, "shingle LONG, n LONG").groupBy("shingle")
+                   .agg(F.sum("n").alias("n")), run_dir(docs.sparkSession, "shingle-counts"), "counts")
+    # Few counts are large, so one row for each power of two tells where to cut.
+    power = F.floor(F.log2("n"))
+    least, total = 0, 0
+    for r in counts.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        total += r["count"]
+        if total > most:
+            least = r["power"] + 1
+            break
+    top = counts.where(power >= least).toArrow()
+    value = top["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(value)
+    return value[order], top["n"].to_numpy()[order]
 
 
 def profiles(docs: DataFrame, percent: int = PERCENT, most: int = COMMON) -> DataFrame:
@@ -102,6 +113,13 @@ def profiles(docs: DataFrame, percent: int = PERCENT, most: int = COMMON) -> Dat
     fingerprint of the whole set, the rarest shingles and the bitmap."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, most))
 
+    def rarest_first(values: np.ndarray) -> np.ndarray:
+        known, counts = common.value
+        if not len(known):
+            return values
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        return values[np.argsort(np.where(known[at] == values, counts[at], 0), kind="stable")]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole, rarest, bitmaps, sizes = [], [], [], []
@@ -112,9 +130,7 @@ def profiles(docs: DataFrame, percent: int = PERCENT, most: int = COMMON) -> Dat
                 whole.append(int(mixed.sum(dtype=np.uint64).view(np.int64)) if size else 0)
                 # One more than may be missing from a set that is similar enough.
                 need = size - math.ceil(size * percent / 100) + 1 if size else 0
-                often = np.isin(values, common.value, assume_unique=True)
-                rare = np.concatenate([values[~often], values[often]])[:need]
-                rarest.append(rare.view(np.int64))
+                rarest.append(rarest_first(values)[:need].view(np.int64))
                 bitmaps.append(bitmap(values))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()),
