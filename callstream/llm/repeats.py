@@ -6,14 +6,16 @@ times the corpus, so suffixes start only at anchors: the positions whose hashed
 64-byte string is the smallest among neighbouring ones.  Every string of 200
 bytes holds an anchor, and equal strings hold it at the same place.
 
-The suffixes at anchors that occur more than once are sorted by Spark.  A scan
+What stands around an anchor is known by its digest, and its bytes are only read
+again, once for all equal surroundings, where an anchor has different ones.  The
+suffixes at these anchors are sorted by Spark.  A scan
 over neighbours with a stack then walks the tree of common-prefix intervals:
 the suffixes of an interval share a prefix, and their left contexts show which
 of them extend to the left alike.  Each group that is long enough together is a
 maximal repeat, reported with all its occurrences.
 
-An anchor that occurs very often would bring too many suffixes into one task.
-There, every string of 200 bytes around an occurrence is counted by its digest.
+An anchor with very many different surroundings would bring too many suffixes into
+one task.  There, every string of 200 bytes around it is counted by its digest.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from callstream.session import run_dir
 #: Bytes of a repeated string, and of the string that is hashed at an anchor.
 LENGTH = 200
 ANCHOR = 64
-#: Occurrences of an anchor whose suffixes one task sorts.
+#: Different surroundings of an anchor whose suffixes one task sorts.
 MANY = 1000
 
 
@@ -96,26 +98,24 @@ def maximal_repeats(suffixes: list[bytes], lefts: list[bytes], copies: list[int]
     return left, right
 
 
-def _contexts(hits: DataFrame, texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``doc_id, at, anchor, busy, before, after`` for every hit: the text around it."""
-    wide = hits.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor", "busy")).alias("hits")).join(
+def _with_bytes(contexts: DataFrame, texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Add ``before`` (backwards) and ``after``, the text around ``doc_id, at``."""
+    names = ["anchor", "context", "copies", "busy"]
+    wide = contexts.groupBy("doc_id").agg(F.collect_list(F.struct("at", *names)).alias("places")).join(
         texts, "doc_id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, found, text in zip(*[batch.column(n) for n in ("doc_id", "hits", "text")]):
-                data, found = text.as_py().encode(), found.as_py()
-                place = [h["at"] for h in found]
+            for text, places in zip(batch.column("text").cast(pa.large_binary()), batch.column("places")):
+                data = text.as_py()
+                own = places.values.flatten()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(found), pa.int64()), pa.array(place, pa.int32()),
-                     pa.array([h["anchor"] for h in found], pa.int64()),
-                     pa.array([h["busy"] for h in found], pa.bool_()),
-                     pa.array([data[max(0, p - length + anchor):p][::-1] for p in place]),
-                     pa.array([data[p:p + length] for p in place])],
-                    ["doc_id", "at", "anchor", "busy", "before", "after"])
+                    [*own[1:], pa.array([data[max(0, p - length + anchor):p][::-1] for p in own[0].to_pylist()]),
+                     pa.array([data[p:p + length] for p in own[0].to_pylist()])],
+                    [*names, "before", "after"])
 
-    return wide.select("doc_id", "hits", "text").mapInArrow(
-        rows, "doc_id LONG, at INT, anchor LONG, busy BOOLEAN, before BINARY, after BINARY")
+    return wide.select("text", "places").mapInArrow(
+        rows, "anchor LONG, context BINARY, copies LONG, busy BOOLEAN, before BINARY, after BINARY")
 
 
 def counted_repeats(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -134,12 +134,12 @@ def counted_repeats(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
                 digests = [blake2b(text[len(before) - k:len(before) - k + length], digest_size=16).digest()
                            for k in left]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([context] * len(left), pa.int64()), pa.array(left, pa.int32()),
+                    [pa.array([context] * len(left), pa.binary()), pa.array(left, pa.int32()),
                      pa.array(digests, pa.binary()), pa.array([copies] * len(left), pa.int64())],
                     ["context", "left", "digest", "copies"])
 
     found = contexts.select("context", "before", "after", "copies").mapInArrow(
-        strings, "context LONG, left INT, digest BINARY, copies LONG")
+        strings, "context BINARY, left INT, digest BINARY, copies LONG")
     repeated = found.groupBy("digest", "left").agg(F.sum("copies").alias("n")).where("n > 1")
     return found.join(repeated, ["digest", "left"], "left_semi").groupBy("context").agg(
         F.max("left").alias("left"), (F.lit(length) - F.min("left")).alias("right"))
@@ -158,20 +158,30 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
             for first, last, data, offsets in text_slices(batch.column(1)):
                 at, value = anchors(data, offsets, length, anchor)
                 row = np.searchsorted(offsets, at, side="right") - 1
+                left = np.minimum(at - offsets[row], length - anchor)
+                right = np.minimum(offsets[row + 1] - at, length)
+                text = data.tobytes()
+                context = [blake2b(text[p - x:p + y], digest_size=16, salt=bytes([x])).digest()
+                           for p, x, y in zip(at.tolist(), left.tolist(), right.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first:last][row]), pa.array((at - offsets[row]).astype(np.int32)),
-                     pa.array(value.view(np.int64))], ["doc_id", "at", "anchor"])
+                     pa.array(value.view(np.int64)), pa.array(context, pa.binary()),
+                     pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32))],
+                    ["doc_id", "at", "anchor", "context", "left", "right"])
 
-    found = texts.mapInArrow(find, "doc_id LONG, at INT, anchor LONG")
-    shared = found.groupBy("anchor").count().where("count > 1").select(
-        "anchor", (F.col("count") > many).alias("busy"))
+    found = texts.mapInArrow(find, "doc_id LONG, at INT, anchor LONG, context BINARY, left INT, right INT")
+    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     hits = store(found.join(shared, "anchor"), folder, "hits")
-    around = _contexts(hits, texts, length, anchor).withColumn(
-        "context", F.xxhash64("before", "after"))
-    around = store(around, folder, "contexts")
-    contexts = around.groupBy("busy", "anchor", "after", "before").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("context").alias("context"))
-    suffixes = (contexts.where("NOT busy").drop("busy")
+    # Equal surroundings are compared as one, which stands where the first was met.
+    contexts = store(hits.groupBy("anchor", "context").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "at", "left", "right")]),
+        folder, "contexts")
+    several = contexts.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > many).alias("busy"))
+    copied = (contexts.where((F.col("copies") > 1) & (F.col("left") + F.col("right") >= length))
+              .select("context", "left", "right"))
+    different = store(_with_bytes(contexts.join(several, "anchor"), texts, length, anchor), folder, "different")
+    suffixes = (different.where("NOT busy").select("anchor", "after", "before", "copies", "context")
                 .repartition("anchor").sortWithinPartitions("anchor", "after"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +193,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
             keep = [(c, x, y) for c, x, y in zip(context, left, right) if x + y >= length]
             columns = list(zip(*keep)) or [[]] * 3
             return pa.RecordBatch.from_arrays(
-                [pa.array(v, k) for v, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
+                [pa.array(v, k) for v, k in zip(columns, (pa.binary(), pa.int32(), pa.int32()))],
                 ["context", "left", "right"])
 
         for batch in batches:
@@ -195,9 +205,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         if group:
             yield done()
 
-    repeats = suffixes.mapInArrow(scan, "context LONG, left INT, right INT").union(
-        counted_repeats(contexts.where("busy"), length))
-    return around.select("doc_id", "at", "context").join(repeats, "context").select(
+    repeats = (suffixes.mapInArrow(scan, "context BINARY, left INT, right INT")
+               .union(counted_repeats(different.where("busy"), length)).union(copied)
+               .groupBy("context").agg(F.max("left").alias("left"), F.max("right").alias("right")))
+    return hits.select("doc_id", "at", "context").join(repeats, "context").select(
         "doc_id", (F.col("at") - F.col("left")).alias("first"),
         (F.col("at") + F.col("right")).alias("last"))
 
