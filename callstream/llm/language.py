@@ -9,14 +9,12 @@ the guess is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callstream.llm.text import fold, read_documents
@@ -34,27 +32,24 @@ NARROW = 0.004
 #: Language of a text without letters.
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def dictionaries(docs: DataFrame, usable: Column,
                  per_language: int = DOCS_PER_LANGUAGE) -> dict[str, bytes]:
     """Raw-content dictionary of every non-null ``lang`` among the ``usable`` rows.
 
     The documents of a language are those with the smallest hash of their id,
-    so the choice is the same in every run; only their ids are ranked.
+    so the choice is the same in every run.  Spark cuts each task's rows to the first
+    ranks before they are shuffled.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    langs = sorted(r[0] for r in known.select("lang").distinct().collect())
-    if not langs:
-        return {}
-    ids = reduce(DataFrame.unionByName, [
-        known.where(F.col("lang") == lang).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(per_language) for lang in langs]).distinct()
-    rows = known.join(F.broadcast(ids), "doc_id").select("doc_id", "lang", "text").collect()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+            # A document never fills more than a whole dictionary.
+            .select("doc_id", "lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+            .collect())
     share = DICTIONARY_BYTES // per_language
     out: dict[str, bytes] = {}
-    for lang in langs:
+    for lang in sorted({r["lang"] for r in rows}):
         own = sorted((r["doc_id"], r["text"].lower().encode()) for r in rows if r["lang"] == lang)
         # What short documents leave of their share goes to the longer ones.
         spare = sum(max(0, share - len(text)) for _, text in own)
@@ -86,7 +81,7 @@ def identify(docs: DataFrame, books: dict[str, bytes], keep: list[str],
     langs = list(books)
 
     def guess(text: str | None, tools) -> tuple[str, float, bool]:
-        if not text or not langs or not _LETTER.search(text):
+        if not text or not langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         data = text.lower().encode()
         sizes = np.array([sum(len(tool.compress(data[k:k + PIECE])) for k in range(0, len(data), PIECE))

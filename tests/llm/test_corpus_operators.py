@@ -120,7 +120,7 @@ def test_frequent_anchors_are_not_scanned_by_one_task(spark, docs, monkeypatch):
     scan = repeats.maximal_repeats
 
     def bounded(suffixes, *rest):
-        assert len(suffixes) <= 10
+        assert 1 < len(suffixes) <= 10
         return scan(suffixes, *rest)
 
     monkeypatch.setattr(repeats, "maximal_repeats", bounded)
@@ -253,6 +253,20 @@ def test_held_out_accuracy(spark, small_dir):
     assert held.selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.93
 
 
+def test_languages_of_odd_texts(spark):
+    """Made-up texts; digits, fractions and Roman numerals are no letters."""
+    rows = [(n, "la casa de la montaña " * 20 if n % 2 else "the house on the old hill " * 20,
+             "es" if n % 2 else "en") for n in range(20)]
+    df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    books = language.dictionaries(df, df.doc_id >= 0, per_language=5)
+    assert list(books) == ["en", "es"] and max(map(len, books.values())) <= language.DICTIONARY_BYTES
+    odd = ["½ ² 7", "Ⅷ", "", None, "_!", "the old house", "la montaña", "漢"]
+    got = language.identify(spark.createDataFrame(list(enumerate(odd)), "doc_id BIGINT, text STRING"),
+                            books, ["doc_id"]).collect()
+    assert [r.lang_pred for r in sorted(got)][:7] == ["und"] * 5 + ["en", "es"]
+    assert sorted(got)[7].lang_pred in books
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (exact_dedup.mark_copies, shingle_join.similar_groups, repeats.remove_repeats,
