@@ -35,7 +35,7 @@ SEQUENCE = 4096
 #: Id after the last token of every document.
 END_ID = 1
 #: Words a task remembers the ids of, at most; then it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Groups that the pieces of one length are numbered in.
 GROUPS = 256
 
