@@ -129,7 +129,7 @@ WHERE interval_ms IS NOT NULL AND interval_ms <> 0
 """
 
 
-def _alarm_sql(calls: str, order: str, timeout_ms: int = 5000) -> str:
+def alarm_sql(calls: str, order: str, timeout_ms: int = 5000) -> str:
     # Copies of a row (equal in every column) change nothing in the alarm rule,
     # so the recursion runs over distinct rows; that keeps its order total.
     return f"""
@@ -172,8 +172,8 @@ SELECT seq, call_in, row_number() OVER (PARTITION BY call_in ORDER BY seq) AS ca
 FROM station_logs WHERE call_in IS NOT NULL
 """
 
-FAILURE_ALARM_SQL = _alarm_sql("SELECT * FROM station_logs", "seq")
-FAILURE_ALARM_JOB_SQL = _alarm_sql(CALL_LOG_INGEST_SQL, "seq")
+FAILURE_ALARM_SQL = alarm_sql("SELECT * FROM station_logs", "seq")
+FAILURE_ALARM_JOB_SQL = alarm_sql(CALL_LOG_INGEST_SQL, "seq")
 
 
 # --- jobs ----------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callstream.operators.words import running_word_count, tokenize
@@ -58,6 +58,16 @@ SELECT coalesce(s.word, c.word) AS word, coalesce(s.cnt, 0) + coalesce(c.cnt, 0)
 FROM saved_counts s FULL OUTER JOIN ({NONEMPTY_WORD_COUNT_SQL}) c ON s.word = c.word
 """
 
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT path, unnest(string_split(value, ' ')) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS cnt FROM t WHERE word <> '' GROUP BY path, word),
+w AS (SELECT *, round(cnt * ln((SELECT count(DISTINCT path) FROM text_lines)
+                               / count(*) OVER (PARTITION BY word)), 6) AS weight FROM c),
+r AS (SELECT path, row_number() OVER (PARTITION BY path ORDER BY weight DESC, word)::INT AS rank,
+             word, cnt, weight FROM w WHERE weight > 0)
+SELECT * FROM r WHERE rank <= 10
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines").select("line_id", "value")
@@ -104,3 +114,29 @@ SELECT coalesce(c.word, h.field) AS field,
        CASE WHEN c.word IS NOT NULL THEN CAST(c.cnt AS VARCHAR) ELSE h.value END AS value
 FROM wc_hash h FULL OUTER JOIN ({WORD_COUNT_SQL}) c ON h.field = c.word
 """
+
+
+def keywords(tokens: DataFrame, files: int, top: int = 10) -> DataFrame:
+    """The ``top`` words of each file that set it apart most: ``path, rank,
+    word, cnt, weight``.
+
+    ``tokens`` has ``path, word``.  A word weighs its count in the file times
+    the logarithm of all ``files`` over those that hold it, so a word of every
+    file never counts.  Equal weights rank by word in code point order.
+    """
+    counts = tokens.groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    weight = F.round(F.col("cnt") * F.log(F.lit(files) / F.col("held")), 6)
+    weighed = (counts.join(spread.where(F.col("held") < files), "word")
+               .withColumn("weight", weight).where("weight > 0"))
+    # Spark cuts each task's rows to the first ranks before they are shuffled by file.
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("weight"), "word"))
+    return weighed.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "path", "rank", "word", "cnt", "weight")
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that describe each text file best."""
+    lines = read_table(spark, data_dir, "text_lines")
+    files = lines.agg(F.count_distinct("path")).first()[0]
+    return keywords(tokenize(lines, keep=("path",), drop_empty=True), files)
