@@ -7,8 +7,8 @@ marks what is only reported, and one marks whether somebody is addressed.  A
 clause weighs what its strongest insult or threat weighs after these marks,
 and the weights of all clauses give the score of the text.
 
-Stems of insults are partly given (English) and partly learned from labelled
-documents, which is how other languages are covered.
+The lexicon covers English, French, German and Spanish.  Further stems of
+insults are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -30,13 +30,40 @@ TRAIN_ROWS = 5_000
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 
-#: Stems of common English insults and their weight.
-INSULTS = dict.fromkeys(["idiot", "imbecile", "moron", "scum", "stupid", "worthless"], 4.0)
-#: Verbs that threaten when somebody is their target.
-THREATS = dict.fromkeys(["destroy", "hurt", "kill", "murder", "strangle"], 4.0)
-TARGETS = {"you", "your", "yourself", "him", "her", "them", "he", "she", "they"}
-NEGATIONS = {"not", "no", "never", "nobody", "isn't", "aren't", "don't", "won't", "cannot"}
-REPORTS = {"said", "says", "called", "calls", "wrote", "writes", "quoted", "claimed", "reported"}
+# The lexicon in English, French, German and Spanish.  One table serves all
+# texts, so a text needs no language and may mix several.
+#: Stems of common insults and their weight.
+INSULTS = dict.fromkeys([
+    "idiot", "imbecile", "moron", "scum", "stupid", "worthless",
+    "abruti", "connard", "crétin", "imbécile",
+    "abschaum", "arschloch", "dummkopf", "trottel",
+    "estúpid", "gilipollas", "imbécil"], 4.0)
+#: Stems of verbs that threaten when somebody is their target.
+THREATS = dict.fromkeys([
+    "destroy", "hurt", "kill", "murder", "strangle",
+    "assassiner", "détruir", "étrangler", "tuer",
+    "ermorde", "erwürge", "töte", "umbring", "vernichte",
+    "asesinar", "destruir", "estrangular", "matar"], 4.0)
+#: Words for somebody who is addressed or meant.
+TARGETS = set(
+    "you your yourself him her them he she they "
+    "tu toi te vous ton ta votre lui eux il elle ils elles "
+    "du dich dir dein deine ihr euch ihn ihm ihnen er sie "
+    "tú ti usted ustedes vosotros tus él ella ellos ellas".split())
+NEGATIONS = set(
+    "not no never nobody isn't aren't don't won't cannot "
+    "pas jamais aucun aucune personne "
+    "nicht kein keine keinen nie niemals niemand "
+    "nunca jamás ningún ninguna nadie".split())
+#: Verbs that open reported speech.
+REPORTS = set(
+    "said says called calls wrote writes quoted claimed reported "
+    "dit disait écrit appelé affirme prétend "
+    "sagte sagt schrieb schreibt nannte nennt behauptet "
+    "dijo dice escribió escribe llamó llama afirma".split())
+
+#: Letters of a stem, at most.
+LONGEST_STEM = 16
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "ITYNRO"
 #: Words after a negation that it still covers.
@@ -61,7 +88,7 @@ def read_symbols(words: Iterable[str], insults: dict[str, float],
         elif word in REPORTS:
             out.append((REPORT, 0.0))
         else:
-            stems = [word[:n] for n in range(len(word), 2, -1)]
+            stems = [word[:n] for n in range(min(len(word), LONGEST_STEM), 2, -1)]
             insult = max((insults.get(s, 0.0) for s in stems), default=0.0)
             threat = max((threats.get(s, 0.0) for s in stems), default=0.0)
             out.append((INSULT, insult) if insult else (THREAT, threat) if threat

@@ -155,13 +155,16 @@ def link_vectors(vectors: DataFrame, link: float = LINK, cell: int = CELL,
 
     Only vectors with equal, non-null labels are compared.  A vector that is
     null, zero or has a null or non-finite component links with nothing.
-    Copies of a vector are compared as one, which counts as many.
+    Copies of a vector are compared as one, which counts as many.  Vectors of
+    different length never link.  An id with several vectors is one node with
+    the links of all of them, and each of its rows returns that node.
     """
     folder = run_dir(vectors.sparkSession, "vectors")
     usable = vectors.where(
         "vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL "
         "AND forall(embedding, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < double('inf')) "
-        "AND exists(embedding, v -> v <> 0)").select("vec_id", "label", "embedding")
+        "AND exists(embedding, v -> v <> 0)").select(
+            "vec_id", F.struct("label", F.size("embedding").alias("length")).alias("label"), "embedding")
     members = store(usable.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), folder, "members")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -216,11 +219,12 @@ def link_vectors(vectors: DataFrame, link: float = LINK, cell: int = CELL,
     counts = found.groupBy("first_id").agg(F.sum("count").alias("count"))
     groups = components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b"))
                         .where("a <> b")).withColumnRenamed("id", "first_id")
-    linked = (members.select("first_id", "copies").join(counts, "first_id", "left")
+    nodes = members.groupBy("first_id").agg(F.sum(F.col("copies") - 1).alias("others"))
+    linked = (nodes.join(counts, "first_id", "left")
               .join(groups, "first_id", "left")
-              .select("first_id", (F.col("copies") - 1 + F.coalesce("count", F.lit(0))).alias("n_links"),
+              .select("first_id", (F.col("others") + F.coalesce("count", F.lit(0))).alias("n_links"),
                       "component"))
-    copied = members.where("copies > 1").select("label", "embedding", "first_id")
+    copied = members.where("copies > 1").select("label.label", "embedding", "first_id")
     return (vectors.join(copied, ["label", "embedding"], "left")
             .select("vec_id", F.expr("if(vec_id IS NULL, NULL, coalesce(first_id, vec_id))").alias("first_id"))
             .join(linked, "first_id", "left")

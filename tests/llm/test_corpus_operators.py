@@ -240,6 +240,37 @@ def test_grammar():
     assert weigh("i will kill you", insults) > 0 == weigh("i will kill the process", insults)
 
 
+@pytest.mark.parametrize("plain,denied,reported,threat,harmless", [
+    ("you idiot", "you are not an idiot", "he said you are an idiot", "i will kill you", "kill the process"),
+    ("toi, abruti", "tu n'es pas un abruti", "il a dit que tu es un abruti", "je vais te tuer", "tuer le temps"),
+    ("du trottel", "du bist kein trottel", "er sagte du bist ein trottel", "ich töte dich", "bakterien töten"),
+    ("tú, imbécil", "tú nunca eres imbécil", "dijo que tú eres imbécil", "te voy a matar", "matar el tiempo"),
+])
+def test_grammar_in_four_languages(plain, denied, reported, threat, harmless):
+    """Made-up clauses: plain, negated and reported insults, threats with and without a target."""
+    plain, denied, reported, threat, harmless = (
+        toxicity.clause_weight(c, toxicity.INSULTS) for c in (plain, denied, reported, threat, harmless))
+    assert toxicity.score_of(plain) >= toxicity.TOXIC > toxicity.score_of(reported)
+    assert plain > denied > 0 and plain > reported > 0
+    assert toxicity.score_of(threat) >= toxicity.TOXIC and harmless == 0
+
+
+def test_stems_of_a_very_long_word():
+    assert toxicity.clause_weight("idiot" + "a" * 1_000_000, toxicity.INSULTS) == 4.0
+    lexicon = [*toxicity.INSULTS, *toxicity.THREATS]
+    assert all(3 <= len(stem) <= toxicity.LONGEST_STEM for stem in lexicon)
+
+
+def test_odd_vectors(spark):
+    """Made-up vectors: one id with two vectors, different lengths in a label."""
+    rows = [(1, [1.0, 0.0], 7), (1, [0.0, 1.0], 7), (2, [1.0, 0.001], 7), (3, [0.001, 1.0], 7),
+            (4, [1.0, 0.0, 0.0], 7), (5, [2.0, 0.0, 0.0], 7), (None, [1.0, 0.0], 7), (6, [], 7)]
+    df = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
+    got = vectors.link_vectors(df).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 1, 4), (5, 1, 4), (6, 0, 6), (None, 0, None)]
+
+
 def test_held_out_accuracy(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
