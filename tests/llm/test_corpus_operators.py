@@ -150,6 +150,17 @@ def test_passages_that_stand_apart_in_the_first_document(spark):
     assert all(0.8 <= r.similarity < 1 for r in rows)
 
 
+def test_passages_that_the_first_document_has_in_part(spark):
+    """Made-up groups of three texts: two share 60 words, of which the first has only 47."""
+    rows = []
+    for n in range(0, 150, 3):
+        shared = prose(1000 + n, 60).split()
+        rows += [(n + k, " ".join([*prose(2000 + n + k, 70).split(), *part, *prose(3000 + n + k, 70).split()]))
+                 for k, part in enumerate((shared[:47], shared, shared))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id for r in found if r.first_id == r.doc_id - 1 and r.doc_id % 3 == 2} == set(range(2, 150, 3))
+
+
 def test_byte_bpe(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     file = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
