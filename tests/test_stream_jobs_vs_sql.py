@@ -112,7 +112,7 @@ def test_message_call_ingest_and_alarm(spark, small_dir):
     want = sorted(tuple(r) for r in con.sql(ingest).fetchall())
     got = sorted(tuple(r) for r in streams.message_call_ingest(spark, small_dir).collect())
     assert got == want
-    alarm = calls._alarm_sql(f"SELECT *, partition * 10000000000 + \"offset\" AS seq "
+    alarm = calls.alarm_sql(f"SELECT *, partition * 10000000000 + \"offset\" AS seq "
                              f"FROM ({ingest})", "seq")
     want = sorted(tuple(r) for r in con.sql(alarm).fetchall())
     got = sorted(tuple(r) for r in streams.message_call_alarm(spark, small_dir).collect())
