@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from callstream.operators.alarms import unresolved_failures
 from callstream.operators.networks import core_numbers
-from callstream.operators.ordered import running_latest, running_next, running_total, with_neighbours
+from callstream.operators.ordered import (
+    DEFAULT_ROWS_PER_BLOCK,
+    block_span,
+    running_latest,
+    running_next,
+    running_total,
+    with_neighbours,
+)
 from callstream.plans.calls import alarm_sql
 from callstream.sources.tables import read_table
 
@@ -58,8 +65,12 @@ def places_at_once(stays: DataFrame, key: str, place: str, start: str, end: str,
     and ``conflict`` the whole time with two or more.
 
     Stays at one place are merged first; a second sweep over the times of the
-    key then counts the places.  Both sweeps are cut into blocks of time.
+    key then counts the places.  Both sweeps are cut into the same blocks of time,
+    sized from the stays, so no sweep runs twice to size the next one.
     """
+    # A stay has two ends.
+    _, span = block_span(stays, start, max((rows_per_block or DEFAULT_ROWS_PER_BLOCK) // 2, 1))
+
     def steps(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys, "at").agg(F.sum("step").alias("step"))
 
@@ -68,14 +79,14 @@ def places_at_once(stays: DataFrame, key: str, place: str, start: str, end: str,
             F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
             F.struct(F.col(end).alias("at"), F.lit(-1).alias("step")))))
     here = running_total(steps(ends, "key", "place"), ["key", "place"], "at", "step", "here",
-                         rows_per_block)
+                         span=span)
     before = F.col("here") - F.col("step")
     edges = here.select("key", "at", F.when((before == 0) & (F.col("here") > 0), 1)
                         .when((before > 0) & (F.col("here") == 0), -1).alias("step"))
     places = running_total(steps(edges.where("step IS NOT NULL"), "key"), "key", "at", "step",
-                           "places", rows_per_block)
+                           "places", span=span)
     spans = with_neighbours(places, "key", ["at"], ["at"], prev_prefix=None, next_prefix="next_",
-                            rows_per_block=rows_per_block)
+                            span=span)
     return spans.where("places >= 2").groupBy(F.col("key").alias(key)).agg(
         F.max("places").alias("places"), F.min("at").alias("first_at"),
         F.sum(F.col("next_at") - F.col("at")).alias("conflict"))

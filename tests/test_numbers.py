@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from callstream.operators import ordered
 from callstream.operators.networks import core_numbers
 from callstream.plans import numbers, words
 from tests.conftest import assert_same_rows
@@ -89,3 +90,12 @@ def test_keywords_by_hand(spark):
     assert sorted(map(tuple, got)) == [
         ("f", 1, "b", 3, 4.158883), ("f", 2, "a", 2, 0.575364), ("g", 1, "a", 1, 0.287682),
         ("h", 1, "c", 1, 1.386294), ("h", 2, "é", 1, 1.386294)]
+
+
+def test_places_are_swept_without_sizing_again(spark, monkeypatch):
+    """Made-up stays; sizing the blocks of a sweep would run the sweeps before it again."""
+    monkeypatch.delattr(ordered, "block_span")
+    df = spark.createDataFrame([("a", "x", 0, 10), ("a", "y", 4, 6), ("b", "x", 1, 2)],
+                               "who STRING, place STRING, start BIGINT, stop BIGINT")
+    got = numbers.places_at_once(df, "who", "place", "start", "stop").collect()
+    assert list(map(tuple, got)) == [("a", 2, 4, 2)]
