@@ -115,13 +115,15 @@ def outages(calls: DataFrame, timeout_ms: int = TIMEOUT_MS,
     in time order finds the spell of every call, and a hot callee stays split.
     """
     calls = calls.where("call_in IS NOT NULL")
+    # One pass over the calls sizes the blocks of the scans below.
+    _, span = block_span(calls, "call_time", rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     alarms = unresolved_failures(calls, timeout_ms=timeout_ms, rows_per_block=rows_per_block)
     good = F.col("call_type").eqNullSafe("success")
     # An alarm sorts before a success at the same time, which ends its spell.
     marks = alarms.select("call_in", F.col("fired_at").alias("at"), F.lit(False).alias("good")).union(
         calls.where(good).select("call_in", "call_time", F.lit(True)).distinct())
     ends = running_next(marks, "call_in", ["at", "good"], F.col("good"), F.col("at"), "ended_at",
-                        rows_per_block)
+                        span=span)
     # Used for the scan of calls and for the result.
     spells = (ends.where("NOT good").groupBy("call_in", "ended_at")
               .agg((F.min("at") - timeout_ms).alias("started_at"), F.count(F.lit(1)).alias("alarms"))
@@ -132,7 +134,7 @@ def outages(calls: DataFrame, timeout_ms: int = TIMEOUT_MS,
         calls.where(~good & F.col("call_out").isNotNull())
         .select("call_in", "call_time", F.lit(True), "call_out", F.lit(None)).distinct())
     tries = running_latest(tries, "call_in", ["at", "call"], ~F.col("call"), F.col("spell"), "within",
-                           rows_per_block)
+                           span=span)
     inside = F.col("within.ended_at").isNull() | (F.col("at") < F.col("within.ended_at"))
     callers = (tries.where(F.col("call") & F.col("within").isNotNull() & inside)
                .groupBy("call_in", F.col("within.started_at").alias("started_at"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from callstream.operators import ordered
 from callstream.operators.networks import core_numbers
@@ -99,3 +101,12 @@ def test_places_are_swept_without_sizing_again(spark, monkeypatch):
                                "who STRING, place STRING, start BIGINT, stop BIGINT")
     got = numbers.places_at_once(df, "who", "place", "start", "stop").collect()
     assert list(map(tuple, got)) == [("a", 2, 4, 2)]
+
+
+def test_next_marked_row_takes_one_pass(spark):
+    """Made-up rows of one key: a scan that starts anew for each of them takes minutes."""
+    rows = spark.range(100_000).selectExpr("'k' key", "id at", "id % 50000 = 49999 marked")
+    start = time.monotonic()
+    got = ordered.running_next(rows, "key", ["at"], F.col("marked"), F.col("at"), "next")
+    assert got.groupBy("next").count().orderBy("next").collect() == [(49_999, 50_000), (99_999, 50_000)]
+    assert time.monotonic() - start < 60
