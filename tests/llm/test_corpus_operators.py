@@ -316,3 +316,18 @@ def test_empty_tables(spark):
         assert job(none).count() == 0
     empty = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
     assert vectors.link_vectors(empty).count() == 0
+
+
+def test_every_labelled_text_is_compared(spark):
+    """Made-up features; two documents of the rare label meet all others."""
+    size = 4 * quality.N_FEATURES
+    rows = [(n, n.to_bytes(4, "little") * quality.N_FEATURES, n >= 2) for n in range(100)]
+    found = spark.createDataFrame(rows, "doc_id BIGINT, x BINARY, good BOOLEAN")
+    groups = quality.comparison_groups(found, 98, 2, size=20).collect()
+
+    def documents(data):
+        return [int.from_bytes(data[at:at + 4], "little") for at in range(0, len(data), size)]
+
+    assert len(groups) == 5
+    assert sorted(n for g in groups for n in documents(g.good)) == list(range(2, 100))
+    assert all(sorted(documents(g.bad)) == [0, 1] for g in groups)
