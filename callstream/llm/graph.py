@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstream.session import run_dir
-
-
-def store(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a frame below ``folder`` and read it back, which cuts its lineage."""
-    df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+from callstream.session import run_dir, store
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ def test_core_numbers_equal_peeling(spark):
     assert core_numbers(df.where("a = 'alone'"), "a", "b").count() == 0
 
 
+def test_core_numbers_follow_only_what_changes(spark):
+    """Made-up calls: a chain that settles from its ends, beside rings that stand from the start."""
+    rows = [(f"n{n}", f"n{n + 1}") for n in range(24)]
+    rows += [(f"r{n}-{k}", f"r{n}-{(k + 1) % 3}") for n in range(200) for k in range(3)]
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("cores-*"))
+    got = core_numbers(spark.createDataFrame(rows, "a STRING, b STRING"), "a", "b").collect()
+    assert {r.node: (r.links, r.core) for r in got} == peeled({frozenset(r) for r in rows})
+    folder, = set(root.glob("cores-*")) - before
+    later = [spark.read.parquet(str(f)).count() for f in folder.glob("counts-*") if f.name != "counts-0"]
+    assert len(later) > 8 and max(later) <= 8  # two ends, two neighbours, two values
+
+
 def test_outages_by_hand(spark):
     """Made-up calls; the second number is never reached again."""
     calls = [(1, "a", "x", "fail", 1000), (2, "b", "x", "fail", 9000), (2, "b", "x", "fail", 9000),
