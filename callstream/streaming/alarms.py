@@ -1,10 +1,12 @@
 """The unresolved-failure alarm on the wall clock, as a keyed stateful stream.
 
-State per callee is one deadline.  A failure arms ``now + timeout``; the alarm
-fires when that passes without another outcome.  All calls of a micro-batch
-arrive at one moment, so only a callee's last failure and its last other outcome
-matter.  Each Arrow batch is reduced to these two; a callee's calls are never
-gathered or sorted.
+A failure arms ``now + timeout``; the alarm fires when that passes without another
+outcome.  All calls of a micro-batch arrive at one moment, so only a callee's last
+failure and its last other outcome matter.  Each Arrow batch is reduced to these
+two; a callee's calls are never gathered.
+
+Callees are dealt over a fixed number of parts, whose state holds the deadlines of
+those that wait.  So a batch costs a call of the function per part, not per callee.
 """
 
 from __future__ import annotations
@@ -16,22 +18,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from callstream.operators.alarms import alarm_message
 
 _OUT = StructType([StructField("call_in", StringType()), StructField("fired_at", LongType())])
-_STATE = StructType([StructField("deadline", LongType())])
+_STATE = StructType([StructField("callees", ArrayType(StringType())),
+                     StructField("deadlines", ArrayType(LongType()))])
+#: Parts that callees are dealt over.  A checkpoint is bound to it.
+PARTS = 1024
 
 
-def _latest(calls: pd.DataFrame, order: list[str], so_far: tuple | None) -> tuple | None:
-    """The largest ``order`` value of the calls and of ``so_far``."""
-    for column in order:
-        calls = calls[calls[column] == calls[column].max()]
-    if calls.empty:
-        return so_far
-    last = tuple(calls[order].iloc[0])
-    return last if so_far is None else max(last, so_far)
+def _latest(calls: pd.DataFrame, order: list[str]) -> pd.DataFrame:
+    """The last failure and the last other outcome of each callee, in ``order``.
+    Of the two at the same place, the failure comes first."""
+    calls = calls.dropna(subset=order).sort_values(
+        [*order, "_fail"], ascending=[True] * len(order) + [False])
+    return calls.drop_duplicates(["call_in", "_fail"], keep="last")
 
 
 def failure_alarms_processing_time(
@@ -46,37 +49,30 @@ def failure_alarms_processing_time(
     """
     order = list(order)
     rows = (calls.where(F.col("call_in").isNotNull())
-            .select("call_in", *order, F.col("call_type").eqNullSafe(fail).alias("_fail")))
+            .select("call_in", *order, F.col("call_type").eqNullSafe(fail).alias("_fail"),
+                    F.pmod(F.xxhash64("call_in"), F.lit(PARTS)).alias("_part")))
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        deadline = state.get[0] if state.exists else None
-        if state.hasTimedOut:
-            state.remove()
-            if deadline is not None:
-                yield pd.DataFrame({"call_in": key[0], "fired_at": [deadline]})
-            return
+        callees, deadlines = state.get if state.exists else ([], [])
+        pending = pd.Series(deadlines, index=pd.Index(callees, dtype=object), dtype="int64")
         now = int(_time.time() * 1000)
-        last_fail, last_other = None, None
-        for frame in frames:
-            last_fail = _latest(frame[frame["_fail"]], order, last_fail)
-            last_other = _latest(frame[~frame["_fail"]], order, last_other)
-        fired = []
-        if deadline is not None and deadline <= now:
-            fired.append(deadline)
-            deadline = None
-        if last_other is not None:
-            deadline = None
-        fails = last_fail is not None and (last_other is None or last_fail > last_other)
-        if fails and deadline is None:
-            deadline = now + timeout_ms
-        if deadline is None:
+        fired, pending = pending[pending <= now], pending[pending > now]
+        if not state.hasTimedOut:
+            latest = None
+            for frame in frames:
+                latest = _latest(frame if latest is None else pd.concat([latest, frame]), order)
+            pending = pending.drop(latest.loc[~latest["_fail"], "call_in"], errors="ignore")
+            last = latest.drop_duplicates("call_in", keep="last")
+            armed = last.loc[last["_fail"] & ~last["call_in"].isin(pending.index), "call_in"]
+            pending = pd.concat([pending, pd.Series(now + timeout_ms, index=armed, dtype="int64")])
+        if pending.empty:
             state.remove()
         else:
-            state.update((deadline,))
-            state.setTimeoutDuration(max(deadline - now, 1))
-        if fired:
-            yield pd.DataFrame({"call_in": key[0], "fired_at": fired})
+            state.update((pending.index.tolist(), pending.tolist()))
+            state.setTimeoutDuration(max(int(pending.min()) - now, 1))
+        if len(fired):
+            yield pd.DataFrame({"call_in": fired.index, "fired_at": fired.to_numpy()})
 
-    fired = rows.groupBy("call_in").applyInPandasWithState(
+    fired = rows.groupBy("_part").applyInPandasWithState(
         step, _OUT, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
     return fired.select("call_in", "fired_at", alarm_message().alias("message"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import sqlite3
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
@@ -17,6 +17,7 @@ from callstream.sinks.console import start_labelled_console
 from callstream.sinks.store import ledger_append_writer
 from callstream.sources import call_records
 from callstream.streaming import jobs
+from callstream.streaming.alarms import PARTS, failure_alarms_processing_time
 
 
 def write_table(folder, name, frame):
@@ -62,6 +63,24 @@ def test_wall_clock_alarm(spark, tmp_path):
     assert got[0].message == f"触发的时间：{got[0].fired_at} 手机号：k1"
 
 
+def test_wall_clock_state_is_shared_by_callees(spark, tmp_path):
+    """Made-up calls: 3000 numbers fail once."""
+    fails = spark.range(3000).selectExpr("id seq", "'k' || id call_in", "'fail' call_type")
+    fails.write.parquet(str(tmp_path / "in"))
+    calls = spark.readStream.schema(fails.schema).parquet(str(tmp_path / "in"))
+    query = jobs.start(failure_alarms_processing_time(calls, timeout_ms=1000), str(tmp_path / "ck"),
+                       path=str(tmp_path / "out"), trigger={"processingTime": "1 second"})
+    try:
+        jobs.wait_for_input_consumed(query)
+        jobs.wait_for_batch_begun_after(query, datetime.now(timezone.utc) + timedelta(seconds=1))
+        kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    finally:
+        query.stop()
+    assert 0 < max(kept) <= PARTS
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r.call_in for r in got) == sorted(f"k{n}" for n in range(3000))
+
+
 def test_labelled_console_stream(spark, tmp_path, capsys):
     # Made-up text file to print under a label.
     folder = tmp_path / "in"
