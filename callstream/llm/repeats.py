@@ -15,7 +15,7 @@ of them extend to the left alike.  Each group that is long enough together is a
 maximal repeat, reported with all its occurrences.
 
 An anchor with very many different surroundings would bring too many suffixes into
-one task.  There, every string of 200 bytes around it is counted by its digest.
+one task.  There, the strings of 200 bytes around it are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ LENGTH = 200
 ANCHOR = 64
 #: Different surroundings of an anchor whose suffixes one task sorts.
 MANY = 1000
+#: Neighbouring strings that are first counted as one.
+STEP = 16
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray,
@@ -118,30 +120,65 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, length: int, anchor: int)
         rows, "anchor LONG, context BINARY, copies LONG, busy BOOLEAN, before BINARY, after BINARY")
 
 
-def counted_repeats(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``context, left, right`` like :func:`maximal_repeats`, for any number of
-    ``contexts`` (``context, before, after, copies``) of an anchor.
+def string_hashes(data: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """64-bit hash of every string of ``size`` bytes in ``data``, by where it starts."""
+    factor = keys(1, seed)[0]
+    down = np.cumprod(np.full(len(data), pow(int(factor), -1, 2**64), np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys(256, seed + 1)[data] * down)])
+    return (total[size:] - total[:-size]) * np.cumprod(np.full(len(total) - size, factor))
+
 
-    Strings are equal if their digests of 128 bits are and they hold the anchor
-    at the same place.
+def _repeated_strings(contexts: DataFrame, length: int, step: int) -> DataFrame:
+    """``context, left`` of the repeated strings of ``length`` bytes around an anchor.
+
+    Strings that start ``left`` to ``left + step - 1`` bytes before the anchor give one
+    row, by the hashes of what they all hold.  If ``contexts`` has a list ``near``, only
+    strings that start there or less than ``STEP`` bytes further left are taken.
     """
+    size = length - step + 1
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for context, before, after, copies in zip(*[c.to_pylist() for c in batch.columns]):
-                text = before[::-1] + after
-                left = range(len(before), max(-1, length - len(after) - 1), -1)
-                digests = [blake2b(text[len(before) - k:len(before) - k + length], digest_size=16).digest()
-                           for k in left]
+            before, after = batch.column("before").to_pylist(), batch.column("after").to_pylist()
+            texts = pa.array([x[::-1] + y for x, y in zip(before, after)], pa.binary())
+            for first, last, data, offsets in text_slices(texts):
+                if len(data) < size:
+                    continue
+                left = []
+                for k in range(first, last):
+                    least, most = max(0, length - len(after[k])), len(before[k])
+                    if "near" in batch.schema.names:
+                        places = (np.array(batch.column("near")[k].as_py())[:, None] + np.arange(STEP)).ravel()
+                        left.append(places[(places >= least) & (places <= most)])
+                    else:
+                        left.append(np.arange(least // step * step, most + 1 if least <= most else 0, step))
+                row = np.repeat(np.arange(last - first), [len(x) for x in left])
+                left = np.concatenate(left)
+                at = offsets[row] + np.array([len(x) for x in before[first:last]])[row] - left
+                found = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([context] * len(left), pa.binary()), pa.array(left, pa.int32()),
-                     pa.array(digests, pa.binary()), pa.array([copies] * len(left), pa.int64())],
-                    ["context", "left", "digest", "copies"])
-
-    found = contexts.select("context", "before", "after", "copies").mapInArrow(
-        strings, "context BINARY, left INT, digest BINARY, copies LONG")
-    repeated = found.groupBy("digest", "left").agg(F.sum("copies").alias("n")).where("n > 1")
-    return found.join(repeated, ["digest", "left"], "left_semi").groupBy("context").agg(
+                    [batch.column("context").take(found), pa.array(left.astype(np.int32)),
+                     *[pa.array(string_hashes(data, size, seed)[at].view(np.int64)) for seed in (51, 53)],
+                     batch.column("copies").take(found)],
+                    ["context", "left", "one", "two", "copies"])
+
+    names = ["context", "before", "after", "copies", *(["near"] if "near" in contexts.columns else [])]
+    found = contexts.select(*names).mapInArrow(
+        rows, "context BINARY, left INT, one LONG, two LONG, copies LONG")
+    repeated = found.groupBy("one", "two", "left").agg(F.sum("copies").alias("n")).where("n > 1")
+    return found.join(repeated, ["one", "two", "left"], "left_semi")
+
+
+def counted_repeats(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``context, left, right`` like :func:`maximal_repeats`, for any number of
+    ``contexts`` (``context, before, after, copies``) of an anchor.
+
+    Strings are equal if their hashes of 128 bits are and they hold the anchor
+    at the same place.  What neighbouring strings have in common is counted first:
+    where that occurs once, none of them is repeated.
+    """
+    near = _repeated_strings(contexts, length, STEP).groupBy("context").agg(F.collect_set("left").alias("near"))
+    return _repeated_strings(contexts.join(near, "context"), length, 1).groupBy("context").agg(
         F.max("left").alias("left"), (F.lit(length) - F.min("left")).alias("right"))
 
 

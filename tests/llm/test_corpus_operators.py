@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from callstream import session
 from callstream.llm import (
     byte_bpe,
     exact_dedup,
@@ -128,6 +130,30 @@ def test_frequent_anchors_are_not_scanned_by_one_task(spark, docs, monkeypatch):
     assert covered(repeats.repeated_spans(texts, many=1)) == want
 
 
+def test_hashes_of_strings():
+    data = np.frombuffer(b"abcabcab" * 9 + b"x" + b"abcabcab" * 9, np.uint8)
+    found: dict[bytes, set] = {}
+    for k, value in enumerate(repeats.string_hashes(data, 20, 51)):
+        found.setdefault(data[k:k + 20].tobytes(), set()).add(int(value))
+    assert k == len(data) - 20 and all(len(v) == 1 for v in found.values())
+    assert len(set.union(*found.values())) == len(found)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    def shuffles():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+        files = blocks.diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if "shuffle_" in name}
+
+    before = shuffles()
+    table = session.store(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), str(tmp_path), "t")
+    for _ in range(10):  # files are removed by another thread
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before and table.count() == 7
+
+
 def test_passages(docs):
     rows = passages.repeated_passages(docs).collect()
     assert {r.doc_id for r in rows} == {1, 2, 4}
