@@ -2,9 +2,10 @@
 
 Two sets can only reach the threshold if they share one of their rarest
 shingles (the prefix filter) and have similar sizes.  Documents that share such
-a shingle form a tile of one size band, and are tested in three steps: by size,
-by the bits in which hashed bitmaps of the sets differ, which bounds the
-overlap from above, and at last by intersecting the sorted sets.
+a shingle form a tile of one size band, and are tested in three steps: by size and
+by what stands after the shared shingle, by the bits in which hashed bitmaps of the
+sets differ, which also bounds the overlap from above, and at last by intersecting
+the sorted sets.
 
 A tile is not expanded into all pairs.  Its members are first compared with its
 first document; what that links needs no further comparison among itself, and
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstream.llm.graph import components, store
@@ -141,6 +142,16 @@ def profiles(docs: DataFrame, percent: int = PERCENT, most: int = COMMON) -> Dat
         rows, "doc_id LONG, n_shingles LONG, whole LONG, rarest ARRAY<LONG>, bits BINARY")
 
 
+def _can_link(size: str, after: str, other_size: str, other_after: str, percent: int) -> Column:
+    """Whether two sets can be similar whose first common shingle is this one.
+
+    All sets are in the same order, rarest first.  So what two sets share stands from
+    their first common shingle on, and ``after`` counts those shingles of a set.  Every
+    similar pair passes at its first common shingle, if not at others.
+    """
+    return F.least(after, other_after) * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of documents that reach the threshold."""
     side = sets.select("doc_id", "n_shingles", "bits")
@@ -196,20 +207,25 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, most: int = COMMON)
               .agg(F.min("doc_id").alias("member")))
     first = sets.join(member.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
     band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent)).alias("band")
-    entries = first.select("doc_id", F.explode("rarest").alias("shingle"))
+    entries = first.select("doc_id", F.posexplode("rarest").alias("place", "shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     tiles = store(entries.join(shared, "shingle").join(
-        first.select("doc_id", "n_shingles", band), "doc_id"), folder, "tiles")
+        first.select("doc_id", "n_shingles", band), "doc_id")
+        .withColumn("after", F.col("n_shingles") - F.col("place")).drop("place"), folder, "tiles")
 
-    heads = tiles.groupBy("shingle", "band").agg(F.min("doc_id").alias("a"))
+    heads = tiles.groupBy("shingle", "band").agg(
+        F.min(F.struct("doc_id", "n_shingles", "after")).alias("head")).select(
+        "shingle", "band", F.col("head.doc_id").alias("a"), F.col("head.n_shingles").alias("n_a"),
+        F.col("head.after").alias("after_a"))
     starts = (tiles.join(heads, ["shingle", "band"]).where("a < doc_id")
+              .where(_can_link("n_shingles", "after", "n_a", "after_a", percent))
               .select("a", F.col("doc_id").alias("b")).distinct())
     links = store(_similar(starts, first, docs, percent), folder, "links")
     known = components(links)
 
     # What is left to compare: members of a tile in different components.
     placed = tiles.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "shingle", "doc_id", "n_shingles", "band",
+        "shingle", "doc_id", "n_shingles", "after", "band",
         F.coalesce("component", "doc_id").alias("component"))
     mixed = (placed.groupBy("shingle").agg(F.min("component").alias("low"),
                                            F.max("component").alias("high"))
@@ -221,7 +237,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, most: int = COMMON)
             .where((F.col("component") != F.col("component_b"))
                    & ((F.col("band") < F.col("band_b")) | (F.col("doc_id") < F.col("doc_id_b")))
                    & (F.least("n_shingles", "n_shingles_b") * 100
-                      >= F.greatest("n_shingles", "n_shingles_b") * percent))
+                      >= F.greatest("n_shingles", "n_shingles_b") * percent)
+                   & _can_link("n_shingles", "after", "n_shingles_b", "after_b", percent))
             .select(F.least("doc_id", "doc_id_b").alias("a"),
                     F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
             .join(starts, ["a", "b"], "left_anti"))

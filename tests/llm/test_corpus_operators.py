@@ -88,6 +88,24 @@ def test_shingle_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_documents_unlike_a_group_are_not_compared_with_it(spark, monkeypatch):
+    """Made-up copies of one text: 40 with one other word, 40 with too many."""
+    base, other = prose(7, 300).split(), iter(prose(8, 400).split())
+    rows = []
+    for i in range(80):
+        changed = list(base)
+        for k in range(1) if i < 40 else range(9):
+            changed[(7 * i + 31 * k) % 290 + 5] = f"{next(other)}{i}"
+        rows.append((i, " ".join(changed)))
+    compared = []
+    similar = shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda pairs, *rest: (
+        compared.append(pairs.count()), similar(pairs, *rest))[1])
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 40 else i for i in range(80)}
+    assert sum(compared) < 200
+
+
 def test_repeated_strings(docs, texts):
     data = {i: t.encode() for i, t in texts.items()}
     starts: dict[bytes, list[tuple[int, int]]] = {}
